@@ -120,3 +120,91 @@ def observations_upsert(spark: SparkSession, root: str, table_root: str | None =
     """The current observations table after merging every load: newest value per key."""
     table_root = table_root or new_work_dir(spark, "observations-current")
     return merge_into_current(spark, table_root, cleaned_observations(spark, root)).select(*UPSERT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a job's result over views named like the input tables.
+
+CLEANED_OBSERVATIONS_SQL = r"""
+SELECT trim(series_id, ' ') AS series_id,
+       CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS year,
+       trim(period, ' ') AS period,
+       CASE WHEN regexp_full_match(trim(value, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(trim(value, ' ') AS DOUBLE) END AS value,
+       trim(footnote_codes, ' ') AS footnote_codes,
+       load_id,
+       trim(file_name, ' ') AS file_name,
+       loaded_at
+FROM series_obs
+"""
+
+TRIM_STRING_COLUMNS_SQL = r"""
+SELECT trim(series_id, ' ') AS series_id, trim(year, ' ') AS year, trim(period, ' ') AS period,
+       trim(value, ' ') AS value, trim(footnote_codes, ' ') AS footnote_codes, load_id,
+       trim(file_name, ' ') AS file_name, loaded_at
+FROM series_obs
+"""
+
+LENIENT_CAST_SQL = f"""
+SELECT series_id, year, period, value, footnote_codes, load_id, file_name
+FROM ({CLEANED_OBSERVATIONS_SQL})
+"""
+
+YEAR_RANGE_FILTER_SQL = f"""
+SELECT series_id, year, period, value, footnote_codes
+FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year BETWEEN 2013 AND 2018
+"""
+
+SERIES_LOOKUP_SQL = f"""
+SELECT series_id, year, period, value, load_id
+FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE series_id = 'QXS41207715'
+"""
+
+SERIES_PERIOD_SLICE_SQL = f"""
+SELECT series_id, year, period, value
+FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE series_id = 'QXS41207715' AND period = 'Q01'
+"""
+
+OBSERVATION_QUARANTINE_SQL = r"""
+SELECT series_id, year, period, value, load_id, reason FROM (
+  SELECT *,
+    CASE
+      WHEN NOT coalesce(regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+                        AND TRY_CAST(trim(year, ' ') AS INTEGER) IS NOT NULL, false) THEN 'bad_year'
+      WHEN coalesce(trim(period, ' ') NOT IN ('Q01', 'Q02', 'Q03', 'Q04', 'Q05'), true) THEN 'bad_period'
+      WHEN value IS NOT NULL AND trim(value, ' ') NOT IN ('', '-', '(NA)')
+           AND NOT regexp_full_match(trim(value, ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+        THEN 'bad_value'
+    END AS reason
+  FROM series_obs)
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_OBSERVATION_KEYS_SQL = f"""
+SELECT series_id, year, period, count(*) AS n_rows, count(DISTINCT value) AS n_values,
+       count(DISTINCT load_id) AS n_loads, min(value) AS min_value, max(value) AS max_value
+FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year IS NOT NULL
+GROUP BY series_id, year, period HAVING count(*) > 1
+"""
+
+SERIES_COVERAGE_SQL = f"""
+SELECT series_id, min(year) AS first_year, max(year) AS last_year, count(*) AS n_rows,
+       count(DISTINCT year) AS n_years, count(*) FILTER (WHERE value IS NULL) AS n_null_values
+FROM ({CLEANED_OBSERVATIONS_SQL}) GROUP BY series_id
+"""
+
+LOAD_PROFILE_SQL = f"""
+SELECT load_id, max(file_name) AS file_name, max(loaded_at) AS loaded_at, count(*) AS n_rows,
+       count(DISTINCT series_id) AS n_series, count(*) FILTER (WHERE year IS NULL) AS n_null_year,
+       count(*) FILTER (WHERE value IS NULL) AS n_null_value
+FROM ({CLEANED_OBSERVATIONS_SQL}) GROUP BY load_id
+"""
+
+OBSERVATIONS_UPSERT_SQL = f"""
+SELECT series_id, year, period, value, footnote_codes, load_id, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY series_id, year, period
+                               ORDER BY loaded_at DESC, load_id DESC) AS rn
+  FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year IS NOT NULL)
+WHERE rn = 1
+"""

@@ -9,7 +9,7 @@ from statsync.operators import population as P
 from statsync.operators import reports as R
 from statsync.operators.observations import QUARTERS
 from statsync.plans.observations import (
-    DEFAULT_HI, DEFAULT_LO, DEFAULT_PERIOD, DEFAULT_SERIES, cleaned_observations,
+    CLEANED_OBSERVATIONS_SQL, DEFAULT_HI, DEFAULT_LO, DEFAULT_PERIOD, DEFAULT_SERIES, cleaned_observations,
 )
 from statsync.sources.tables import POP_SNAPSHOTS, read_table
 
@@ -39,7 +39,7 @@ def best_year_quarters_only(spark: SparkSession, root: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, root: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first n rows of the best-year report by series_id, for a person to read."""
-    return best_year_report(spark, root).orderBy("series_id").limit(n)
+    return best_year_report(spark, root).orderBy(F.col("series_id").asc_nulls_last()).limit(n)
 
 
 def series_range_stats(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI) -> DataFrame:
@@ -98,3 +98,75 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+YEARLY_SERIES_SUMS_SQL = f"""
+SELECT series_id, year, sum(value) AS yearly_sum, count(*) AS n_rows
+FROM ({CLEANED_OBSERVATIONS_SQL}) GROUP BY series_id, year
+"""
+
+BEST_YEAR_REPORT_SQL = f"""
+SELECT series_id, year AS best_year, yearly_sum AS max_value FROM (
+  SELECT series_id, year, yearly_sum,
+         row_number() OVER (PARTITION BY series_id
+                            ORDER BY yearly_sum DESC NULLS LAST, year DESC NULLS LAST) AS rn
+  FROM (SELECT series_id, year, sum(value) AS yearly_sum
+        FROM ({CLEANED_OBSERVATIONS_SQL}) GROUP BY series_id, year))
+WHERE rn = 1
+"""
+
+BEST_YEAR_QUARTERS_ONLY_SQL = f"""
+SELECT series_id, year AS best_year, yearly_sum AS max_value FROM (
+  SELECT series_id, year, yearly_sum,
+         row_number() OVER (PARTITION BY series_id
+                            ORDER BY yearly_sum DESC NULLS LAST, year DESC NULLS LAST) AS rn
+  FROM (SELECT series_id, year, sum(value) AS yearly_sum
+        FROM ({CLEANED_OBSERVATIONS_SQL})
+        WHERE period IN ('Q01', 'Q02', 'Q03', 'Q04') GROUP BY series_id, year))
+WHERE rn = 1
+"""
+
+REPORT_PREVIEW_SQL = f"""
+SELECT * FROM ({BEST_YEAR_REPORT_SQL}) ORDER BY series_id ASC NULLS LAST LIMIT 20
+"""
+
+SERIES_RANGE_STATS_SQL = f"""
+SELECT series_id, avg(value) AS mean_value, stddev_samp(value) AS stddev_value
+FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year BETWEEN 2013 AND 2018 GROUP BY series_id
+"""
+
+LATEST_SNAPSHOT_ROWS_SQL = r"""
+SELECT trim(country, ' ') AS country, value,
+       CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS year
+FROM pop_snapshots
+WHERE snapshot_key = (SELECT snapshot_key FROM pop_snapshots
+                      ORDER BY modified_at DESC, snapshot_key DESC LIMIT 1)
+"""
+
+POPULATION_RANGE_STATS_SQL = f"""
+SELECT avg(value) AS mean_population, stddev_samp(value) AS stddev_population
+FROM ({LATEST_SNAPSHOT_ROWS_SQL}) WHERE country = 'Veltoria' AND year BETWEEN 2013 AND 2018
+"""
+
+POPULATION_STATS_BY_COUNTRY_SQL = f"""
+SELECT country,
+       avg(value) FILTER (WHERE year BETWEEN 2013 AND 2018) AS mean_population,
+       stddev_samp(value) FILTER (WHERE year BETWEEN 2013 AND 2018) AS stddev_population
+FROM ({LATEST_SNAPSHOT_ROWS_SQL}) GROUP BY country
+"""
+
+COMBINED_SERIES_REPORT_SQL = f"""
+SELECT o.series_id, o.year, o.period, o.value, p.value AS Population
+FROM ({CLEANED_OBSERVATIONS_SQL}) o
+LEFT JOIN (SELECT * FROM ({LATEST_SNAPSHOT_ROWS_SQL}) WHERE country = 'Veltoria') p ON o.year = p.year
+WHERE o.series_id = 'QXS41207715' AND o.period = 'Q01'
+"""
+
+POPULATION_YEAR_JOIN_SQL = f"""
+SELECT o.series_id, o.year, o.period, o.value, p.value AS Population
+FROM ({CLEANED_OBSERVATIONS_SQL}) o
+LEFT JOIN (SELECT * FROM ({LATEST_SNAPSHOT_ROWS_SQL}) WHERE country = 'Veltoria') p ON o.year = p.year
+"""
