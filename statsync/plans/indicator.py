@@ -83,3 +83,65 @@ def indicator_latest_values(spark: SparkSession, root: str, table_root: str | No
     table_root = table_root or new_work_dir(spark, "indicator-latest")
     merged = merge_responses(spark, table_root, _responses(spark, root))
     return merged.select("country_code", "year", "country", "value", "response_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REQUEST_URLS_SQL = r"""
+SELECT response_id,
+       'https://api.example.org/v2/country/' || country_code || '/indicator/' || indicator
+       || '?format=json&date=' || date_range || '&page=' || CAST(page AS VARCHAR) AS url
+FROM api_responses
+"""
+
+ENVELOPE_OK_SQL = r"""(body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+  AND json_array_length(body) = 2 AND json_type(json_extract(body, '$[1]')) = 'ARRAY')"""
+
+RECORD_FIELDS_SQL = r"""
+  json_extract_string(rec, '$.country.value') AS country,
+  json_extract_string(rec, '$.date') AS year,
+  CASE WHEN json_type(rec, '$.value') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(rec, '$.value') AS BIGINT) END AS value
+"""
+
+API_ENVELOPE_FLATTEN_SQL = f"""
+SELECT response_id, country, year, value FROM (
+  SELECT response_id, rec, {RECORD_FIELDS_SQL}
+  FROM (SELECT response_id, unnest(json_extract(body, '$[1][*]')) AS rec
+        FROM api_responses WHERE {ENVELOPE_OK_SQL}))
+WHERE json_type(rec) = 'OBJECT'
+"""
+
+API_ERROR_RESPONSES_SQL = f"""
+SELECT response_id, country_code, status, reason FROM (
+  SELECT response_id, country_code, status,
+    CASE WHEN status IS NULL OR status <> 200 THEN 'http_status'
+         WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+         WHEN {ENVELOPE_OK_SQL} THEN NULL
+         WHEN json_type(body) = 'ARRAY' AND json_type(json_extract(body, '$[0]')) = 'OBJECT'
+              AND json_exists(json_extract(body, '$[0]'), '$.message') THEN 'api_message'
+         ELSE 'bad_envelope' END AS reason
+  FROM api_responses)
+WHERE reason IS NOT NULL
+"""
+
+INDICATOR_ROWS_SQL = f"""
+SELECT response_id, country_code, requested_at, country,
+       CASE WHEN regexp_full_match(year, '[+-]?[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year, value
+FROM (
+  SELECT response_id, country_code, requested_at, rec, {RECORD_FIELDS_SQL}
+  FROM (SELECT response_id, country_code, requested_at, unnest(json_extract(body, '$[1][*]')) AS rec
+        FROM api_responses WHERE status = 200 AND {ENVELOPE_OK_SQL}))
+WHERE json_type(rec) = 'OBJECT'
+"""
+
+INDICATOR_INGEST_SQL = f"""
+SELECT response_id, country_code, country, year, value FROM ({INDICATOR_ROWS_SQL})
+"""
+
+INDICATOR_LATEST_VALUES_SQL = f"""
+SELECT country_code, year, country, value, response_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code, year
+      ORDER BY requested_at DESC, response_id DESC, value DESC NULLS LAST, country DESC NULLS LAST) AS rn
+  FROM ({INDICATOR_ROWS_SQL}) WHERE year IS NOT NULL)
+WHERE rn = 1
+"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from statsync.functions.timefmt import format_listing_date
 from statsync.operators import joins
 from statsync.operators import mirror as M
+from statsync.plans.listing import CURRENT_LISTING_SQL as _CURRENT_LISTING_SQL
 from statsync.sources import storage, store
 from statsync.sources.tables import (
     FILE_FETCHES, INDEX_PAGES, MIRROR_OBJECTS, SYNC_STATES, new_work_dir, read_table,
@@ -297,3 +298,148 @@ def mirror_rerun_idempotent(spark: SparkSession, root: str, work_dir: str | None
     after = MirrorInputs(inputs.pages, inputs.fetches, inventory_after(spark, run, inputs.objects), run.states)
     second = M.plan_sync(after.pages, after.fetches, after.objects, after.states)
     return M.action_counts(second)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TARGET_INVENTORY_SQL = r"""
+SELECT regexp_extract(object_key, '^mirror/([^/]+)/([^/]+)$', 1) AS directory,
+       regexp_extract(object_key, '^mirror/([^/]+)/([^/]+)$', 2) AS name,
+       CASE WHEN length(etag) >= 2 AND starts_with(etag, '"') AND suffix(etag, '"')
+            THEN substr(etag, 2, length(etag) - 2) ELSE etag END AS hash,
+       size, modified_at
+FROM mirror_objects WHERE regexp_matches(object_key, '^mirror/[^/]+/[^/]+$')
+"""
+
+LATEST_STATES_SQL = r"""
+SELECT directory, state_id, written_at, body,
+       coalesce(json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.files') = 'OBJECT', false)
+         AS readable
+FROM (SELECT *, row_number() OVER (PARTITION BY directory ORDER BY written_at DESC, state_id DESC) AS rn
+      FROM sync_states)
+WHERE rn = 1
+"""
+
+MANIFEST_SCAN_SQL = f"""
+SELECT directory, e.key AS name, e.value.hash AS hash,
+       CASE WHEN regexp_full_match(e.value.size, '[+-]?[0-9]+') THEN TRY_CAST(e.value.size AS BIGINT) END AS size,
+       e.value.last_modified AS last_modified
+FROM (SELECT directory, unnest(map_entries(json_transform(json_extract(body, '$.files'),
+        '"MAP(VARCHAR, STRUCT(hash VARCHAR, size VARCHAR, last_modified VARCHAR))"'))) AS e
+      FROM ({LATEST_STATES_SQL}) WHERE readable)
+"""
+
+CONTENT_FINGERPRINT_SQL = "SELECT fetch_id, name, md5(content) AS md5 FROM file_fetches"
+
+USABLE_PAYLOADS_SQL = """
+SELECT fetch_id, url, octet_length(content) AS n_bytes FROM file_fetches WHERE octet_length(content) > 0
+"""
+
+FETCH_FAILURE_REPORT_SQL = r"""
+SELECT regexp_extract(url, '([^/]*)/[^/]*$', 1) AS directory, count(*) AS n_fetches,
+       count(*) FILTER (WHERE octet_length(content) > 0) AS n_ok,
+       count(*) FILTER (WHERE octet_length(content) = 0) AS n_empty,
+       count(*) FILTER (WHERE content IS NULL) AS n_failed
+FROM file_fetches GROUP BY 1
+"""
+
+# The change plan, as CTEs ending in `plan`.
+PLAN_CTES_SQL = f"""
+listing AS (SELECT * FROM ({_CURRENT_LISTING_SQL})
+            WHERE suffix(name, '.txt') OR suffix(name, '.Current') OR suffix(name, '.AllData')),
+states AS ({LATEST_STATES_SQL}),
+handled AS (SELECT DISTINCT directory FROM listing
+            WHERE directory NOT IN (SELECT directory FROM states WHERE NOT readable)),
+downloads AS (SELECT url AS file_url, fetch_id, md5(content) AS md5, octet_length(content) AS n_bytes
+              FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                    FROM file_fetches) WHERE rn = 1),
+target AS ({TARGET_INVENTORY_SQL}),
+manifest AS ({MANIFEST_SCAN_SQL}),
+listed AS (
+  SELECT l.directory, l.name,
+         CASE WHEN coalesce(d.n_bytes, 0) = 0 THEN 'skipped'
+              WHEN t.hash IS NULL THEN 'added'
+              WHEN t.hash <> d.md5 THEN 'updated' ELSE 'unchanged' END AS action,
+         d.md5, d.n_bytes, l.size, l.last_modified
+  FROM listing l JOIN handled USING (directory)
+  LEFT JOIN downloads d ON d.file_url = l.url || l.name
+  LEFT JOIN target t ON t.directory = l.directory AND t.name = l.name),
+deleted AS (
+  SELECT m.directory, m.name FROM manifest m JOIN handled USING (directory)
+  WHERE NOT EXISTS (SELECT 1 FROM listing l WHERE l.directory = m.directory AND l.name = m.name)),
+plan AS (SELECT directory, name, action FROM listed
+         UNION ALL SELECT directory, name, 'deleted' AS action FROM deleted)
+"""
+
+INCREMENTAL_MIRROR_SQL = f"WITH {PLAN_CTES_SQL} SELECT directory, name, action FROM plan"
+
+SYNC_CHANGE_PLAN_SQL = f"WITH {PLAN_CTES_SQL} SELECT directory, name, action FROM plan WHERE action <> 'deleted'"
+
+DELETED_FILES_SQL = f"WITH {PLAN_CTES_SQL} SELECT directory, name FROM deleted"
+
+SYNC_SUMMARY_SQL = f"""
+WITH {PLAN_CTES_SQL}
+SELECT directory, action, count(*) AS n_files, list_sort(list(name)) AS names FROM plan GROUP BY 1, 2
+"""
+
+MANIFEST_UPSERT_SQL = f"""
+WITH {PLAN_CTES_SQL},
+old AS (
+  SELECT m.directory, m.name, m.hash, m.size,
+         try_strptime(regexp_replace(regexp_replace(upper(trim(m.last_modified)), '\\s+', ' ', 'g'),
+                      '([0-9])([AP]M)$', '\\1 \\2'), '%m/%d/%Y %I:%M %p') AS last_modified
+  FROM manifest m JOIN handled USING (directory))
+SELECT directory, name, hash, size, last_modified FROM old o
+WHERE NOT EXISTS (SELECT 1 FROM plan p WHERE p.directory = o.directory AND p.name = o.name
+                  AND p.action IN ('deleted', 'added', 'updated', 'unchanged'))
+UNION ALL
+SELECT directory, name, md5 AS hash, size, last_modified FROM listed
+WHERE action IN ('added', 'updated', 'unchanged')
+"""
+
+MANIFEST_WRITE_SQL = MANIFEST_UPSERT_SQL
+
+MIRROR_WRITE_CHANGED_SQL = f"""
+WITH {PLAN_CTES_SQL}
+SELECT directory, name, 'mirror/' || directory || '/' || name AS object_key, md5, n_bytes
+FROM listed WHERE action IN ('added', 'updated')
+"""
+
+MIRROR_DELETE_SQL = f"""
+WITH {PLAN_CTES_SQL}
+SELECT d.directory, d.name, 'mirror/' || d.directory || '/' || d.name AS object_key,
+       EXISTS (SELECT 1 FROM target t WHERE t.directory = d.directory AND t.name = d.name) AS existed
+FROM deleted d
+"""
+
+MIRROR_RERUN_IDEMPOTENT_SQL = f"""
+WITH {PLAN_CTES_SQL}
+SELECT directory, CASE WHEN action IN ('added', 'updated') THEN 'unchanged' ELSE action END AS action,
+       count(*) AS n_files
+FROM plan WHERE action <> 'deleted' GROUP BY 1, 2
+"""
+
+MANIFEST_DRIFT_SQL = f"""
+WITH manifest AS ({MANIFEST_SCAN_SQL}), target AS ({TARGET_INVENTORY_SQL})
+SELECT m.directory, m.name, m.hash AS manifest_hash, t.hash AS target_hash,
+       CASE WHEN t.name IS NULL THEN 'missing' ELSE 'different' END AS kind
+FROM manifest m LEFT JOIN target t ON t.directory = m.directory AND t.name = m.name
+WHERE t.name IS NULL OR t.hash IS DISTINCT FROM m.hash
+"""
+
+ORPHAN_MIRROR_OBJECTS_SQL = f"""
+WITH {PLAN_CTES_SQL}
+SELECT t.directory, t.name, t.size, t.modified_at FROM target t JOIN handled USING (directory)
+WHERE NOT EXISTS (SELECT 1 FROM listing l WHERE l.directory = t.directory AND l.name = t.name)
+  AND NOT EXISTS (SELECT 1 FROM manifest m WHERE m.directory = t.directory AND m.name = t.name)
+"""
+
+LISTING_SIZE_MISMATCH_SQL = f"""
+SELECT l.url, l.name, l.size AS listed_size, d.n_bytes
+FROM ({_CURRENT_LISTING_SQL}) l
+JOIN (SELECT url, octet_length(content) AS n_bytes FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM file_fetches WHERE octet_length(content) > 0) WHERE rn = 1) d
+  ON d.url = l.url || l.name
+WHERE l.size IS NOT NULL AND l.size <> d.n_bytes
+"""

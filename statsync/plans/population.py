@@ -52,3 +52,52 @@ def snapshot_write(spark: SparkSession, root: str, out_root: str | None = None,
     rows = P.load_latest(_snapshots(spark, root))
     S.write_snapshot(rows, out_root, ts)
     return S.read_latest_snapshot(spark, out_root).select("country", "value", "year")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SNAPSHOT_LISTING_SQL = r"""
+SELECT snapshot_key, max(modified_at) AS modified_at
+FROM pop_snapshots WHERE starts_with(snapshot_key, 'population_data/') GROUP BY snapshot_key
+"""
+
+LATEST_SNAPSHOT_PICK_SQL = r"""
+SELECT snapshot_key, modified_at FROM pop_snapshots
+ORDER BY modified_at DESC, snapshot_key DESC LIMIT 1
+"""
+
+LATEST_SNAPSHOT_LOAD_SQL = r"""
+SELECT trim(country, ' ') AS country, value,
+       CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS year
+FROM pop_snapshots
+WHERE snapshot_key = (SELECT snapshot_key FROM pop_snapshots
+                      ORDER BY modified_at DESC, snapshot_key DESC LIMIT 1)
+"""
+
+LATEST_SNAPSHOT_PER_FEED_SQL = r"""
+SELECT feed, snapshot_key, modified_at FROM (
+  SELECT CASE WHEN regexp_matches(snapshot_key, '^[^/]*/[^/]*/')
+              THEN regexp_extract(snapshot_key, '^[^/]*/([^/]*)/', 1) END AS feed,
+         snapshot_key, modified_at,
+         row_number() OVER (PARTITION BY feed ORDER BY modified_at DESC, snapshot_key DESC) AS rn
+  FROM pop_snapshots)
+WHERE rn = 1
+"""
+
+SNAPSHOT_REVISIONS_SQL = r"""
+WITH per_snapshot AS (
+  SELECT trim(country, ' ') AS country,
+         CASE WHEN regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+              THEN TRY_CAST(trim(year, ' ') AS INTEGER) END AS year,
+         snapshot_key, max(modified_at) AS modified_at, max(value) AS value
+  FROM pop_snapshots GROUP BY 1, 2, 3),
+ordered AS (
+  SELECT *, lag(value) OVER w AS old_value, row_number() OVER w AS n
+  FROM per_snapshot WHERE year IS NOT NULL
+  WINDOW w AS (PARTITION BY country, year ORDER BY modified_at, snapshot_key))
+SELECT country, year, snapshot_key, old_value, value AS new_value
+FROM ordered WHERE n > 1 AND old_value IS DISTINCT FROM value
+"""
+
+SNAPSHOT_WRITE_SQL = LATEST_SNAPSHOT_LOAD_SQL
