@@ -153,8 +153,10 @@ def newest_per_key(obs: DataFrame, payload: Iterable[str] = ("value", "footnote_
     """One row per (series_id, year, period) from the newest load holding it.
 
     Newest means greatest loaded_at, a tie to the greater load_id, so a late
-    load never replaces a value stamped later.  A single struct maximum picks
-    the winner and its payload together, combined map-side before the shuffle.
+    load never replaces a value stamped later; within one load the greatest
+    payload wins, which makes the result deterministic.  A single struct
+    maximum picks the winner and its payload together, combined map-side
+    before the shuffle.
     """
     payload = list(payload)
     best = F.max(F.struct("loaded_at", "load_id", *payload)).alias("best")

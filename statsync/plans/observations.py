@@ -204,7 +204,7 @@ FROM ({CLEANED_OBSERVATIONS_SQL}) GROUP BY load_id
 OBSERVATIONS_UPSERT_SQL = f"""
 SELECT series_id, year, period, value, footnote_codes, load_id, loaded_at FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id, year, period
-                               ORDER BY loaded_at DESC, load_id DESC) AS rn
+      ORDER BY loaded_at DESC, load_id DESC, value DESC NULLS LAST, footnote_codes DESC NULLS LAST) AS rn
   FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year IS NOT NULL)
 WHERE rn = 1
 """

@@ -131,3 +131,17 @@ def mirror_on_index_arrival(spark: SparkSession, root: str, work_dir: str | None
     work_dir = work_dir or new_work_dir(spark, "mirror-stream")
     run_until_caught_up(start_mirror_on_arrival(spark, root, work_dir))
     return versioned.read_batches(spark, storage.join(work_dir, "plans"), PLAN_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+REPORTS_ON_SNAPSHOT_ARRIVAL_SQL = r"""
+SELECT snapshot_key, max(modified_at) AS modified_at,
+       avg(value) FILTER (WHERE kept) AS mean_population,
+       stddev_samp(value) FILTER (WHERE kept) AS stddev_population
+FROM (SELECT *, coalesce(trim(country, ' ') = 'Veltoria'
+                         AND regexp_full_match(trim(year, ' '), '[+-]?[0-9]+')
+                         AND TRY_CAST(trim(year, ' ') AS INTEGER) BETWEEN 2013 AND 2018, false) AS kept
+      FROM pop_snapshots)
+GROUP BY snapshot_key
+"""

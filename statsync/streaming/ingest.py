@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statsync.operators import indicator as I
-from statsync.plans.indicator import INGEST_COLUMNS, INGEST_SCHEMA
+from statsync.plans.indicator import INDICATOR_INGEST_SQL, INGEST_COLUMNS, INGEST_SCHEMA
 from statsync.sources import storage, versioned
 from statsync.sources.tables import API_RESPONSES, new_work_dir, table_path
 from statsync.streaming.common import checkpoint, parquet_stream, run_until_caught_up
@@ -45,3 +45,8 @@ def indicator_ingest_stream(spark: SparkSession, root: str, work_dir: str | None
 
 def quarantined_responses(spark: SparkSession, out_root: str) -> DataFrame:
     return versioned.read_batches(spark, storage.join(out_root, "quarantine"), QUARANTINE_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INDICATOR_INGEST_STREAM_SQL = INDICATOR_INGEST_SQL

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statsync.operators import observations as O
+from statsync.plans.observations import CLEANED_OBSERVATIONS_SQL as _CLEANED
 from statsync.plans.observations import CURRENT_SCHEMA, UPSERT_COLUMNS
 from statsync.sources import storage, versioned
 from statsync.sources.tables import OBSERVATIONS, new_work_dir, table_path
@@ -65,3 +66,12 @@ def observations_upsert_stream(spark: SparkSession, root: str, work_dir: str | N
     q = start_upsert(spark, table_path(root, OBSERVATIONS), table_root, checkpoint(work_dir, "upsert"))
     run_until_caught_up(q)
     return versioned.read_current(spark, table_root, CURRENT_SCHEMA).select(*UPSERT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+
+OBSERVATIONS_STREAM_LOAD_SQL = f"""
+SELECT series_id, year, period, value, footnote_codes, load_id, loaded_at FROM ({_CLEANED})
+"""
