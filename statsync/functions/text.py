@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-string patterns for numbers written as text.
-INT_TEXT = r"\A[+-]?[0-9]+\z"
-DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Possessive, non-capturing forms: the same language, matched without backtracking.
+INT_TEXT = r"\A[+-]?+[0-9]++\z"
+DECIMAL_TEXT = r"\A[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def col_of(c: Column | str) -> Column:
