@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,17 @@ def ingest_responses(responses: DataFrame, out_root: str, ts: datetime) -> dict[
     Fails before writing anything when no response is valid.  Returns the
     folders written: the snapshot and the quarantine table.
     """
+    snapshots_root = storage.join(out_root, "snapshots")
+    stamp = S.snapshot_stamp(ts)
+    if storage.exists(storage.join(snapshots_root, f"{S.STAMP_PREFIX}{stamp}")):
+        raise FileExistsError(f"snapshot {stamp} already exists under {snapshots_root}")
     checked = I.with_validity(responses).drop("records")
     if checked.where("valid").isEmpty():
         raise NoValidResponseError("no valid indicator response; nothing written")
     rows = I.population_rows(responses).select(*INGEST_COLUMNS)
-    quarantine_dir = storage.join(out_root, "quarantine", f"run={S.snapshot_stamp(ts)}")
+    quarantine_dir = storage.join(out_root, "quarantine", f"run={stamp}-{uuid.uuid4().hex[:8]}")
     I.error_responses(responses).write.parquet(quarantine_dir)
-    snapshot_dir = S.write_snapshot(rows, storage.join(out_root, "snapshots"), ts)
+    snapshot_dir = S.write_snapshot(rows, snapshots_root, ts)
     return {"snapshot": snapshot_dir, "quarantine": quarantine_dir}
 
 
