@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.text import DECIMAL_TEXT, lenient_double, lenient_int, trim_spaces
+from statsync.operators.changes import DEFAULT_BUCKET_SECONDS, value_changes
 from statsync.operators.clean import trim_strings
 
 KEY = ["series_id", "year", "period"]
@@ -173,3 +174,24 @@ def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new rows into a current table; re-merging the same rows changes nothing."""
     cols = KEY + ["value", "footnote_codes", "load_id", "loaded_at"]
     return newest_per_key(current.select(*cols).unionByName(incoming.select(*cols)))
+
+
+def load_values(obs: DataFrame) -> DataFrame:
+    """One value per (series_id, year, period, load): the load's greatest value; NULL years left out."""
+    return (
+        obs.where(F.col("year").isNotNull())
+        .groupBy(*KEY, "load_id")
+        .agg(F.max("loaded_at").alias("loaded_at"), F.max("value").alias("value"))
+    )
+
+
+def revisions(obs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every load that changes the value of a (series_id, year, period) key.
+
+    Loads of a key are ordered by loaded_at, then load_id, the order in which
+    the current table takes them; each is compared with the previous load
+    holding the key.  A series holding a large share of all rows is spread by
+    time bucket (see `value_changes`).
+    """
+    changes = value_changes(load_values(obs), KEY, "loaded_at", "load_id", bucket_seconds=bucket_seconds)
+    return changes.select(*KEY, "load_id", "old_value", "new_value")

@@ -10,10 +10,10 @@ that reaches the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statsync.functions.text import lenient_int, trim_spaces
+from statsync.operators.changes import DEFAULT_BUCKET_SECONDS, value_changes
 
 
 class NoSnapshotError(LookupError):
@@ -94,16 +94,9 @@ def latest_per_feed(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def revisions(snapshots: DataFrame) -> DataFrame:
-    """Every time a newer snapshot changes a country's value for a year.
-
-    Values are first reduced to one per (country, year, snapshot): the
-    snapshot's greatest value.  Each snapshot is then compared with the
-    previous one holding the same pair, ordered by modification time and key.
-    The window partitions hold one row per snapshot of a pair, already
-    aggregated, so their size is the number of snapshots, not of records.
-    """
-    per_snapshot = (
+def snapshot_values(snapshots: DataFrame) -> DataFrame:
+    """One value per (country, year, snapshot): the snapshot's greatest value; NULL years left out."""
+    return (
         snapshots.select(
             trim_spaces("country").alias("country"),
             lenient_int("year").alias("year"),
@@ -115,10 +108,15 @@ def revisions(snapshots: DataFrame) -> DataFrame:
         .groupBy("country", "year", "snapshot_key")
         .agg(F.max("modified_at").alias("modified_at"), F.max("value").alias("value"))
     )
-    w = Window.partitionBy("country", "year").orderBy("modified_at", "snapshot_key")
-    with_prev = per_snapshot.withColumns(
-        {"old_value": F.lag("value").over(w), "n": F.row_number().over(w)}
-    )
-    return with_prev.where(
-        (F.col("n") > 1) & ~F.col("old_value").eqNullSafe(F.col("value"))
-    ).select("country", "year", "snapshot_key", "old_value", F.col("value").alias("new_value"))
+
+
+def revisions(snapshots: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every time a newer snapshot changes a country's value for a year.
+
+    Snapshots of a (country, year) are ordered by modification time, then key;
+    each is compared with the previous one (see `value_changes`, which keeps a
+    pair present in every snapshot from landing in one task).
+    """
+    changes = value_changes(snapshot_values(snapshots), ["country", "year"], "modified_at", "snapshot_key",
+                            bucket_seconds=bucket_seconds)
+    return changes.select("country", "year", "snapshot_key", "old_value", "new_value")

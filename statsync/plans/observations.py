@@ -97,6 +97,11 @@ def approx_value_median_per_series(spark: SparkSession, root: str) -> DataFrame:
     return O.approx_median_per_series(cleaned_observations(spark, root))
 
 
+def observation_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every load that changes a key's value, with the old and the new value."""
+    return O.revisions(cleaned_observations(spark, root))
+
+
 UPSERT_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "load_id", "loaded_at"]
 CURRENT_SCHEMA = (
     "series_id string, year int, period string, value double, footnote_codes string, "
@@ -208,3 +213,14 @@ SELECT series_id, year, period, value, footnote_codes, load_id, loaded_at FROM (
   FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year IS NOT NULL)
 WHERE rn = 1
 """
+
+OBSERVATION_REVISIONS_SQL = f"""
+WITH per_load AS (
+  SELECT series_id, year, period, load_id, max(loaded_at) AS loaded_at, max(value) AS value
+  FROM ({CLEANED_OBSERVATIONS_SQL}) WHERE year IS NOT NULL GROUP BY series_id, year, period, load_id),
+ordered AS (
+  SELECT *, lag(value) OVER w AS old_value, row_number() OVER w AS n FROM per_load
+  WINDOW w AS (PARTITION BY series_id, year, period ORDER BY loaded_at, load_id))
+SELECT series_id, year, period, load_id, old_value, value AS new_value
+FROM ordered WHERE n > 1 AND old_value IS DISTINCT FROM value
+"""

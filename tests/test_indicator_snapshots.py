@@ -125,3 +125,18 @@ def test_revisions(spark):
         "snapshot_key string, modified_at timestamp, country string, value bigint, year string")
     got = sorted((r.snapshot_key, r.old_value, r.new_value) for r in P.revisions(snaps).collect())
     assert got == [("k3", 1, None), ("k4", None, 3)]
+
+
+def test_bucketed_revisions_equal_one_window(spark, odd_tables):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    snaps = spark.read.parquet(f"{odd_tables}/pop_snapshots.parquet")
+    per = P.snapshot_values(snaps)
+    w = Window.partitionBy("country", "year").orderBy("modified_at", "snapshot_key")
+    one = (per.withColumns({"old_value": F.lag("value").over(w), "n": F.row_number().over(w)})
+           .where((F.col("n") > 1) & ~F.col("old_value").eqNullSafe(F.col("value")))
+           .select("country", "year", "snapshot_key", "old_value", F.col("value").alias("new_value")))
+    expected = sorted(map(tuple, one.collect()), key=str)
+    for seconds in (60, 3600, 86_400, 10**9):
+        assert sorted(map(tuple, P.revisions(snaps, seconds).collect()), key=str) == expected
