@@ -25,9 +25,13 @@ def left_join_small(
     right_key: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    right_rows: int | None = None,
 ) -> DataFrame:
-    """left LEFT OUTER JOIN right ON left_key = right_key; right columns must not clash."""
-    n_right = right.count()
+    """left LEFT OUTER JOIN right ON left_key = right_key; right columns must not clash.
+
+    right_rows, when the caller already knows it, saves the counting job.
+    """
+    n_right = right.count() if right_rows is None else right_rows
     if n_right <= max_broadcast_rows:
         cond = left[left_key] == right[right_key]
         return left.join(F.broadcast(right), cond, "left").drop(right_key)

@@ -51,6 +51,22 @@ def latest_snapshot_key(snapshots: DataFrame) -> str:
     return row["snapshot_key"]
 
 
+def latest_key_and_rows(snapshots: DataFrame, country: str) -> tuple[str, int]:
+    """The latest key and how many of its rows belong to `country`, from one aggregate job.
+
+    The count is the proven size of the country's indicator rows, which decides
+    whether a join can broadcast them.
+    """
+    per_key = snapshots.groupBy("snapshot_key").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.count_if(trim_spaces("country") == F.lit(country)).alias("n"),
+    )
+    row = per_key.agg(F.max(F.struct("modified_at", "snapshot_key", "n")).alias("best")).first()
+    if row is None or row["best"] is None:
+        raise NoSnapshotError("no population snapshot exists")
+    return row["best"]["snapshot_key"], row["best"]["n"]
+
+
 def clean_snapshot_rows(rows: DataFrame) -> DataFrame:
     """country and year lose surrounding spaces; year becomes an int or NULL; value kept."""
     return rows.select(

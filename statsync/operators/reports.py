@@ -71,18 +71,20 @@ def range_stats_by_group(df: DataFrame, lo: int, hi: int, by: str,
 
 
 def combined_report(obs: DataFrame, indicator: DataFrame, series_id: str, period: str,
-                    max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+                    indicator_rows: int | None = None) -> DataFrame:
     """Values of one series and period with the population of their year.
 
     Left join on year: every observation row appears, paired with each
     indicator row of its year, or once with a NULL Population.
     """
     left = series_rows(obs, series_id, period).select("series_id", "year", "period", "value")
-    return population_join(left, indicator, max_broadcast_rows)
+    return population_join(left, indicator, max_broadcast_rows, indicator_rows)
 
 
 def population_join(obs: DataFrame, indicator: DataFrame,
-                    max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = joins.DEFAULT_BROADCAST_ROWS,
+                    indicator_rows: int | None = None) -> DataFrame:
     """Every observation row with the population of its year (left join on year)."""
     right = indicator.select(F.col("year").alias("pop_year"), F.col("value").alias("Population"))
     joined = joins.left_join_small(
@@ -91,5 +93,6 @@ def population_join(obs: DataFrame, indicator: DataFrame,
         left_key="year",
         right_key="pop_year",
         max_broadcast_rows=max_broadcast_rows,
+        right_rows=indicator_rows,
     )
     return joined.select("series_id", "year", "period", "value", "Population")

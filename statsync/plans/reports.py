@@ -61,17 +61,24 @@ def population_stats_by_country(spark: SparkSession, root: str, lo: int = DEFAUL
     return R.range_stats_by_group(latest_indicator(spark, root), lo, hi, by="country")
 
 
+def country_indicator(spark: SparkSession, root: str, country: str) -> tuple[DataFrame, int]:
+    """Cleaned rows of one country in the newest snapshot, and how many there are."""
+    snapshots = read_table(spark, root, POP_SNAPSHOTS)
+    key, n = P.latest_key_and_rows(snapshots, country)
+    return P.country_rows(P.clean_snapshot_rows(P.snapshot_rows(snapshots, key)), country), n
+
+
 def combined_series_report(spark: SparkSession, root: str, series_id: str = DEFAULT_SERIES,
                            period: str = DEFAULT_PERIOD, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """One series and period, each row with its year's population from the newest snapshot."""
-    ind = P.country_rows(latest_indicator(spark, root), country)
-    return R.combined_report(cleaned_observations(spark, root), ind, series_id, period)
+    ind, n = country_indicator(spark, root, country)
+    return R.combined_report(cleaned_observations(spark, root), ind, series_id, period, indicator_rows=n)
 
 
 def population_year_join(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Every observation row with the population of its year."""
-    ind = P.country_rows(latest_indicator(spark, root), country)
-    return R.population_join(cleaned_observations(spark, root), ind)
+    ind, n = country_indicator(spark, root, country)
+    return R.population_join(cleaned_observations(spark, root), ind, indicator_rows=n)
 
 
 def all_reports(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI,
@@ -79,11 +86,11 @@ def all_reports(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi: int =
                 country: str = DEFAULT_COUNTRY) -> dict[str, DataFrame]:
     """The three reports from one load of the observations and the newest snapshot."""
     obs = cleaned_observations(spark, root)
-    ind = P.country_rows(latest_indicator(spark, root), country)
+    ind, n = country_indicator(spark, root, country)
     return {
         "range_stats": R.range_stats(ind, lo, hi),
         "best_year": R.best_year(obs),
-        "combined_report": R.combined_report(obs, ind, series_id, period),
+        "combined_report": R.combined_report(obs, ind, series_id, period, indicator_rows=n),
     }
 
 
