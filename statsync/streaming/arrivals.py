@@ -19,10 +19,7 @@ from statsync.plans import mirror as MJ
 from statsync.plans.observations import DEFAULT_HI, DEFAULT_LO, DEFAULT_PERIOD, DEFAULT_SERIES
 from statsync.plans.reports import DEFAULT_COUNTRY
 from statsync.sources import storage, versioned
-from statsync.sources.tables import (
-    FILE_FETCHES, INDEX_PAGES, MIRROR_OBJECTS, OBSERVATIONS, POP_SNAPSHOTS, SYNC_STATES,
-    new_work_dir, read_table, table_path,
-)
+from statsync.sources.tables import INDEX_PAGES, OBSERVATIONS, POP_SNAPSHOTS, new_work_dir, table_path
 from statsync.streaming.common import checkpoint, parquet_stream, run_until_caught_up
 
 STATS_SCHEMA = "snapshot_key string, modified_at timestamp, mean_population double, stddev_population double"

@@ -7,8 +7,6 @@ import hashlib
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from statsync.operators import listing as L
 from statsync.operators import mirror as M
 from statsync.plans import mirror as MJ
