@@ -49,18 +49,19 @@ def left_join_small(
     return salted_left.join(salted_right, cond, "left").drop(SALT, right_key)
 
 
-def restrict_to_keys(
+def join_small(
     big: DataFrame,
-    keys: DataFrame,
+    small: DataFrame,
     on: list[str],
+    how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Rows of `big` whose key is in `keys` (an inner join on distinct keys).
+    """Join a large frame with a usually small one, broadcasting it when its size is proven.
 
-    When the key set is small it is broadcast, so the rows of `big` (which may
-    carry file contents) are filtered where they are and never shuffled.
+    The small side is counted first; under the limit it is broadcast, so the
+    rows of `big` (which may carry file contents) are joined where they are
+    stored and never shuffled.  Over it, Spark's shuffle join takes over.
     """
-    distinct_keys = keys.select(*on).distinct()
-    if distinct_keys.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(distinct_keys), on, "inner")
-    return big.join(distinct_keys, on, "inner")
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

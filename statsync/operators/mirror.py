@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from statsync.functions.jsonenv import is_json_object_text, parses_as_json
 from statsync.functions.text import lenient_bigint, path_segment_before_last, strip_enclosing_quotes
 from statsync.functions.timefmt import parse_listing_date
+from statsync.operators import joins
 from statsync.operators.listing import DEFAULT_SUFFIXES, current_listing
 
 ADDED, UPDATED, UNCHANGED, SKIPPED, DELETED = "added", "updated", "unchanged", "skipped", "deleted"
@@ -96,31 +97,31 @@ def corrupt_manifests(states: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- downloads
 
-def fetch_digests(fetches: DataFrame) -> DataFrame:
-    """Every download reduced to metadata: fetch_id, url, name, fetched_at, md5, n_bytes."""
-    return fetches.select(
-        "fetch_id", "url", "name", "fetched_at",
-        F.md5("content").alias("md5"),
-        F.length("content").cast("bigint").alias("n_bytes"),
-    )
-
-
 def latest_downloads(fetches: DataFrame, usable_only: bool = False) -> DataFrame:
     """Latest download per file URL (greatest fetched_at, a tie to the greater fetch_id).
 
-    With usable_only, the latest among downloads that returned at least one byte.
+    The latest download is chosen from metadata alone; only the chosen
+    downloads' contents are then hashed, joined by fetch_id against a
+    size-checked broadcast of the choice, so older downloads are never hashed
+    and contents never shuffle.  With usable_only, the latest among downloads
+    that returned at least one byte (their MD5 is not computed).
     """
-    digests = fetch_digests(fetches)
+    best = F.max(F.struct("fetched_at", "fetch_id")).alias("best")
     if usable_only:
-        digests = digests.where(F.col("n_bytes") > 0)
-    best = F.max(F.struct("fetched_at", "fetch_id", "md5", "n_bytes")).alias("best")
-    return digests.groupBy(F.col("url").alias("file_url")).agg(best).select(
-        "file_url",
-        F.col("best.fetch_id").alias("fetch_id"),
-        F.col("best.fetched_at").alias("fetched_at"),
-        F.col("best.md5").alias("md5"),
-        F.col("best.n_bytes").alias("n_bytes"),
+        sized = fetches.select("url", "fetched_at", "fetch_id", F.length("content").cast("bigint").alias("n_bytes"))
+        best = F.max(F.struct("fetched_at", "fetch_id", "n_bytes")).alias("best")
+        return sized.where(F.col("n_bytes") > 0).groupBy(F.col("url").alias("file_url")).agg(best).select(
+            "file_url", F.col("best.fetch_id").alias("fetch_id"), F.col("best.fetched_at").alias("fetched_at"),
+            F.lit(None).cast("string").alias("md5"), F.col("best.n_bytes").alias("n_bytes"),
+        )
+    chosen = fetches.select("url", "fetched_at", "fetch_id").groupBy(F.col("url").alias("file_url")).agg(best).select(
+        "file_url", F.col("best.fetch_id").alias("fetch_id"), F.col("best.fetched_at").alias("fetched_at")
+    )
+    digests = joins.join_small(fetches.select("fetch_id", "content"), chosen, ["fetch_id"]).select(
+        "file_url", "fetch_id", "fetched_at",
+        F.md5("content").alias("md5"), F.length("content").cast("bigint").alias("n_bytes"),
     )
+    return digests
 
 
 def content_fingerprints(fetches: DataFrame) -> DataFrame:

@@ -192,14 +192,11 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states)
     plan = _materialise(plan, storage.join(run_dir, "plan"))
 
-    # 2a. writes: contents are filtered where they are stored, by the (small) set of fetch ids
+    # 2a. writes: contents are joined where they are stored to the (size-checked, broadcast) files to write
     to_write = plan.where(F.col("action").isin(M.ADDED, M.UPDATED)).select(
         "directory", "name", "fetch_id", M.object_key().alias("object_key")
     )
-    contents = joins.restrict_to_keys(
-        inputs.fetches.select("fetch_id", "content"), to_write.select("fetch_id"), ["fetch_id"]
-    )
-    write_rows = contents.join(to_write, "fetch_id")
+    write_rows = joins.join_small(inputs.fetches.select("fetch_id", "content"), to_write, ["fetch_id"])
     writes = _materialise(store.write_objects(write_rows, store_root), storage.join(run_dir, "writes"))
 
     # 2b. deletes of manifest names that left the source

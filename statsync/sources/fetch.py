@@ -58,8 +58,12 @@ def file_requests(listing: DataFrame) -> DataFrame:
 
 def fetch(requests: DataFrame, transport: Transport | None = None,
           user_agent: str = DEFAULT_USER_AGENT, timeout: float = DEFAULT_TIMEOUT,
-          partitions: int | None = None) -> DataFrame:
-    """Download every requested URL inside tasks; `partitions` bounds concurrency."""
+          partitions: int | None = None, max_batch_bytes: int = 64 << 20) -> DataFrame:
+    """Download every requested URL inside tasks; `partitions` bounds concurrency.
+
+    Output batches are cut at about max_batch_bytes of content, so a task never
+    holds many large downloads at once.
+    """
     headers = {"User-Agent": user_agent}
     transport = transport or make_http_transport()
     if partitions is not None:
@@ -70,8 +74,9 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
 
         import pandas as pd
 
+        columns = ["directory", "name", "url", "status", "content", "error", "fetched_at"]
+        out, held = [], 0
         for pdf in batches:
-            out = []
             for directory, name, url in zip(pdf["directory"], pdf["name"], pdf["url"]):
                 try:
                     status, content, error = transport(url, headers, timeout)
@@ -79,8 +84,13 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
                     status, content, error = None, None, f"{type(e).__name__}: {e}"
                 out.append((directory, name, url, status, content, error,
                             datetime.now(timezone.utc).replace(tzinfo=None)))
-            yield pd.DataFrame(out, columns=["directory", "name", "url", "status", "content",
-                                             "error", "fetched_at"])
+                held += len(content or b"")
+                # Downloads can be large: hand them on once a batch holds max_batch_bytes.
+                if held >= max_batch_bytes:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return requests.select("directory", "name", "url").mapInPandas(run, RESULT_SCHEMA)
 
