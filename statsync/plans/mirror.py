@@ -155,7 +155,10 @@ def manifest_bodies(manifest: DataFrame) -> DataFrame:
 
 
 def read_states(spark: SparkSession, base_states: DataFrame, state_root: str) -> DataFrame:
-    """Saved manifest versions: the original ones plus every complete version written here."""
+    """Saved manifest versions: the original ones plus every complete version written here.
+
+    `base_states` must be the original versions only, not a result of this function.
+    """
     versions = [
         storage.join(state_root, info.base_name)
         for info in storage.list_dir(state_root)
