@@ -247,8 +247,17 @@ def _publish_states(new_states: DataFrame, state_root: str, run_id: str) -> None
 
 
 def inventory_after(spark: SparkSession, run: MirrorRun, objects: DataFrame) -> DataFrame:
-    """The store's object list after a run: original objects, minus deletes, overlaid by the store folder."""
-    written = store.store_objects(spark, run.store_root)
+    """The store's object list after a run: original objects minus deletes, overlaid by the writes.
+
+    Written objects take the MD5 and length recorded by the task that wrote
+    their bytes, so the store is not read back.
+    """
+    written = run.writes.where("ok").select(
+        "object_key",
+        F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag"),
+        F.col("n_bytes").alias("size"),
+        F.current_timestamp().alias("modified_at"),
+    )
     deleted_keys = run.deletes.where("ok").select("object_key")
     kept = objects.join(deleted_keys, "object_key", "left_anti").join(
         written.select("object_key"), "object_key", "left_anti"

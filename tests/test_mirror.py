@@ -10,6 +10,7 @@ import os
 from statsync.operators import listing as L
 from statsync.operators import mirror as M
 from statsync.plans import mirror as MJ
+from statsync.sources import store
 
 BASE = "https://files.example.net/pub/series/"
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -90,6 +91,9 @@ def test_run_writes_deletes_commits_and_rerun_is_idempotent(spark, workdir):
     assert not os.path.exists(os.path.join(store_root, "mirror", "d", "gone.txt"))
     assert {r.name: r.md5 for r in run.writes.collect()} == {"new.txt": md5(b"a"), "lost.txt": md5(b"a"),
                                                               "edit.txt": md5(b"b")}
+    stored = {r.object_key: r.etag for r in store.store_objects(spark, store_root).collect()}
+    assert stored == {"mirror/d/new.txt": f'"{md5(b"a")}"', "mirror/d/lost.txt": f'"{md5(b"a")}"',
+                      "mirror/d/edit.txt": f'"{md5(b"b")}"'}
     manifest = {r.name: r.hash for r in M.manifest_entries(run.states).where("directory = 'd'").collect()}
     assert manifest == {"new.txt": md5(b"a"), "lost.txt": md5(b"a"), "edit.txt": md5(b"b"),
                         "same.txt": md5(b"a"), "fail.txt": md5(b"a")}
