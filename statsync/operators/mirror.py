@@ -317,3 +317,25 @@ def listing_size_mismatch(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     return joined.where(F.col("size") != F.col("n_bytes")).select(
         "url", "name", F.col("size").alias("listed_size"), "n_bytes"
     )
+
+
+def freshness(pages: DataFrame, fetches: DataFrame, states: DataFrame) -> DataFrame:
+    """Per directory: when its index page, a download and its manifest were last refreshed.
+
+    Columns: directory, last_page_at, last_download_at, last_manifest_at, and
+    manifest_lag_seconds, how long the manifest trails the newest page (NULL
+    when either is missing; negative when the manifest is newer).  A large lag
+    means runs stopped committing for that directory.
+    """
+    page_dir = F.regexp_extract(F.col("url"), r"([^/]+)/*$", 1)
+    latest_page = pages.groupBy(page_dir.alias("directory")).agg(F.max("fetched_at").alias("last_page_at"))
+    latest_download = fetches.groupBy(path_segment_before_last("url").alias("directory")).agg(
+        F.max("fetched_at").alias("last_download_at")
+    )
+    latest_manifest = states.groupBy("directory").agg(F.max("written_at").alias("last_manifest_at"))
+    joined = latest_page.join(latest_download, "directory", "full").join(latest_manifest, "directory", "full")
+    lag = F.unix_micros("last_page_at") - F.unix_micros("last_manifest_at")
+    return joined.select(
+        "directory", "last_page_at", "last_download_at", "last_manifest_at",
+        (lag / F.lit(1_000_000)).alias("manifest_lag_seconds"),
+    )

@@ -126,6 +126,12 @@ def listing_size_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return M.listing_size_mismatch(i.pages, i.fetches)
 
 
+def mirror_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per directory: last page, download and manifest times, and how far the manifest trails."""
+    i = load_inputs(spark, root)
+    return M.freshness(i.pages, i.fetches, i.states)
+
+
 # ---------------------------------------------------------------- the mirror run
 
 @dataclass
@@ -452,3 +458,14 @@ JOIN (SELECT url, octet_length(content) AS n_bytes FROM (
   ON d.url = l.url || l.name
 WHERE l.size IS NOT NULL AND l.size <> d.n_bytes
 """
+
+MIRROR_FRESHNESS_SQL = r"""
+WITH p AS (SELECT regexp_extract(url, '([^/]+)/*$', 1) AS directory, max(fetched_at) AS last_page_at
+           FROM index_pages GROUP BY 1),
+     d AS (SELECT regexp_extract(url, '([^/]*)/[^/]*$', 1) AS directory, max(fetched_at) AS last_download_at
+           FROM file_fetches GROUP BY 1),
+     m AS (SELECT directory, max(written_at) AS last_manifest_at FROM sync_states GROUP BY 1)
+SELECT directory, last_page_at, last_download_at, last_manifest_at,
+       (epoch_us(last_page_at) - epoch_us(last_manifest_at)) / 1000000.0 AS manifest_lag_seconds
+FROM p FULL JOIN d USING (directory) FULL JOIN m USING (directory)
+"""
