@@ -24,15 +24,22 @@ from statsync.functions.text import lenient_int
 DEFAULT_BASE = "https://api.example.org/v2"
 
 
-def request_urls(requests: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
-    """Request URL of every stored request; values inserted as stored; any NULL part gives NULL."""
-    url = F.concat(
+def request_url(base: str = DEFAULT_BASE) -> F.Column:
+    """The request URL from country_code, indicator, date_range and page, inserted as stored.
+
+    Any NULL part gives NULL.
+    """
+    return F.concat(
         F.lit(base), F.lit("/country/"), F.col("country_code"),
         F.lit("/indicator/"), F.col("indicator"),
         F.lit("?format=json&date="), F.col("date_range"),
         F.lit("&page="), F.col("page").cast("string"),
     )
-    return requests.select("response_id", url.alias("url"))
+
+
+def request_urls(requests: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
+    """Request URL of every stored request."""
+    return requests.select("response_id", request_url(base).alias("url"))
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:

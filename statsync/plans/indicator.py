@@ -5,9 +5,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from statsync.operators import indicator as I
+from statsync.sources import fetch
 from statsync.sources import snapshots as S
 from statsync.sources import storage, versioned
 from statsync.sources.tables import API_RESPONSES, new_work_dir, read_table
@@ -28,6 +30,29 @@ def request_urls(spark: SparkSession, root: str, base: str = I.DEFAULT_BASE) ->
     return I.request_urls(_responses(spark, root), base)
 
 
+REQUEST_KEYS = ("country_code", "indicator", "date_range", "page")
+
+
+def fetch_responses(requests: DataFrame, transport=None, base: str = I.DEFAULT_BASE) -> DataFrame:
+    """Request every (country_code, indicator, date_range, page) row from the API.
+
+    Requests run inside tasks through `fetch.fetch`; the result has the shape
+    of stored responses (response_id, request fields, requested_at, status,
+    body), so it can be stored and then flattened and ingested like them.
+    response_id is a hash of the request and its time.
+    """
+    urls = requests.select(
+        *[F.col(k).cast("string").alias(k) for k in REQUEST_KEYS], I.request_url(base).alias("url")
+    ).where(F.col("url").isNotNull())
+    answers = fetch.fetch(urls, transport, keys=REQUEST_KEYS)
+    return answers.select(
+        F.xxhash64(*REQUEST_KEYS, "fetched_at").alias("response_id"),
+        "country_code", "indicator", "date_range", F.col("page").cast("int").alias("page"),
+        F.col("fetched_at").alias("requested_at"), "status",
+        F.decode("content", "UTF-8").alias("body"),
+    )
+
+
 def api_envelope_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Records of every [metadata, records] body, whatever the status."""
     return I.flatten_envelopes(_responses(spark, root))
@@ -42,7 +67,8 @@ def ingest_responses(responses: DataFrame, out_root: str, ts: datetime) -> dict[
     """Quarantine invalid responses and save the valid ones' rows as a new snapshot.
 
     Fails before writing anything when no response is valid.  Returns the
-    folders written: the snapshot and the quarantine table.
+    folders written (the snapshot and the quarantine table) and the number of
+    rows saved, observed while writing rather than counted by another job.
     """
     snapshots_root = storage.join(out_root, "snapshots")
     stamp = S.snapshot_stamp(ts)
@@ -51,11 +77,14 @@ def ingest_responses(responses: DataFrame, out_root: str, ts: datetime) -> dict[
     checked = I.with_validity(responses).drop("records")
     if checked.where("valid").isEmpty():
         raise NoValidResponseError("no valid indicator response; nothing written")
-    rows = I.population_rows(responses).select(*INGEST_COLUMNS)
+    written = Observation("indicator_ingest")
+    rows = I.population_rows(responses).select(*INGEST_COLUMNS).observe(
+        written, F.count(F.lit(1)).alias("n_rows")
+    )
     quarantine_dir = storage.join(out_root, "quarantine", f"run={stamp}-{uuid.uuid4().hex[:8]}")
     I.error_responses(responses).write.parquet(quarantine_dir)
     snapshot_dir = S.write_snapshot(rows, snapshots_root, ts)
-    return {"snapshot": snapshot_dir, "quarantine": quarantine_dir}
+    return {"snapshot": snapshot_dir, "quarantine": quarantine_dir, "n_rows": written.get["n_rows"]}
 
 
 INGEST_SCHEMA = "response_id bigint, country_code string, country string, year int, value bigint"

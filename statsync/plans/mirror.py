@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.functions.timefmt import format_listing_date
@@ -143,6 +143,7 @@ class MirrorRun:
     states: DataFrame
     store_root: str
     state_root: str
+    counts: dict
 
 
 def manifest_bodies(manifest: DataFrame) -> DataFrame:
@@ -197,9 +198,14 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     run_dir = storage.join(work_dir, "runs", run_id)
     states = read_states(spark, inputs.states, state_root)
 
-    # 1. plan, written once
-    plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states)
+    # 1. plan, written once; the number of files per action is observed while writing
+    observed = Observation("mirror_plan")
+    plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states).observe(
+        observed, *[F.count_if(F.col("action") == a).alias(a) for a in (M.ADDED, M.UPDATED, M.UNCHANGED,
+                                                                        M.SKIPPED, M.DELETED)]
+    )
     plan = _materialise(plan, storage.join(run_dir, "plan"))
+    counts = dict(observed.get)
 
     # 2a. writes: contents are joined where they are stored to the (size-checked, broadcast) files to write
     to_write = plan.where(F.col("action").isin(M.ADDED, M.UPDATED)).select(
@@ -236,7 +242,7 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     )
     _publish_states(new_states, state_root, run_id)
     return MirrorRun(plan, writes, deletes, manifest, read_states(spark, inputs.states, state_root),
-                     store_root, state_root)
+                     store_root, state_root, counts)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:

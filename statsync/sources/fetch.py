@@ -19,10 +19,7 @@ from statsync.operators import joins
 
 DEFAULT_USER_AGENT = "statsync-mirror/0.1 (dataset mirror; contact the operator of this job)"
 DEFAULT_TIMEOUT = 60.0
-RESULT_SCHEMA = (
-    "directory string, name string, url string, status int, content binary, error string, "
-    "fetched_at timestamp"
-)
+RESULT_FIELDS = "url string, status int, content binary, error string, fetched_at timestamp"
 
 # A transport maps (url, headers, timeout) to (status, content, error).
 Transport = Callable[[str, dict, float], tuple]
@@ -59,12 +56,15 @@ def file_requests(listing: DataFrame) -> DataFrame:
 
 def fetch(requests: DataFrame, transport: Transport | None = None,
           user_agent: str = DEFAULT_USER_AGENT, timeout: float = DEFAULT_TIMEOUT,
-          partitions: int | None = None, max_batch_bytes: int = 64 << 20) -> DataFrame:
+          partitions: int | None = None, max_batch_bytes: int = 64 << 20,
+          keys: tuple[str, ...] = ("directory", "name")) -> DataFrame:
     """Download every requested URL inside tasks; `partitions` bounds concurrency.
 
+    `keys` are string columns carried through to identify each request.
     Output batches are cut at about max_batch_bytes of content, so a task never
     holds many large downloads at once.
     """
+    keys = tuple(keys)
     headers = {"User-Agent": user_agent}
     transport = transport or make_http_transport()
     if partitions is not None:
@@ -75,16 +75,16 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
 
         import pandas as pd
 
-        columns = ["directory", "name", "url", "status", "content", "error", "fetched_at"]
+        columns = [*keys, "url", "status", "content", "error", "fetched_at"]
         out, held = [], 0
         for pdf in batches:
-            for directory, name, url in zip(pdf["directory"], pdf["name"], pdf["url"]):
+            for row in zip(*[pdf[k] for k in keys], pdf["url"]):
+                url = row[-1]
                 try:
                     status, content, error = transport(url, headers, timeout)
                 except Exception as e:
                     status, content, error = None, None, f"{type(e).__name__}: {e}"
-                out.append((directory, name, url, status, content, error,
-                            datetime.now(timezone.utc).replace(tzinfo=None)))
+                out.append((*row, status, content, error, datetime.now(timezone.utc).replace(tzinfo=None)))
                 held += len(content or b"")
                 # Downloads can be large: hand them on once a batch holds max_batch_bytes.
                 if held >= max_batch_bytes:
@@ -93,7 +93,8 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
         if out:
             yield pd.DataFrame(out, columns=columns)
 
-    return requests.select("directory", "name", "url").mapInPandas(run, RESULT_SCHEMA)
+    schema = ", ".join([f"{k} string" for k in keys] + [RESULT_FIELDS])
+    return requests.select(*keys, "url").mapInPandas(run, schema)
 
 
 def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def test_ingest_writes_one_snapshot_and_refuses_to_overwrite(spark, responses, w
     rows = sorted((tuple(r) for r in spark.read.schema(PI.INGEST_SCHEMA).json(written["snapshot"]).collect()), key=str)
     assert rows == sorted([(1, "XLD", "Xland", 2001, 10), (1, "XLD", "Xland", 2002, None)], key=str)
     assert os.path.basename(written["snapshot"]) == "snapshot_ts=20240301_100000"
+    assert written["n_rows"] == 2
     with open([os.path.join(written["snapshot"], f) for f in os.listdir(written["snapshot"])
                if f.endswith(".json")][0]) as f:
         assert '"value":null' in f.read()
@@ -140,3 +141,20 @@ def test_bucketed_revisions_equal_one_window(spark, odd_tables):
     expected = sorted(map(tuple, one.collect()), key=str)
     for seconds in (60, 3600, 86_400, 10**9):
         assert sorted(map(tuple, P.revisions(snaps, seconds).collect()), key=str) == expected
+
+
+def test_fetch_responses_feed_the_ingest(spark, workdir):
+    def transport(url, headers, timeout):  # made up for the test: a canned API answer per page
+        if url.endswith("page=2"):
+            return 500, b"<html>error</html>", None
+        return 200, GOOD.encode(), None
+
+    requests = spark.createDataFrame([("XLD", "DEMO.POP.TOT", "2001:2002", 1), ("XLD", "DEMO.POP.TOT", "2001:2002", 2)],
+                                     "country_code string, indicator string, date_range string, page int")
+    answers = PI.fetch_responses(requests, transport).persist()
+    assert sorted(r.status for r in answers.collect()) == [200, 500]
+    assert answers.columns == ["response_id", "country_code", "indicator", "date_range", "page",
+                               "requested_at", "status", "body"]
+    rows = I.population_rows(answers).collect()
+    assert sorted((r.year, r.value) for r in rows if r.value is not None) == [(2001, 10)]
+    assert [r.reason for r in I.error_responses(answers).collect()] == ["http_status"]

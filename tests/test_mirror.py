@@ -85,6 +85,7 @@ def test_run_writes_deletes_commits_and_rerun_is_idempotent(spark, workdir):
         f.write(b"a")
     run = MJ.run_mirror(spark, i, workdir, store_root=store_root)
     assert actions(run.plan) == EXPECTED
+    assert run.counts == {"added": 2, "updated": 1, "unchanged": 1, "skipped": 2, "deleted": 1}
     for name, content in (("new.txt", b"a"), ("lost.txt", b"a"), ("edit.txt", b"b")):
         with open(os.path.join(store_root, "mirror", "d", name), "rb") as f:
             assert f.read() == content
