@@ -24,15 +24,6 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
-def header_table(df: DataFrame) -> DataFrame:
-    """(position, name) of a frame's normalised columns, positions from 1."""
-    names = normalized_names(df.columns)
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        list(enumerate(names, start=1)), "position int, name string"
-    )
-
-
 def trim_strings(df: DataFrame) -> DataFrame:
     """Strip U+0020 spaces around every top-level string column, in one select."""
     cols: list[Column] = []

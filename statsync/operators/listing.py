@@ -36,11 +36,6 @@ def anchor_rows(pages: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["page_id", "pos"])
 
 
-def anchor_counts(pages: DataFrame) -> DataFrame:
-    """Number of anchors per page_id."""
-    return pages.groupBy("page_id").agg(F.max(F.size(H.anchors("html"))).alias("n_anchors"))
-
-
 def raw_entries(pages: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Entries of each page's first <pre> block that hold an anchor, before exclusions.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from statsync.functions.text import DECIMAL_TEXT, lenient_double, lenient_int, trim_spaces
 from statsync.operators.changes import DEFAULT_BUCKET_SECONDS, value_changes
-from statsync.operators.clean import trim_strings
+from statsync.operators.clean import lenient_cast, trim_strings
 
 KEY = ["series_id", "year", "period"]
 VALID_PERIODS = ("Q01", "Q02", "Q03", "Q04", "Q05")
@@ -34,12 +34,8 @@ def clean(raw: DataFrame) -> DataFrame:
     pass through unchanged when present.
     """
     trimmed = trim_strings(raw)
-    casts = {}
-    if "year" in trimmed.columns:
-        casts["year"] = lenient_int("year", trimmed=True)
-    if "value" in trimmed.columns:
-        casts["value"] = lenient_double("value", trimmed=True)
-    return trimmed.withColumns(casts)
+    types = {name: kind for name, kind in (("year", "int"), ("value", "double")) if name in trimmed.columns}
+    return lenient_cast(trimmed, types)
 
 
 def year_range(obs: DataFrame, lo: int, hi: int) -> DataFrame:

@@ -1,15 +1,11 @@
 """File-system access by URI for the driver and for executor tasks.
 
 pyarrow's file systems cover local paths, HDFS and object stores behind one
-interface, so the same code writes a local test folder or a bucket.  Writes go
-to a temporary name first and are renamed into place, so a reader never sees a
-half-written object.
+interface, so the same code reaches a local test folder or a bucket.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow.fs as pafs
 
 
@@ -46,23 +42,6 @@ def list_dir(uri: str) -> list[pafs.FileInfo]:
     return fs.get_file_info(pafs.FileSelector(path, recursive=False))
 
 
-def write_bytes_atomically(uri: str, data: bytes) -> None:
-    """Write to a temporary sibling, then rename over the final name."""
-    fs, path = resolve(uri)
-    parent = path.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
-    tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
-    with fs.open_output_stream(tmp) as out:
-        out.write(data)
-    fs.move(tmp, path)
-
-
-def read_bytes(uri: str) -> bytes:
-    fs, path = resolve(uri)
-    with fs.open_input_stream(path) as f:
-        return f.read()
-
-
 def delete_file(uri: str) -> bool:
     """Delete one file; returns whether it existed.  A missing file is not an error."""
     fs, path = resolve(uri)
