@@ -62,13 +62,14 @@ def latest_states(states: DataFrame) -> DataFrame:
     """Latest manifest version per directory (greatest written_at, a tie to the greater state_id).
 
     The version is chosen from metadata; only the chosen bodies are read back,
-    joined by state_id against a size-checked broadcast of the choice.
+    joined by (directory, state_id) against a size-checked broadcast of the
+    choice, so ids only need to be unique within a directory.
     """
     best = F.max(F.struct("written_at", "state_id")).alias("best")
     chosen = states.select("directory", "written_at", "state_id").groupBy("directory").agg(best).select(
         "directory", F.col("best.state_id").alias("state_id"), F.col("best.written_at").alias("written_at")
     )
-    bodies = joins.join_small(states.select("state_id", "body"), chosen, ["state_id"])
+    bodies = joins.join_small(states.select("directory", "state_id", "body"), chosen, ["directory", "state_id"])
     body = F.col("body")
     readable = parses_as_json(body) & is_json_object_text(body) & is_json_object_text(
         F.get_json_object(body, "$.files")

@@ -233,6 +233,7 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     emptied = changed.join(bodies.select("directory"), "directory", "left_anti").select(
         "directory", F.lit('{"files":{}}').alias("body")
     )
+    # ids only need to grow within a directory; `states` holds every version of the handled ones
     next_id = states.agg(F.coalesce(F.max("state_id"), F.lit(0)).alias("m")).first()["m"]
     new_states = bodies.unionByName(emptied).select(
         (F.lit(next_id) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("state_id"),

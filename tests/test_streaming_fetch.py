@@ -122,3 +122,37 @@ def test_listing_guard_blocks_error_pages(spark):
         "page_id bigint, url string, fetched_at timestamp, html string")
     got = {r.url: (r.page_id, r.n_entries, r.blocked) for r in L.listing_guard(pages).collect()}
     assert got == {"https://h/d/": (2, 0, True), "https://h/e/": (3, 1, False)}
+
+
+def test_mirror_runs_for_each_new_index_page(spark, workdir):
+    import hashlib
+    import json
+
+    from tests.test_mirror import BASE, T0, page
+
+    root = os.path.join(workdir, "tables")
+    a = hashlib.md5(b"a").hexdigest()
+    pages_schema = "page_id bigint, url string, fetched_at timestamp, html string"
+    drop(spark, os.path.join(root, "index_pages.parquet"), "p1",
+         [(1, BASE + "d/", T0, page([("x.txt", 1)]))], pages_schema)
+    spark.createDataFrame(
+        [(10, BASE + "d/x.txt", "x.txt", T0, 200, b"a", None), (11, BASE + "e/y.txt", "y.txt", T0, 200, b"b", None)],
+        "fetch_id bigint, url string, name string, fetched_at timestamp, status int, content binary, error string",
+    ).write.parquet(os.path.join(root, "file_fetches.parquet"))
+    spark.createDataFrame([("mirror/d/x.txt", f'"{a}"', 1, T0)],
+                          "object_key string, etag string, size bigint, modified_at timestamp"
+                          ).write.parquet(os.path.join(root, "mirror_objects.parquet"))
+    spark.createDataFrame([(1, "e", T0, json.dumps({"files": {"old.txt": {"hash": a}}}))],
+                          "state_id bigint, directory string, written_at timestamp, body string"
+                          ).write.parquet(os.path.join(root, "sync_states.parquet"))
+    work = os.path.join(workdir, "work")
+    run_until_caught_up(arrivals.start_mirror_on_arrival(spark, root, work))
+    drop(spark, os.path.join(root, "index_pages.parquet"), "p2",
+         [(2, BASE + "e/", T0, page([("y.txt", 1)], directory="e"))], pages_schema)
+    run_until_caught_up(arrivals.start_mirror_on_arrival(spark, root, work))
+    run_until_caught_up(arrivals.start_mirror_on_arrival(spark, root, work))
+    plans = versioned.read_batches(spark, os.path.join(work, "plans"), arrivals.PLAN_SCHEMA)
+    got = sorted((r.batch_id, r.directory, r.name, r.action) for r in plans.collect())
+    assert got == [(0, "d", "x.txt", "unchanged"), (1, "e", "old.txt", "deleted"), (1, "e", "y.txt", "added")]
+    with open(os.path.join(work, "store", "mirror", "e", "y.txt"), "rb") as f:
+        assert f.read() == b"b"
