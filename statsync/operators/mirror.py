@@ -79,12 +79,13 @@ def latest_states(states: DataFrame) -> DataFrame:
     )
 
 
-def manifest_entries(states: DataFrame) -> DataFrame:
+def manifest_entries(states: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Entries of each directory's latest readable manifest.
 
     Columns: directory, name, hash, size (bigint or NULL), last_modified (text as stored).
+    `latest`, the result of `latest_states(states)`, saves recomputing it.
     """
-    latest = latest_states(states).where("readable")
+    latest = (latest if latest is not None else latest_states(states)).where("readable")
     files = F.from_json("body", MANIFEST_SCHEMA).getField("files")
     return latest.select("directory", F.explode(files).alias("name", "e")).select(
         "directory",
@@ -95,9 +96,10 @@ def manifest_entries(states: DataFrame) -> DataFrame:
     )
 
 
-def corrupt_manifests(states: DataFrame) -> DataFrame:
+def corrupt_manifests(states: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Directories whose latest manifest cannot be read."""
-    return latest_states(states).where(~F.col("readable")).select("directory", "state_id", "written_at")
+    latest = latest if latest is not None else latest_states(states)
+    return latest.where(~F.col("readable")).select("directory", "state_id", "written_at")
 
 
 # ---------------------------------------------------------------- downloads
@@ -158,10 +160,10 @@ def filtered_listing(pages: DataFrame, suffixes: Iterable[str] | None = DEFAULT_
     return current_listing(pages, suffixes)
 
 
-def handled_directories(listing: DataFrame, states: DataFrame) -> DataFrame:
+def handled_directories(listing: DataFrame, states: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Directories with a non-empty listing and a readable (or no) latest manifest."""
     listed = listing.select("directory").distinct()
-    return listed.join(corrupt_manifests(states).select("directory"), "directory", "left_anti")
+    return listed.join(corrupt_manifests(states, latest).select("directory"), "directory", "left_anti")
 
 
 def plan_sync(
@@ -177,7 +179,8 @@ def plan_sync(
     target_hash, size, last_modified (from the listing).
     """
     listing = filtered_listing(pages, suffixes)
-    handled = handled_directories(listing, states)
+    latest = latest_states(states)
+    handled = handled_directories(listing, states, latest)
     downloads = latest_downloads(fetches)
     target = target_inventory(objects).select("directory", "name", F.col("hash").alias("target_hash"))
 
@@ -198,7 +201,7 @@ def plan_sync(
         "directory", "name", action.alias("action"), "url", "fetch_id", "md5", "n_bytes",
         "target_hash", "size", "last_modified",
     )
-    manifest = manifest_entries(states).join(handled, "directory", "left_semi")
+    manifest = manifest_entries(states, latest).join(handled, "directory", "left_semi")
     gone = manifest.join(listing.select("directory", "name"), ["directory", "name"], "left_anti")
     deleted_rows = gone.select(
         "directory", "name", F.lit(DELETED).alias("action"),
@@ -246,6 +249,7 @@ def next_manifest(
     states: DataFrame,
     written: DataFrame | None = None,
     removed: DataFrame | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """The next manifest of every handled directory.
 
@@ -256,7 +260,7 @@ def next_manifest(
     writes and deletes change entries: a failed write or delete keeps the old one.
     """
     handled = plan.select("directory").distinct()
-    old = typed_manifest(manifest_entries(states)).join(handled, "directory", "left_semi")
+    old = typed_manifest(manifest_entries(states, latest)).join(handled, "directory", "left_semi")
     fresh = plan.where(F.col("action").isin(ADDED, UPDATED, UNCHANGED))
     gone = plan.where(F.col("action") == DELETED).select("directory", "name")
     if written is not None:
@@ -298,9 +302,10 @@ def orphan_objects(
 ) -> DataFrame:
     """Store objects that neither the filtered listing nor the latest manifest names."""
     listing = filtered_listing(pages, suffixes)
-    handled = handled_directories(listing, states)
+    latest = latest_states(states)
+    handled = handled_directories(listing, states, latest)
     known = listing.select("directory", "name").unionByName(
-        manifest_entries(states).select("directory", "name")
+        manifest_entries(states, latest).select("directory", "name")
     )
     return (
         target_inventory(objects)

@@ -223,9 +223,10 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     # 3. commit: next manifest from successful outcomes, saved as a new version per changed directory
     ok_writes = writes.where("ok")
     ok_deletes = deletes.where("ok")
-    manifest = M.next_manifest(plan, states, written=ok_writes, removed=ok_deletes)
+    latest = M.latest_states(states)
+    manifest = M.next_manifest(plan, states, written=ok_writes, removed=ok_deletes, latest=latest)
     manifest = _materialise(manifest, storage.join(run_dir, "manifest"))
-    old = M.typed_manifest(M.manifest_entries(states))
+    old = M.typed_manifest(M.manifest_entries(states, latest))
     handled = plan.select("directory").distinct()
     changed = changed_directories(old, manifest, handled)
     bodies = manifest_bodies(manifest.join(changed, "directory", "left_semi"))
