@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.operators import joins
 from statsync.operators import observations as O
 from statsync.operators.clean import trim_strings
 from statsync.sources import storage, versioned
@@ -110,15 +111,25 @@ CURRENT_SCHEMA = (
 
 
 def merge_into_current(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
-    """Merge cleaned rows into the current observations table and publish a new version.
-
-    The merge keeps the newest load per key, so merging a load twice, or
-    resuming after a stop and merging again, gives the same table.
+    """Merge the loads not merged yet into the current observations table.
+
+    The table lives in `<table_root>/table/version=<n>/`, with a ledger of
+    merged load ids in `<table_root>/loads/version=<n>/`.  Loads already in
+    the ledger are left out with an anti-join, so re-running a load changes
+    nothing and each run reads only new loads.  The table is published before
+    the ledger: a stop in between makes the next run merge those loads again,
+    which the newest-load-wins merge makes harmless.  Returns the current table.
     """
-    current = versioned.read_current(spark, table_root, CURRENT_SCHEMA)
-    merged = O.merge_current(current, incoming)
-    v = versioned.publish(merged, table_root)
-    return spark.read.parquet(storage.join(table_root, f"{versioned.PREFIX}{v}"))
+    table, ledger_root = storage.join(table_root, "table"), storage.join(table_root, "loads")
+    current = versioned.read_current(spark, table, CURRENT_SCHEMA)
+    ledger = versioned.read_current(spark, ledger_root, "load_id bigint")
+    new = joins.join_small(incoming, ledger, ["load_id"], how="left_anti")
+    if new.isEmpty():
+        return current
+    v = versioned.publish(O.merge_current(current, new), table)
+    merged = spark.read.parquet(storage.join(table, f"{versioned.PREFIX}{v}"))
+    versioned.publish(ledger.unionByName(new.select("load_id").distinct()).distinct(), ledger_root)
+    return merged
 
 
 def observations_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -178,3 +179,25 @@ def test_approximate_profiles_are_within_bounds(spark, tables):
         assert r.n_values == n
         ranks = [i + 1 for i, v in enumerate(vs) if v == r.approx_median]
         assert any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_upsert_job_merges_only_new_loads(spark, workdir):
+    import datetime as dt
+
+    from statsync.plans.observations import merge_into_current
+
+    cols = ("series_id string, year string, period string, value string, footnote_codes string, "
+            "load_id bigint, loaded_at timestamp")
+    first = O.clean(spark.createDataFrame(
+        [("A", "2001", "Q01", "1", None, 1, dt.datetime(2024, 1, 1))], cols))
+    cur = merge_into_current(spark, workdir, first)
+    assert [(r.value, r.load_id) for r in cur.collect()] == [(1.0, 1)]
+    again = merge_into_current(spark, workdir, first)
+    assert sorted(os.listdir(os.path.join(workdir, "table"))) == ["version=1"]
+    assert again.collect() == cur.collect()
+    late = O.clean(spark.createDataFrame(
+        [("A", "2001", "Q01", "1", None, 1, dt.datetime(2024, 1, 1)),
+         ("A", "2001", "Q01", "9", None, 2, dt.datetime(2023, 1, 1)),   # a late load: stamped earlier
+         ("A", "2002", "Q01", "5", None, 2, dt.datetime(2023, 1, 1))], cols))
+    cur = merge_into_current(spark, workdir, late)
+    assert sorted((r.year, r.value, r.load_id) for r in cur.collect()) == [(2001, 1.0, 1), (2002, 5.0, 2)]
