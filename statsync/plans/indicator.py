@@ -119,7 +119,7 @@ def indicator_latest_values(spark: SparkSession, root: str, table_root: str | No
     return merged.select("country_code", "year", "country", "value", "response_id")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 REQUEST_URLS_SQL = r"""
 SELECT response_id,

@@ -323,7 +323,7 @@ def mirror_rerun_idempotent(spark: SparkSession, root: str, work_dir: str | None
     return M.action_counts(second)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 TARGET_INVENTORY_SQL = r"""
 SELECT regexp_extract(object_key, '^mirror/([^/]+)/([^/]+)$', 1) AS directory,

@@ -138,7 +138,7 @@ def observations_upsert(spark: SparkSession, root: str, table_root: str | None =
     return merge_into_current(spark, table_root, cleaned_observations(spark, root)).select(*UPSERT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement states a job's result over views named like the input tables.
 
 CLEANED_OBSERVATIONS_SQL = r"""

@@ -54,7 +54,7 @@ def snapshot_write(spark: SparkSession, root: str, out_root: str | None = None,
     return S.read_latest_snapshot(spark, out_root).select("country", "value", "year")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 SNAPSHOT_LISTING_SQL = r"""
 SELECT snapshot_key, max(modified_at) AS modified_at

@@ -107,7 +107,7 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 YEARLY_SERIES_SUMS_SQL = f"""
 SELECT series_id, year, sum(value) AS yearly_sum, count(*) AS n_rows

@@ -130,7 +130,7 @@ def mirror_on_index_arrival(spark: SparkSession, root: str, work_dir: str | None
     return versioned.read_batches(spark, storage.join(work_dir, "plans"), PLAN_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 REPORTS_ON_SNAPSHOT_ARRIVAL_SQL = r"""
 SELECT snapshot_key, max(modified_at) AS modified_at,

@@ -47,6 +47,6 @@ def quarantined_responses(spark: SparkSession, out_root: str) -> DataFrame:
     return versioned.read_batches(spark, storage.join(out_root, "quarantine"), QUARANTINE_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 INDICATOR_INGEST_STREAM_SQL = INDICATOR_INGEST_SQL

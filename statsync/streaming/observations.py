@@ -68,7 +68,7 @@ def observations_upsert_stream(spark: SparkSession, root: str, work_dir: str | N
     return versioned.read_current(spark, table_root, CURRENT_SCHEMA).select(*UPSERT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
 
