@@ -55,6 +55,8 @@ def start_snapshot_reports(spark: SparkSession, snapshots_uri: str, observations
     combined_root = storage.join(out_root, "combined")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         touched = batch.select("snapshot_key").distinct()
         full = spark.read.parquet(snapshots_uri).join(touched, "snapshot_key", "left_semi")
         current = versioned.read_current(spark, stats_root, STATS_SCHEMA)

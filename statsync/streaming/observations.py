@@ -48,6 +48,8 @@ def start_upsert(spark: SparkSession, source_uri: str, table_root: str, checkpoi
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         current = versioned.read_current(spark, table_root, CURRENT_SCHEMA)
         merged = O.merge_current(current, O.clean(batch))
         versioned.publish(merged, table_root)
