@@ -134,8 +134,11 @@ def approx_series_per_load(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_median_per_series(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact value count and a sketch median (rank error about n/accuracy) per series."""
+def approx_median_per_series(obs: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Exact value count and a sketch median per series.
+
+    The quantile sketch's rank error is about n / accuracy: 0.1% of a series' values by default.
+    """
     return (
         obs.where(F.col("value").isNotNull())
         .groupBy("series_id")
