@@ -45,7 +45,8 @@ def upsert_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFram
 def start_snapshot_reports(spark: SparkSession, snapshots_uri: str, observations_uri: str, out_root: str,
                            checkpoint_uri: str, country: str = DEFAULT_COUNTRY, lo: int = DEFAULT_LO,
                            hi: int = DEFAULT_HI, series_id: str = DEFAULT_SERIES,
-                           period: str = DEFAULT_PERIOD, available_now: bool = True):
+                           period: str = DEFAULT_PERIOD, available_now: bool = True,
+                           max_files_per_trigger: int | None = None):
     """Recompute the statistics of every snapshot key a batch touches, upserted by key.
 
     When the newest snapshot changes, the combined report is refreshed for it
@@ -74,7 +75,7 @@ def start_snapshot_reports(spark: SparkSession, snapshots_uri: str, observations
         report = report.select(F.lit(newest["snapshot_key"]).alias("snapshot_key"), *report.columns)
         versioned.publish(upsert_by_key(done, report, "snapshot_key"), combined_root)
 
-    writer = parquet_stream(spark, snapshots_uri).writeStream.foreachBatch(refresh).option(
+    writer = parquet_stream(spark, snapshots_uri, max_files_per_trigger).writeStream.foreachBatch(refresh).option(
         "checkpointLocation", checkpoint_uri
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,7 +97,8 @@ def reports_on_snapshot_arrival(spark: SparkSession, root: str, work_dir: str |
 PLAN_SCHEMA = "batch_id bigint, directory string, name string, action string"
 
 
-def start_mirror_on_arrival(spark: SparkSession, root: str, work_dir: str, available_now: bool = True):
+def start_mirror_on_arrival(spark: SparkSession, root: str, work_dir: str, available_now: bool = True,
+                            max_files_per_trigger: int | None = None):
     """Run the incremental mirror for the directories whose index pages a batch brings."""
     out_root = storage.join(work_dir, "plans")
 
@@ -118,7 +120,8 @@ def start_mirror_on_arrival(spark: SparkSession, root: str, work_dir: str, avail
         plan = run.plan.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "directory", "name", "action")
         versioned.commit_batch(plan, out_root, batch_id)
 
-    writer = parquet_stream(spark, table_path(root, INDEX_PAGES)).writeStream.foreachBatch(mirror_batch).option(
+    pages = parquet_stream(spark, table_path(root, INDEX_PAGES), max_files_per_trigger)
+    writer = pages.writeStream.foreachBatch(mirror_batch).option(
         "checkpointLocation", checkpoint(work_dir, "index-pages")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

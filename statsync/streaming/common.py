@@ -20,7 +20,10 @@ def source_path(uri: str) -> str:
 
 
 def parquet_stream(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder (or file) as a stream, with the schema of what is there now."""
+    """A Parquet folder (or file) as a stream, with the schema of what is there now.
+
+    max_files_per_trigger bounds each micro-batch, so a large backlog is taken in steps.
+    """
     schema = spark.read.parquet(uri).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -14,7 +14,7 @@ QUARANTINE_SCHEMA = "response_id bigint, country_code string, status int, reason
 
 
 def start_ingest(spark: SparkSession, source_uri: str, out_root: str, checkpoint_uri: str,
-                 available_now: bool = True):
+                 available_now: bool = True, max_files_per_trigger: int | None = None):
     """Each micro-batch writes its rows and its quarantine once, keyed by batch id."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -27,7 +27,7 @@ def start_ingest(spark: SparkSession, source_uri: str, out_root: str, checkpoint
         finally:
             checked.unpersist()
 
-    writer = parquet_stream(spark, source_uri).writeStream.foreachBatch(ingest).option(
+    writer = parquet_stream(spark, source_uri, max_files_per_trigger).writeStream.foreachBatch(ingest).option(
         "checkpointLocation", checkpoint_uri
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -15,12 +15,12 @@ STREAM_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "loa
 
 
 def start_clean_append(spark: SparkSession, source_uri: str, sink_uri: str, checkpoint_uri: str,
-                       available_now: bool = True):
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
     """Clean observation rows as they arrive and append them to a Parquet table.
 
     The file sink commits each micro-batch exactly once against the checkpoint.
     """
-    cleaned = O.clean(parquet_stream(spark, source_uri)).select(*STREAM_COLUMNS)
+    cleaned = O.clean(parquet_stream(spark, source_uri, max_files_per_trigger)).select(*STREAM_COLUMNS)
     writer = (
         cleaned.writeStream.format("parquet")
         .option("path", sink_uri)
@@ -41,7 +41,7 @@ def observations_stream_load(spark: SparkSession, root: str, work_dir: str | Non
 
 
 def start_upsert(spark: SparkSession, source_uri: str, table_root: str, checkpoint_uri: str,
-                 available_now: bool = True):
+                 available_now: bool = True, max_files_per_trigger: int | None = None):
     """Merge every micro-batch into the current table (newest load per key wins).
 
     The merge is idempotent, so a batch replayed after a restart changes nothing.
@@ -54,7 +54,7 @@ def start_upsert(spark: SparkSession, source_uri: str, table_root: str, checkpoi
         merged = O.merge_current(current, O.clean(batch))
         versioned.publish(merged, table_root)
 
-    writer = parquet_stream(spark, source_uri).writeStream.foreachBatch(merge).option(
+    writer = parquet_stream(spark, source_uri, max_files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_uri
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -35,10 +35,11 @@ def test_clean_append_resumes_without_doubles(spark, workdir):
     run_until_caught_up(SO.start_clean_append(spark, src, sink, ck))
     assert spark.read.parquet(sink).count() == 2
     drop(spark, src, "load2", [("B", "x", "Q01", "-", None, 2, "f", T2)], OBS)
-    run_until_caught_up(SO.start_clean_append(spark, src, sink, ck))
+    drop(spark, src, "load3", [("C", "2003", "Q01", "3", None, 3, "f", T2)], OBS)
+    run_until_caught_up(SO.start_clean_append(spark, src, sink, ck, max_files_per_trigger=1))
     run_until_caught_up(SO.start_clean_append(spark, src, sink, ck))
     rows = sorted(((r.series_id, r.year, r.value) for r in spark.read.parquet(sink).collect()), key=str)
-    assert rows == sorted([("A", 2001, 1.5), ("A", 2001, 1.5), ("B", None, None)], key=str)
+    assert rows == sorted([("A", 2001, 1.5), ("A", 2001, 1.5), ("B", None, None), ("C", 2003, 3.0)], key=str)
 
 
 def test_upsert_stream_late_load_never_overwrites(spark, workdir):
