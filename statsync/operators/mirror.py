@@ -34,6 +34,7 @@ MANIFEST_SCHEMA = (
 
 
 def object_key(directory: str = "directory", name: str = "name") -> F.Column:
+    """The store key 'mirror/<directory>/<name>' of a file."""
     return F.concat(F.lit(OBJECT_PREFIX + "/"), F.col(directory), F.lit("/"), F.col(name))
 
 
@@ -214,10 +215,12 @@ def plan_sync(
 
 
 def plan_actions(plan: DataFrame) -> DataFrame:
+    """The plan as (directory, name, action)."""
     return plan.select("directory", "name", "action")
 
 
 def deleted_files(plan: DataFrame) -> DataFrame:
+    """Manifest names the source no longer lists: (directory, name)."""
     return plan.where(F.col("action") == DELETED).select("directory", "name")
 
 
@@ -233,6 +236,7 @@ def change_summary(plan: DataFrame) -> DataFrame:
 
 
 def action_counts(plan: DataFrame) -> DataFrame:
+    """Number of files per directory and action."""
     return plan.groupBy("directory", "action").agg(F.count(F.lit(1)).alias("n_files"))
 
 

@@ -42,6 +42,7 @@ class MirrorInputs:
 
 
 def load_inputs(spark: SparkSession, root: str) -> MirrorInputs:
+    """The four mirror input tables under a folder."""
     return MirrorInputs(
         pages=read_table(spark, root, INDEX_PAGES),
         fetches=read_table(spark, root, FILE_FETCHES),
@@ -83,6 +84,7 @@ def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The full change plan of every handled directory, with what the apply step needs."""
     i = load_inputs(spark, root)
     return M.plan_sync(i.pages, i.fetches, i.objects, i.states)
 

@@ -18,6 +18,7 @@ CLEAN_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes", "load
 
 
 def raw_observations(spark: SparkSession, root: str) -> DataFrame:
+    """The observation rows table as received."""
     return read_table(spark, root, OBSERVATIONS)
 
 

@@ -17,25 +17,30 @@ def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def join(root: str, *parts: str) -> str:
+    """Join path parts with single slashes."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
 def make_dirs(uri: str) -> None:
+    """Create a folder and its parents."""
     fs, path = resolve(uri)
     fs.create_dir(path, recursive=True)
 
 
 def exists(uri: str) -> bool:
+    """Whether a file or folder exists."""
     fs, path = resolve(uri)
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
 def is_file(uri: str) -> bool:
+    """Whether a path is a regular file."""
     fs, path = resolve(uri)
     return fs.get_file_info(path).type == pafs.FileType.File
 
 
 def list_dir(uri: str) -> list[pafs.FileInfo]:
+    """Entries of a folder; a missing folder has none."""
     fs, path = resolve(uri)
     if fs.get_file_info(path).type == pafs.FileType.NotFound:
         return []

@@ -25,6 +25,7 @@ SYNC_STATES = "sync_states"
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a named table under a folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

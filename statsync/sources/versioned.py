@@ -18,6 +18,7 @@ PREFIX = "version="
 
 
 def versions(root: str) -> list[int]:
+    """Complete version numbers under a table root, oldest first."""
     out = []
     for info in storage.list_dir(root):
         name = info.base_name
@@ -27,6 +28,7 @@ def versions(root: str) -> list[int]:
 
 
 def current_version(root: str) -> int | None:
+    """The newest complete version, or None."""
     vs = versions(root)
     return vs[-1] if vs else None
 

@@ -40,4 +40,5 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def checkpoint(work_dir: str, name: str) -> str:
+    """Checkpoint folder of one stream inside a work folder."""
     return storage.join(work_dir, "checkpoints", name)

@@ -44,6 +44,7 @@ def indicator_ingest_stream(spark: SparkSession, root: str, work_dir: str | None
 
 
 def quarantined_responses(spark: SparkSession, out_root: str) -> DataFrame:
+    """Invalid responses the stream has set aside, with their reasons."""
     return versioned.read_batches(spark, storage.join(out_root, "quarantine"), QUARANTINE_SCHEMA)
 
 
