@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.text import DECIMAL_TEXT, lenient_double, lenient_int, trim_spaces
+from statsync.operators import joins
 from statsync.operators.changes import DEFAULT_BUCKET_SECONDS, value_changes
 from statsync.operators.clean import lenient_cast, trim_strings
 
@@ -169,10 +170,30 @@ def newest_per_key(obs: DataFrame, payload: Iterable[str] = ("value", "footnote_
     )
 
 
-def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new rows into a current table; re-merging the same rows changes nothing."""
+def merge_current(current: DataFrame, incoming: DataFrame,
+                  max_broadcast_keys: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Merge new rows into a current table; re-merging the same rows changes nothing.
+
+    The incoming keys are counted; when they are few, they are broadcast and
+    split the current table where it lies: rows of untouched keys pass
+    through without a shuffle, and only touched keys are re-aggregated with
+    the incoming rows.  Key parts may be NULL, so keys match null-safely.
+    Many keys fall back to one aggregate over both frames.
+    """
     cols = KEY + ["value", "footnote_codes", "load_id", "loaded_at"]
-    return newest_per_key(current.select(*cols).unionByName(incoming.select(*cols)))
+    current = current.select(*cols)
+    incoming = incoming.select(*cols).where(F.col("year").isNotNull())
+    keys = incoming.select(*KEY).distinct()
+    if keys.count() > max_broadcast_keys:
+        return newest_per_key(current.unionByName(incoming))
+    cond = None
+    for k in KEY:
+        c = F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
+        cond = c if cond is None else cond & c
+    small = F.broadcast(keys.alias("k"))
+    touched = current.alias("c").join(small, cond, "left_semi")
+    untouched = current.alias("c").join(small, cond, "left_anti")
+    return untouched.unionByName(newest_per_key(touched.unionByName(incoming)).select(*cols))
 
 
 def load_values(obs: DataFrame) -> DataFrame:

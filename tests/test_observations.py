@@ -155,6 +155,14 @@ def test_upsert_keeps_newest_load_and_is_idempotent(spark):
     assert got == {2001: (1.0, 1), 2002: (4.0, 2)}
     again = O.merge_current(cur, obs)
     assert sorted(again.collect(), key=str) == sorted(cur.collect(), key=str)
+    shuffled = O.merge_current(cur, obs, max_broadcast_keys=0)
+    assert sorted(shuffled.collect(), key=str) == sorted(cur.collect(), key=str)
+    # a NULL period is still a key: it must be replaced, not duplicated
+    nullkey = O.clean(spark.createDataFrame([("A", "2003", None, "1", None, 1, t1)], cols))
+    first = O.merge_current(cur, nullkey)
+    later = O.clean(spark.createDataFrame([("A", "2003", None, "7", None, 3, t2)], cols))
+    merged = O.merge_current(first, later).where("year = 2003").collect()
+    assert [(r.value, r.load_id) for r in merged] == [(7.0, 3)]
 
 
 def test_quarantine_reasons_in_order(spark):

@@ -93,3 +93,13 @@ def test_hot_series_results_equal_brute_force(spark):
     for seconds in (86_400, 7 * 86_400, 10**9):
         got_rev = {tuple(r) for r in O.revisions(obs, seconds).collect()}
         assert got_rev == changes
+
+
+def test_merge_splits_current_table_by_broadcast_keys(spark):
+    cols = ("series_id string, year string, period string, value string, footnote_codes string, "
+            "load_id bigint, loaded_at timestamp")
+    t = dt.datetime(2024, 1, 1)
+    cur = O.newest_per_key(O.clean(spark.createDataFrame([("A", "2001", "Q01", "1", None, 1, t)], cols)))
+    new = O.clean(spark.createDataFrame([("A", "2001", "Q01", "2", None, 2, t)], cols))
+    plan = formatted(O.merge_current(cur, new))
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
