@@ -250,8 +250,9 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write a phase's rows and read them back with the known schema (no inference pass)."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _publish_states(new_states: DataFrame, state_root: str, run_id: str) -> None:

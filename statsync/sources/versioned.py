@@ -59,7 +59,7 @@ def write_once(df: DataFrame, uri: str) -> DataFrame:
     if storage.exists(uri):
         raise FileExistsError(uri)
     df.write.parquet(uri)
-    return df.sparkSession.read.parquet(uri)
+    return df.sparkSession.read.schema(df.schema).parquet(uri)
 
 
 BATCH_PREFIX = "batch="
