@@ -164,9 +164,9 @@ def manifest_bodies(manifest: DataFrame) -> DataFrame:
 
 
 def read_states(spark: SparkSession, base_states: DataFrame, state_root: str) -> DataFrame:
-    """Saved manifest versions: the original ones plus every complete version written here.
+    """Saved manifest versions: the input ones plus every complete version written here.
 
-    `base_states` must be the original versions only, not a result of this function.
+    `base_states` must be the input versions only, not a result of this function.
     """
     versions = [
         storage.join(state_root, info.base_name)
@@ -264,7 +264,7 @@ def _publish_states(new_states: DataFrame, state_root: str, run_id: str) -> None
 
 
 def inventory_after(spark: SparkSession, run: MirrorRun, objects: DataFrame) -> DataFrame:
-    """The store's object list after a run: original objects minus deletes, overlaid by the writes.
+    """The store's object list after a run: listed objects minus deletes, overlaid by the writes.
 
     Written objects take the MD5 and length recorded by the task that wrote
     their bytes, so the store is not read back.

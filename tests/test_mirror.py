@@ -104,7 +104,7 @@ def test_run_writes_deletes_commits_and_rerun_is_idempotent(spark, workdir):
     second = M.plan_sync(after.pages, after.fetches, after.objects, after.states)
     assert actions(second) == {"new.txt": "unchanged", "lost.txt": "unchanged", "edit.txt": "unchanged",
                                "same.txt": "unchanged", "fail.txt": "skipped", "zero.txt": "skipped"}
-    # the second run reads the original manifests plus the versions saved under the same state folder
+    # the second run reads the input manifests plus the versions saved under the same state folder
     again = MJ.MirrorInputs(i.pages, i.fetches, after.objects, i.states)
     rerun = MJ.run_mirror(spark, again, workdir, store_root=store_root, state_root=run.state_root)
     assert rerun.writes.count() == 0 and rerun.deletes.count() == 0
