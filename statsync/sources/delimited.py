@@ -11,7 +11,7 @@ import csv
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from statsync.functions.text import normalized_names
 from statsync.sources import storage
@@ -41,10 +41,14 @@ def first_data_file(uri: str) -> str:
     raise FileNotFoundError(f"no data file under {uri}")
 
 
+def header_line(uri: str) -> str:
+    """The raw first line of the first file under a path."""
+    return storage.read_first_line(first_data_file(uri))
+
+
 def read_header(uri: str, sep: str = "\t") -> list[str]:
     """Raw header names from the first line of the first file under a path."""
-    line = storage.read_first_line(first_data_file(uri))
-    return next(csv.reader([line], delimiter=sep, quotechar='"'))
+    return next(csv.reader([header_line(uri)], delimiter=sep, quotechar='"'))
 
 
 def header_names(uri: str, sep: str = "\t") -> list[str]:
@@ -55,18 +59,23 @@ def header_names(uri: str, sep: str = "\t") -> list[str]:
 def read_delimited(spark: SparkSession, uri: str, sep: str = "\t") -> DataFrame:
     """Every data line as one row of text columns named by the normalised header.
 
-    No type is inferred: inference costs a full extra pass and silently turns
-    padded numbers into NULL.  Quoted fields use doubled inner quotes.
-    Partition folders such as `load_id=7/` add their column after the header columns.
+    Lines are read as text and parsed with `from_csv`, so a line whose fields
+    are all empty still gives its row of NULLs (the line-based CSV reader
+    would drop it as blank).  Header lines, one per file, are the lines equal
+    to the header.  No type is inferred: inference costs a full extra pass and
+    silently turns padded numbers into NULL.  Quoted fields use doubled inner
+    quotes.  Partition folders such as `load_id=7/` add their column after the
+    header columns.
     """
-    names = header_names(uri, sep)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(uri)
+    header = header_line(uri)
+    names = normalized_names(next(csv.reader([header], delimiter=sep, quotechar='"')))
+    ddl = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    lines = spark.read.text(uri)
+    extra = [c for c in lines.columns if c != "value"]
+    record = F.from_csv(
+        F.col("value"), ddl, {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    )
+    data = lines.where((F.col("value") != F.lit(header)) & (F.col("value") != F.lit("")))
+    return data.select(record.alias("r"), *extra).select(
+        *[F.col("r").getField(n).alias(n) for n in names], *extra
     )
