@@ -25,24 +25,37 @@ RESULT_FIELDS = "url string, status int, content binary, error string, fetched_a
 Transport = Callable[[str, dict, float], tuple]
 
 
-def make_http_transport() -> Transport:
+def make_http_transport(retries: int = 2, backoff: float = 1.0) -> Transport:
     """A transport doing one HTTP GET per URL; HTTP errors and timeouts become an error text.
 
+    The path is percent-encoded (existing escapes kept), and answers 429, 500,
+    502, 503 and 504 are retried up to `retries` times with a doubling pause.
     Built as a closure so that it is shipped to executors by value.
     """
 
     def http_transport(url: str, headers: dict, timeout: float) -> tuple:
+        import time
         import urllib.error
+        import urllib.parse
         import urllib.request
 
-        req = urllib.request.Request(url, headers=headers)
-        try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return getattr(resp, "status", 200), resp.read(), None
-        except urllib.error.HTTPError as e:
-            return e.code, None, f"{e.code} {e.reason} for url: {url}"
-        except Exception as e:
-            return None, None, f"{type(e).__name__}: {e}"
+        quoted = urllib.parse.quote(url, safe=":/?#[]@!$&'()*+,;=%~")
+        status, error = None, None
+        for attempt in range(retries + 1):
+            req = urllib.request.Request(quoted, headers=headers)
+            try:
+                with urllib.request.urlopen(req, timeout=timeout) as resp:
+                    return getattr(resp, "status", None) or 200, resp.read(), None
+            except urllib.error.HTTPError as e:
+                status, error = e.code, f"{e.code} {e.reason} for url: {url}"
+                if e.code not in (429, 500, 502, 503, 504):
+                    break
+            except Exception as e:
+                status, error = None, f"{type(e).__name__}: {e}"
+                break
+            if attempt < retries:
+                time.sleep(backoff * (2 ** attempt))
+        return status, None, error
 
     return http_transport
 

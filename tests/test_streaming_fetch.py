@@ -157,3 +157,15 @@ def test_mirror_runs_for_each_new_index_page(spark, workdir):
     assert got == [(0, "d", "x.txt", "unchanged"), (1, "e", "old.txt", "deleted"), (1, "e", "y.txt", "added")]
     with open(os.path.join(work, "store", "mirror", "e", "y.txt"), "rb") as f:
         assert f.read() == b"b"
+
+
+def test_http_transport_reads_urls_and_reports_failures(spark, workdir):
+    path = os.path.join(workdir, "a b.txt")
+    with open(path, "wb") as f:
+        f.write(b"payload")
+    listing = spark.createDataFrame(
+        [("d", f"file://{workdir}/", "a b.txt"), ("d", f"file://{workdir}/", "missing.txt")],
+        "directory string, url string, name string")
+    got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing)).collect()}
+    assert got["a b.txt"] == (200, b"payload", None)
+    assert got["missing.txt"][1] is None and got["missing.txt"][2]
