@@ -174,18 +174,19 @@ def merge_current(current: DataFrame, incoming: DataFrame,
                   max_broadcast_keys: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Merge new rows into a current table; re-merging the same rows changes nothing.
 
-    The incoming keys are counted; when they are few, they are broadcast and
-    split the current table where it lies: rows of untouched keys pass
-    through without a shuffle, and only touched keys are re-aggregated with
-    the incoming rows.  Key parts may be NULL, so keys match null-safely.
-    Many keys fall back to one aggregate over both frames.
+    When the incoming rows are few (counted up to the limit, which reads no
+    further), their keys are broadcast and split the current table where it
+    lies: rows of untouched keys pass through without a shuffle, and only
+    touched keys are re-aggregated with the incoming rows.  Key parts may be
+    NULL, so keys match null-safely.  An empty current table, or many incoming
+    rows, take one aggregate over both frames.
     """
     cols = KEY + ["value", "footnote_codes", "load_id", "loaded_at"]
     current = current.select(*cols)
     incoming = incoming.select(*cols).where(F.col("year").isNotNull())
-    keys = incoming.select(*KEY).distinct()
-    if keys.count() > max_broadcast_keys:
+    if current.isEmpty() or incoming.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
         return newest_per_key(current.unionByName(incoming))
+    keys = incoming.select(*KEY).distinct()
     cond = None
     for k in KEY:
         c = F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
