@@ -158,3 +158,22 @@ def test_fetch_responses_feed_the_ingest(spark, workdir):
     rows = I.population_rows(answers).collect()
     assert sorted((r.year, r.value) for r in rows if r.value is not None) == [(2001, 10)]
     assert [r.reason for r in I.error_responses(answers).collect()] == ["http_status"]
+
+
+def test_listing_fails_on_an_empty_prefix(spark):
+    snaps = spark.createDataFrame(
+        [("population_data/f/a.json", T0, "X", 1, "2013"), ("other/b.json", T0, "X", 2, "2013")],
+        "snapshot_key string, modified_at timestamp, country string, value bigint, year string")
+    listed = P.require_rows(P.snapshot_listing(snaps, "population_data/"), "snapshot")
+    assert [r.snapshot_key for r in listed.collect()] == ["population_data/f/a.json"]
+    with pytest.raises(P.NoSnapshotError):
+        P.require_rows(P.snapshot_listing(snaps, "Population_data/"), "snapshot")
+
+
+def test_half_written_snapshots_are_invisible(spark, workdir):
+    rows = spark.createDataFrame([("Xland", 10, 2001)], "country string, value bigint, year int")
+    rows.write.json(os.path.join(workdir, "snapshot_ts=20240301_100000"))
+    os.remove(os.path.join(workdir, "snapshot_ts=20240301_100000", "_SUCCESS"))  # made up: a crashed writer
+    assert S.complete_stamps(workdir) == []
+    with pytest.raises(FileNotFoundError):
+        S.read_latest_snapshot(spark, workdir)
