@@ -173,14 +173,16 @@ def plan_sync(
     objects: DataFrame,
     states: DataFrame,
     suffixes: Iterable[str] | None = DEFAULT_SUFFIXES,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """The change plan: one row per (directory, name) with its action and what the apply step needs.
 
     Columns: directory, name, action, url (directory URL), fetch_id, md5, n_bytes,
-    target_hash, size, last_modified (from the listing).
+    target_hash, size, last_modified (from the listing).  `latest`, the result
+    of `latest_states(states)`, saves recomputing it.
     """
     listing = filtered_listing(pages, suffixes)
-    latest = latest_states(states)
+    latest = latest if latest is not None else latest_states(states)
     handled = handled_directories(listing, states, latest)
     downloads = latest_downloads(fetches)
     target = target_inventory(objects).select("directory", "name", F.col("hash").alias("target_hash"))

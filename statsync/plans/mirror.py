@@ -202,7 +202,8 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
 
     # 1. plan, written once; the number of files per action is observed while writing
     observed = Observation("mirror_plan")
-    plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states).observe(
+    latest = M.latest_states(states)
+    plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states, latest=latest).observe(
         observed, *[F.count_if(F.col("action") == a).alias(a) for a in (M.ADDED, M.UPDATED, M.UNCHANGED,
                                                                         M.SKIPPED, M.DELETED)]
     )
@@ -225,7 +226,6 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     # 3. commit: next manifest from successful outcomes, saved as a new version per changed directory
     ok_writes = writes.where("ok")
     ok_deletes = deletes.where("ok")
-    latest = M.latest_states(states)
     manifest = M.next_manifest(plan, states, written=ok_writes, removed=ok_deletes, latest=latest)
     manifest = _materialise(manifest, storage.join(run_dir, "manifest"))
     old = M.typed_manifest(M.manifest_entries(states, latest))
