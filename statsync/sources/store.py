@@ -93,7 +93,13 @@ def delete_objects(rows: DataFrame, store_root: str) -> DataFrame:
 
 
 def store_objects(spark, store_root: str) -> DataFrame:
-    """Objects present in a store folder as an object list: object_key, etag (quoted MD5), size, modified_at."""
+    """Objects present in a store folder as an object list: object_key, etag (quoted MD5), size, modified_at.
+
+    This reads every object's bytes, and Spark's binaryFile source skips
+    zero-byte files and names starting with '_' or '.', so it serves to verify
+    a store, not as the inventory of a run: runs take theirs from the store's
+    object list and their own write outcomes.
+    """
     if not storage.exists(store_root):
         return spark.createDataFrame([], "object_key string, etag string, size bigint, modified_at timestamp")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(store_root)
