@@ -18,7 +18,7 @@ SNAPSHOT_STAMP_PATTERN = "%Y%m%d_%H%M%S"
 
 def parse_listing_date(c: Column | str) -> Column:
     """'M/d/yyyy h:mm AM|PM' (any run of spaces) as a UTC timestamp, NULL if it does not parse."""
-    text = F.regexp_replace(F.trim(col_of(c)), r"\s+", " ")
+    text = F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
     text = F.regexp_replace(text, r"([0-9])([AaPp][Mm])$", "$1 $2")
     return F.try_to_timestamp(
         F.concat(F.upper(text), F.lit(" UTC")), F.lit(LISTING_DATE_PATTERN + " VV")

@@ -412,7 +412,7 @@ MANIFEST_UPSERT_SQL = f"""
 WITH {PLAN_CTES_SQL},
 old AS (
   SELECT m.directory, m.name, m.hash, m.size,
-         try_strptime(regexp_replace(regexp_replace(upper(trim(m.last_modified)), '\\s+', ' ', 'g'),
+         try_strptime(regexp_replace(trim(regexp_replace(upper(m.last_modified), '\\s+', ' ', 'g')),
                       '([0-9])([AP]M)$', '\\1 \\2'), '%m/%d/%Y %I:%M %p') AT TIME ZONE 'UTC' AS last_modified
   FROM manifest m JOIN handled USING (directory))
 SELECT directory, name, hash, size, last_modified FROM old o
