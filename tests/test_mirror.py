@@ -175,3 +175,13 @@ def test_fetch_digests_and_failures(spark):
     r = M.fetch_failures(fetches).collect()[0]
     assert (r.directory, r.n_fetches, r.n_ok, r.n_empty, r.n_failed) == ("d", 3, 1, 1, 1)
     assert [(u.fetch_id, u.n_bytes) for u in M.usable_payloads(fetches).collect()] == [(2, 2)]
+
+
+def test_listing_dates_parse_in_utc_in_any_spacing(spark):
+    from statsync.functions.timefmt import format_listing_date, parse_listing_date
+
+    df = spark.createDataFrame([("\t5/22/2021   2:10 am",), ("11/3/2020 11:59PM",), ("[To Parent Directory]",)], "t string")
+    got = [r.ts for r in df.select(parse_listing_date("t").alias("ts")).collect()]
+    assert got == [dt.datetime(2021, 5, 22, 2, 10), dt.datetime(2020, 11, 3, 23, 59), None]
+    back = df.select(format_listing_date(parse_listing_date("t")).alias("s")).collect()
+    assert [r.s for r in back] == ["5/22/2021 2:10 AM", "11/3/2020 11:59 PM", None]
