@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.sources.tables import shared_folder
@@ -50,6 +50,11 @@ def _as_arrow(values, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, type=kind)
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Path of a new folder below the cluster's shared one."""
+    return f"{shared_folder(spark)}/statsync/{purpose}-{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once to the cluster's shared folder and read it back.
 
@@ -57,6 +62,6 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     not the steps before it.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/statsync/{purpose}-{uuid.uuid4().hex}"
+    path = new_folder(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

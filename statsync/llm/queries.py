@@ -9,10 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.llm import boilerplate, packing, pii, quality, simhash
+from statsync.llm import (
+    boilerplate,
+    common,
+    language,
+    packing,
+    pieces,
+    pii,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    vectors,
+)
 from statsync.sources.tables import read_table
 
 DOCUMENTS = "documents"
+QUERY_STEP = 50
+NEIGHBOURS = 5
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +43,40 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, by a network that learns from three quarters of them."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    found = language.predict(docs, language.fit(docs))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and a checksum of the text decoded from them."""
+    decoded = pieces.decode(pieces.encode(read_table(spark, tables_dir, DOCUMENTS)))
+    size, checksum = F.size("ids").cast("long"), F.crc32(F.col("text").cast("binary"))
+    return decoded.select("doc_id", size.alias("n_pieces"), "ids", checksum.alias("text_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by cosine."""
+    usable = vectors.usable(read_table(spark, tables_dir, "embeddings"))
+    return vectors.nearest(usable, usable.where(F.col("id") % QUERY_STEP == 0), NEIGHBOURS)
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    return toxicity.predict(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in binary files of token ids, from the files themselves."""
+    folder = common.new_folder(spark, "token-ids")
+    files = token_files.write_token_files(read_table(spark, tables_dir, DOCUMENTS), folder)
+    read = token_files.document_starts(files, token_files.read_token_files(spark, folder))
+    return read.select("doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", "text")
