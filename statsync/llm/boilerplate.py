@@ -51,10 +51,11 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     margin = NEAR * SKETCH_ERROR
     lowest, highest = min_sites * (1 - margin), min_sites * (1 + margin)
     near = spread.where(F.col("sites").between(lowest, highest))
+    # Lines are first reduced to one row for each site, so a very common line is no large group here.
     counted = (
-        lines.join(near.select("line"), "line", "left_semi")
-        .groupBy("line", "site")
+        lines.groupBy("line", "site")
         .agg(F.min("doc_id").alias("keeper"))
+        .join(near.select("line"), "line", "left_semi")
         .groupBy("line")
         .agg(F.count("*").alias("sites"), F.min("keeper").alias("keeper"))
         .where(F.col("sites") >= min_sites)
