@@ -18,7 +18,7 @@ UNKNOWN = "und"
 WINDOW_BYTES = 64
 HIDDEN = 8
 #: Training texts of each language, chosen by a hash of their doc_id.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 STEPS = 300
 BATCH = 256
 #: Windows read together when predicting; bounds a task's memory.
@@ -166,8 +166,10 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out())
     place = F.pmod(key, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))).cast("int") + 1
     stretch = F.substr("text", place, F.lit(WINDOW_BYTES))
-    picked = usable.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= per_language)
-    return picked.select(stretch.alias("text"), "lang", "doc_id").orderBy("lang", "doc_id").toPandas()
+    # Each task keeps its own first rows of a language before the shuffle.
+    ranked = usable.select(stretch.alias("text"), "lang", "doc_id").withColumn("_rank", F.row_number().over(best))
+    picked = ranked.where(F.col("_rank") <= per_language)
+    return picked.select("text", "lang", "doc_id").orderBy("lang", "doc_id").toPandas()
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, steps: int = STEPS) -> ByteNetwork | None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_BYTES = 64
 
 
@@ -17,24 +19,43 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: Latin letters, in one composed character each, and ASCII punctuation behind them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
 class WordTokenizer(dict):
     """Little-endian 32-bit ids of words, each encoded once while it stays in the cache.
 
-    For tokenizers that drop white space, so that a text's ids are its words'
-    ids one after another.
+    For tokenizers like TOKENIZER_FILE, which drop white space, lower-case
+    letters and split them from punctuation: a text's ids are those of its
+    words one after another, and a plain word needs only the tokenizer's model.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: bytes) -> bytes:
-        encoded = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        ids = self._ids(word.decode("utf-8", "replace"))
         if len(word) <= MAX_CACHED_BYTES:
             self[word] = ids
         return ids
 
+    def _ids(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif plain[2]:
+            return self[plain[1].encode()] + self[plain[2].encode()]
+        elif not word.islower():
+            return self[word.lower().encode()]
+        else:
+            letters = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
+            ids = [token.id for token in self.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def encode(self, text: bytes, end_id: int) -> bytes:
         """Ids of a text followed by end_id."""
         if len(self) > MAX_CACHED_WORDS:
