@@ -45,8 +45,9 @@ def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     padded = np.zeros(-(-len(codes) // 4) * 4, dtype=np.uint8)
     padded[: len(codes)] = codes
     control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    used = np.arange(4) <= codes[:, None]
-    return control.tobytes(), wide.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    widest = int(codes.max(initial=0)) + 1
+    used = np.arange(widest, dtype=np.uint8) <= codes[:, None]
+    return control.tobytes(), wide.view(np.uint8).reshape(-1, 4)[:, :widest][used].tobytes()
 
 
 def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndarray, int]:
@@ -93,8 +94,8 @@ def ids_by_frequency(tokens: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                total += np.bincount(np.frombuffer(ids, kind), minlength=vocabulary)
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind)
+            total += np.bincount(ids, minlength=vocabulary)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
