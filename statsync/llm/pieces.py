@@ -23,7 +23,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A character without a piece costs this much more than the worst piece.
 UNKNOWN_COST = 10.0
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 500_000
 MAX_CACHED_CHARS = 64
 #: Spaces stay with the word they precede.
 _WORDS = re.compile(r" *[^ ]+| +")
@@ -125,7 +125,11 @@ def piece_coder(path: str) -> PieceCoder:
 
 
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """doc_id and piece ids of every row; a null or empty text has none."""
+    """doc_id, n_pieces, ids (little-endian 32-bit) and restored of every row.
+
+    restored says whether the ids decode to exactly the text they came from.  A
+    null or empty text has no pieces.
+    """
     path = model or model_path()
 
     def make():
@@ -133,23 +137,27 @@ def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
         def work(doc_ids, texts):
             ids = [coder.encode(t.decode("utf-8", "replace")) for t in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int32), *ids])
-            return {"doc_id": doc_ids, "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))}
+            return {
+                "doc_id": doc_ids,
+                "n_pieces": [len(x) for x in ids],
+                "ids": [x.tobytes() for x in ids],
+                "restored": [coder.decode(x.tolist()).encode() == t for x, t in zip(ids, texts, strict=True)],
+            }
 
         return work
 
-    return common.map_texts(common.text_bytes(docs), make, "doc_id long, ids array<int>")
+    return common.map_texts(common.text_bytes(docs), make, "doc_id long, n_pieces long, ids binary, restored boolean")
 
 
 def decode(encoded: DataFrame, model: str | None = None) -> DataFrame:
-    """doc_id, ids and the text that the ids stand for; null ids give an empty text."""
+    """doc_id and the text that its ids stand for; null ids give an empty text."""
     path = model or model_path()
 
     def run(batches):
         coder = piece_coder(path)
         for batch in batches:
-            texts = [coder.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            ids = [np.frombuffer(x or b"", "<i4").tolist() for x in batch.column(1).to_pylist()]
+            texts = pa.array([coder.decode(x) for x in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc_id", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")

@@ -51,10 +51,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document, and a checksum of the text decoded from them."""
-    decoded = pieces.decode(pieces.encode(read_table(spark, tables_dir, DOCUMENTS)))
-    size, checksum = F.size("ids").cast("long"), F.crc32(F.col("text").cast("binary"))
-    return decoded.select("doc_id", size.alias("n_pieces"), "ids", checksum.alias("text_crc32"))
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    return pieces.encode(read_table(spark, tables_dir, DOCUMENTS))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_BYTES = 64
 
 
