@@ -16,18 +16,23 @@ STRING_ARRAY = "array<string>"
 
 
 def parses_as_json(body: Column | str) -> Column:
-    """True when the text is one complete JSON value (NULL text is not JSON)."""
+    """True when the text is one complete JSON value and nothing else (NULL text is not JSON).
+
+    The parser stops at the end of the first value, so the text also has to
+    read as a single element inside brackets.
+    """
     b = col_of(body)
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     return F.coalesce(
-        F.get_json_object(b, "$").isNotNull() | (F.trim(b) == F.lit("null")),
+        (F.get_json_object(b, "$").isNotNull() | (F.btrim(b, F.lit(" \t\r\n")) == F.lit("null"))) & alone,
         F.lit(False),
     )
 
 
 def is_json_array(text: Column | str) -> Column:
-    """True when the text is a JSON array."""
+    """True when the text is a JSON array and nothing else."""
     t = col_of(text)
-    return F.coalesce(F.json_array_length(t).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_array_length(t).isNotNull(), F.lit(False)) & parses_as_json(t)
 
 
 def json_elements(text: Column | str) -> Column:
@@ -37,7 +42,7 @@ def json_elements(text: Column | str) -> Column:
 
 def is_json_object_text(text: Column | str) -> Column:
     """True when raw JSON text is an object."""
-    return F.coalesce(F.ltrim(col_of(text)).startswith("{"), F.lit(False))
+    return F.coalesce(col_of(text).rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_field(text: Column | str, path: str) -> Column:

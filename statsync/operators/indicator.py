@@ -128,6 +128,28 @@ def latest_values(rows: DataFrame) -> DataFrame:
     )
 
 
+def backlog(responses: DataFrame) -> DataFrame:
+    """Years asked for in any request whose newest answer holds no population.
+
+    state is missing without an answer and unpublished when the newest one has no number.
+    """
+    span = F.split("date_range", ":")
+    years = F.when(F.col("date_range").rlike("^[0-9]+:[0-9]+$"), span)
+    lo, hi = years[0].try_cast("int"), years[1].try_cast("int")
+    ranges = responses.groupBy("country_code", "date_range").agg(F.max("requested_at").alias("at"))
+    asked = (
+        ranges.select("country_code", "at", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("year"))
+        .groupBy("country_code", "year")
+        .agg(F.max("at").alias("last_requested_at"))
+    )
+    known = latest_values(population_rows(responses, extra=["requested_at"]))
+    known = known.select("country_code", "year", "value", F.lit(True).alias("answered"))
+    state = F.when(F.col("answered"), "unpublished").otherwise("missing").alias("state")
+    return asked.join(known, ["country_code", "year"], "left").where("value IS NULL").select(
+        "country_code", "year", state, "last_requested_at"
+    )
+
+
 def merge_latest_values(current: DataFrame, incoming_rows: DataFrame) -> DataFrame:
     """Merge a batch of population rows into the newest-value table."""
     cols = ["country_code", "year", "country", "value", "response_id", "requested_at"]

@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.jsonenv import is_json_object_text, parses_as_json
-from statsync.functions.text import lenient_bigint, path_segment_before_last, strip_enclosing_quotes
+from statsync.functions.text import (
+    last_path_segment, lenient_bigint, path_segment_before_last, strip_enclosing_quotes,
+)
 from statsync.functions.timefmt import parse_listing_date
 from statsync.operators import joins
 from statsync.operators.listing import DEFAULT_SUFFIXES, current_listing
@@ -103,6 +105,21 @@ def corrupt_manifests(states: DataFrame, latest: DataFrame | None = None) -> Dat
     return latest.where(~F.col("readable")).select("directory", "state_id", "written_at")
 
 
+def untouched(pages: DataFrame, states: DataFrame) -> DataFrame:
+    """(directory, reason) of the directories that a mirror run leaves alone.
+
+    empty_listing: the latest page lists no file a run would mirror, or there
+    is no page.  corrupt_manifest: the latest manifest cannot be read.
+    """
+    known = pages.select(last_path_segment("url").alias("directory")).unionByName(states.select("directory"))
+    listed = current_listing(pages, DEFAULT_SUFFIXES).select("directory")
+    empty = known.distinct().join(listed, "directory", "left_anti")
+    corrupt = corrupt_manifests(states).select("directory")
+    return empty.withColumn("reason", F.lit("empty_listing")).unionByName(
+        corrupt.withColumn("reason", F.lit("corrupt_manifest"))
+    )
+
+
 # ---------------------------------------------------------------- downloads
 
 def latest_downloads(fetches: DataFrame, usable_only: bool = False) -> DataFrame:

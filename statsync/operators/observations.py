@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.text import DECIMAL_TEXT, lenient_double, lenient_int, trim_spaces
-from statsync.operators import joins
 from statsync.operators.changes import DEFAULT_BUCKET_SECONDS, value_changes
 from statsync.operators.clean import lenient_cast, trim_strings
 
@@ -170,30 +169,34 @@ def newest_per_key(obs: DataFrame, payload: Iterable[str] = ("value", "footnote_
     )
 
 
-def merge_current(current: DataFrame, incoming: DataFrame,
-                  max_broadcast_keys: int = joins.DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def _same_key(left: str, right: str) -> F.Column:
+    """Key equality between two aliased frames; NULL parts equal each other."""
+    cond = F.lit(True)
+    for k in KEY:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
+def changed_keys(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The newest incoming row of every key that the current table lacks or has from an older load."""
+    rank = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in ("loaded_at", "load_id", "value", "footnote_codes")])
+    known = _same_key("i", "c") & (rank("c") >= rank("i"))
+    return newest_per_key(incoming).alias("i").join(current.alias("c"), known, "left_anti")
+
+
+def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge new rows into a current table; re-merging the same rows changes nothing.
 
-    When the incoming rows are few (counted up to the limit, which reads no
-    further), their keys are broadcast and split the current table where it
-    lies: rows of untouched keys pass through without a shuffle, and only
-    touched keys are re-aggregated with the incoming rows.  Key parts may be
-    NULL, so keys match null-safely.  An empty current table, or many incoming
-    rows, take one aggregate over both frames.
+    Rows of keys that nothing incoming touches pass through; only touched keys
+    are re-aggregated with the incoming rows.  Key parts may be NULL, so keys
+    match null-safely.
     """
     cols = KEY + ["value", "footnote_codes", "load_id", "loaded_at"]
     current = current.select(*cols)
     incoming = incoming.select(*cols).where(F.col("year").isNotNull())
-    if current.isEmpty() or incoming.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
-        return newest_per_key(current.unionByName(incoming))
-    keys = incoming.select(*KEY).distinct()
-    cond = None
-    for k in KEY:
-        c = F.col(f"c.{k}").eqNullSafe(F.col(f"k.{k}"))
-        cond = c if cond is None else cond & c
-    small = F.broadcast(keys.alias("k"))
-    touched = current.alias("c").join(small, cond, "left_semi")
-    untouched = current.alias("c").join(small, cond, "left_anti")
+    keys = incoming.select(*KEY).distinct().alias("k")
+    touched = current.alias("c").join(keys, _same_key("c", "k"), "left_semi")
+    untouched = current.alias("c").join(keys, _same_key("c", "k"), "left_anti")
     return untouched.unionByName(newest_per_key(touched.unionByName(incoming)).select(*cols))
 
 

@@ -9,13 +9,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsync.operators import joins
 from statsync.operators.observations import series_rows
 
 
+def year_over_year(current: DataFrame) -> DataFrame:
+    """Change of each series and period against the year directly before, in percent.
+
+    Takes one row for each (series_id, year, period).  A change from zero is NULL.
+    """
+    by_year = Window.partitionBy("series_id", "period").orderBy("year")
+    rows = current.where("series_id IS NOT NULL AND period IS NOT NULL AND year IS NOT NULL AND value IS NOT NULL")
+    rows = rows.withColumns({"prior_year": F.lag("year").over(by_year), "prior_value": F.lag("value").over(by_year)})
+    change = 100 * (F.col("value") - F.col("prior_value")) / F.when(F.col("prior_value") != 0, F.col("prior_value"))
+    return rows.where("prior_year = year - 1").select(
+        "series_id", "year", "period", "value", "prior_value", change.alias("pct_change")
+    )
+
+
+def population_correlation(joined: DataFrame) -> DataFrame:
+    """Correlation of each series' values with the population of their year; NULL without variation."""
+    rows = joined.where("series_id IS NOT NULL AND value IS NOT NULL AND Population IS NOT NULL")
+    varies = (F.min("value") < F.max("value")) & (F.min("Population") < F.max("Population"))
+    population = F.col("Population").cast("double")
+    spread = F.stddev_pop("value") * F.stddev_pop(population)
+    correlation = F.when(varies, F.try_divide(F.covar_pop("value", population), spread))
+    return rows.groupBy("series_id").agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
+
+
 def yearly_sums(obs: DataFrame, periods: Iterable[str] | None = None) -> DataFrame:
     """Sum of value per (series_id, year) over every period and row; NULL year is a group."""
     if periods is not None:

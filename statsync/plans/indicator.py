@@ -119,6 +119,11 @@ def indicator_latest_values(spark: SparkSession, root: str, table_root: str | No
     return merged.select("country_code", "year", "country", "value", "response_id")
 
 
+def indicator_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Requested years whose population is still unknown."""
+    return I.backlog(_responses(spark, root))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 REQUEST_URLS_SQL = r"""

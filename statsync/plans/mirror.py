@@ -25,11 +25,12 @@ from statsync.functions.timefmt import format_listing_date
 from statsync.operators import joins
 from statsync.operators import mirror as M
 from statsync.plans.listing import CURRENT_LISTING_SQL as _CURRENT_LISTING_SQL
-from statsync.sources import storage, store
+from statsync.sources import storage, store, versioned
 from statsync.sources.tables import (
-    FILE_FETCHES, INDEX_PAGES, MIRROR_OBJECTS, SYNC_STATES, new_work_dir, read_table,
+    FILE_FETCHES, INDEX_PAGES, MIRROR_OBJECTS, RELAY_PAGES, RELAY_STATES, SYNC_STATES, new_work_dir, read_table,
 )
 
+OUTCOMES_SCHEMA = "object_key string, etag string, size bigint, modified_at timestamp"
 STATES_SCHEMA = "state_id bigint, directory string, written_at timestamp, body string"
 
 
@@ -64,8 +65,19 @@ def manifest_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corrupt_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """Directories whose latest manifest cannot be read."""
-    return M.corrupt_manifests(read_table(spark, root, SYNC_STATES))
+    """Directories of both hosts whose latest manifest cannot be read."""
+    return M.corrupt_manifests(_both(spark, root, SYNC_STATES, RELAY_STATES))
+
+
+def untouched_directories(spark: SparkSession, root: str) -> DataFrame:
+    """Directories of both hosts that a mirror run leaves alone, with the reason."""
+    return M.untouched(
+        _both(spark, root, INDEX_PAGES, RELAY_PAGES), _both(spark, root, SYNC_STATES, RELAY_STATES)
+    )
+
+
+def _both(spark: SparkSession, root: str, first: str, second: str) -> DataFrame:
+    return read_table(spark, root, first).unionByName(read_table(spark, root, second))
 
 
 def content_fingerprint(spark: SparkSession, root: str) -> DataFrame:
@@ -187,10 +199,35 @@ def changed_directories(old_manifest: DataFrame, new_manifest: DataFrame, handle
     return diff.select("directory").distinct()
 
 
+def known_objects(objects: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The store's object list with what earlier runs wrote and deleted since it was taken.
+
+    An outcome (a NULL etag for a deleted object) counts unless the list has a later upload of its key.
+    """
+    at = outcomes.select("object_key", F.col("modified_at").alias("_at"))
+    listed = objects.join(at, "object_key", "left").where("_at IS NULL OR modified_at > _at").drop("_at")
+    later = outcomes.join(listed.select("object_key"), "object_key", "left_anti")
+    return listed.unionByName(later.where("etag IS NOT NULL"))
+
+
+def _record_outcomes(writes: DataFrame, deletes: DataFrame, before: DataFrame, root: str) -> None:
+    """Publish the latest outcome of every object that any run wrote or deleted."""
+    now = F.current_timestamp().alias("modified_at")
+    etag = F.concat(F.lit('"'), F.col("md5"), F.lit('"')).alias("etag")
+    written = writes.where("ok").select("object_key", etag, F.col("n_bytes").alias("size"), now)
+    gone = F.lit(None).cast("string").alias("etag"), F.lit(None).cast("bigint").alias("size")
+    new = written.unionByName(deletes.where("ok").select("object_key", *gone, now))
+    versioned.publish(before.join(new.select("object_key"), "object_key", "left_anti").unionByName(new), root)
+
+
 def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
                store_root: str | None = None, state_root: str | None = None,
                now: datetime | None = None) -> MirrorRun:
-    """Plan, apply and commit one incremental mirror run."""
+    """Plan, apply and commit one incremental mirror run.
+
+    What a run writes and deletes is recorded under work_dir, so the next run
+    there knows it even if `inputs.objects` is an older list of the store.
+    """
     store_root = store_root or storage.join(work_dir, "store")
     state_root = state_root or storage.join(work_dir, "states")
     now = now or datetime.now(timezone.utc)
@@ -199,11 +236,14 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     run_id = f"{now.strftime('%Y%m%d_%H%M%S')}-{uuid.uuid4().hex[:8]}"
     run_dir = storage.join(work_dir, "runs", run_id)
     states = read_states(spark, inputs.states, state_root)
+    outcome_root = storage.join(work_dir, "outcomes")
+    outcomes = versioned.read_current(spark, outcome_root, OUTCOMES_SCHEMA)
+    objects = known_objects(inputs.objects, outcomes)
 
     # 1. plan, written once; the number of files per action is observed while writing
     observed = Observation("mirror_plan")
     latest = M.latest_states(states)
-    plan = M.plan_sync(inputs.pages, inputs.fetches, inputs.objects, states, latest=latest).observe(
+    plan = M.plan_sync(inputs.pages, inputs.fetches, objects, states, latest=latest).observe(
         observed, *[F.count_if(F.col("action") == a).alias(a) for a in (M.ADDED, M.UPDATED, M.UNCHANGED,
                                                                         M.SKIPPED, M.DELETED)]
     )
@@ -223,6 +263,9 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     )
     deletes = _materialise(store.delete_objects(to_delete, store_root), storage.join(run_dir, "deletes"))
 
+    if counts[M.ADDED] + counts[M.UPDATED] + counts[M.DELETED]:
+        _record_outcomes(writes, deletes, outcomes, outcome_root)
+
     # 3. commit: next manifest from successful outcomes, saved as a new version per changed directory
     ok_writes = writes.where("ok")
     ok_deletes = deletes.where("ok")
@@ -317,13 +360,11 @@ def manifest_write(spark: SparkSession, root: str, work_dir: str | None = None)
 
 
 def mirror_rerun_idempotent(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Run the mirror, then plan again on the same sources: per directory and action, n_files."""
+    """Run the mirror twice on the same sources: per directory and action, n_files of the second run."""
     work_dir = work_dir or new_work_dir(spark, "mirror")
     inputs = load_inputs(spark, root)
-    run = run_mirror(spark, inputs, work_dir)
-    after = MirrorInputs(inputs.pages, inputs.fetches, inventory_after(spark, run, inputs.objects), run.states)
-    second = M.plan_sync(after.pages, after.fetches, after.objects, after.states)
-    return M.action_counts(second)
+    run_mirror(spark, inputs, work_dir)
+    return M.action_counts(run_mirror(spark, inputs, work_dir).plan)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

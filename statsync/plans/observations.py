@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statsync.operators import joins
 from statsync.operators import observations as O
 from statsync.operators.clean import trim_strings
 from statsync.sources import storage, versioned
@@ -112,25 +111,20 @@ CURRENT_SCHEMA = (
 
 
 def merge_into_current(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
-    """Merge the loads not merged yet into the current observations table.
-
-    The table lives in `<table_root>/table/version=<n>/`, with a ledger of
-    merged load ids in `<table_root>/loads/version=<n>/`.  Loads already in
-    the ledger are left out with an anti-join, so re-running a load changes
-    nothing and each run reads only new loads.  The table is published before
-    the ledger: a stop in between makes the next run merge those loads again,
-    which the newest-load-wins merge makes harmless.  Returns the current table.
+    """Merge incoming rows into the current observations table and return it.
+
+    The table lives in `<table_root>/table/version=<n>/`.  A load may arrive in
+    parts: whether a row is merged depends on the row and the table's newest
+    row of its key, never on its load having been seen.  Rows that change
+    nothing, such as a repeated load's, publish no new version.
     """
-    table, ledger_root = storage.join(table_root, "table"), storage.join(table_root, "loads")
+    table = storage.join(table_root, "table")
     current = versioned.read_current(spark, table, CURRENT_SCHEMA)
-    ledger = versioned.read_current(spark, ledger_root, "load_id bigint")
-    new = joins.join_small(incoming, ledger, ["load_id"], how="left_anti")
+    new = O.changed_keys(current, incoming)
     if new.isEmpty():
         return current
     v = versioned.publish(O.merge_current(current, new), table)
-    merged = spark.read.parquet(storage.join(table, f"{versioned.PREFIX}{v}"))
-    versioned.publish(ledger.unionByName(new.select("load_id").distinct()).distinct(), ledger_root)
-    return merged
+    return spark.read.schema(CURRENT_SCHEMA).parquet(storage.join(table, f"{versioned.PREFIX}{v}"))
 
 
 def observations_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:

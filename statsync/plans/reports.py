@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statsync.operators import population as P
 from statsync.operators import reports as R
-from statsync.operators.observations import QUARTERS
+from statsync.operators.observations import QUARTERS, newest_per_key
 from statsync.plans.observations import (
     CLEANED_OBSERVATIONS_SQL, DEFAULT_HI, DEFAULT_LO, DEFAULT_PERIOD, DEFAULT_SERIES, cleaned_observations,
 )
@@ -81,6 +81,16 @@ def population_year_join(spark: SparkSession, root: str, country: str = DEFAULT_
     return R.population_join(cleaned_observations(spark, root), ind, indicator_rows=n)
 
 
+def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage change of every series against the same period of the year before."""
+    return R.year_over_year(newest_per_key(cleaned_observations(spark, root)))
+
+
+def series_population_correlation(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """How every series' values move with the population of their year."""
+    return R.population_correlation(population_year_join(spark, root, country))
+
+
 def all_reports(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI,
                 series_id: str = DEFAULT_SERIES, period: str = DEFAULT_PERIOD,
                 country: str = DEFAULT_COUNTRY) -> dict[str, DataFrame]:
@@ -177,3 +187,24 @@ SELECT o.series_id, o.year, o.period, o.value, p.value AS Population
 FROM ({CLEANED_OBSERVATIONS_SQL}) o
 LEFT JOIN (SELECT * FROM ({LATEST_SNAPSHOT_ROWS_SQL}) WHERE country = 'Veltoria') p ON o.year = p.year
 """
+
+YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH ranked AS (
+  SELECT *, rank() OVER (PARTITION BY series_id, year, period ORDER BY loaded_at DESC, load_id DESC) AS r
+  FROM ({CLEANED_OBSERVATIONS_SQL})
+  WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL),
+newest AS (SELECT series_id, year, period, max(value) AS value FROM ranked WHERE r = 1 GROUP BY ALL)
+SELECT a.series_id, a.year, a.period, a.value, b.value AS prior_value,
+       CASE WHEN b.value <> 0 THEN 100 * (a.value - b.value) / b.value END AS pct_change
+FROM newest a JOIN newest b ON a.series_id = b.series_id AND a.period = b.period AND a.year = b.year + 1
+WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+"""
+
+SERIES_POPULATION_CORRELATION_SQL = f"""
+SELECT series_id, count(*) AS n_pairs,
+       CASE WHEN min(value) < max(value) AND min(Population) < max(Population)
+            THEN corr(value, Population) END AS correlation
+FROM ({POPULATION_YEAR_JOIN_SQL})
+WHERE series_id IS NOT NULL AND value IS NOT NULL AND Population IS NOT NULL
+GROUP BY series_id
+"""

@@ -22,6 +22,8 @@ INDEX_PAGES = "index_pages"
 FILE_FETCHES = "file_fetches"
 MIRROR_OBJECTS = "mirror_objects"
 SYNC_STATES = "sync_states"
+RELAY_PAGES = "relay_pages"
+RELAY_STATES = "relay_states"
 
 
 def table_path(root: str, name: str) -> str:

@@ -67,7 +67,9 @@ def start_snapshot_reports(spark: SparkSession, snapshots_uri: str, observations
         if newest is None:
             return
         done = versioned.read_current(spark, combined_root, COMBINED_SCHEMA)
-        if not done.where(F.col("snapshot_key") == newest["snapshot_key"]).isEmpty():
+        is_newest = F.col("snapshot_key") == newest["snapshot_key"]
+        # A snapshot's rows may arrive over several batches; each of them refreshes its report.
+        if touched.where(is_newest).isEmpty() and not done.where(is_newest).isEmpty():
             return
         snaps = spark.read.parquet(snapshots_uri)
         ind = P.country_rows(P.clean_snapshot_rows(P.snapshot_rows(snaps, newest["snapshot_key"])), country)

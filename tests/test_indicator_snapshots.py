@@ -177,3 +177,31 @@ def test_half_written_snapshots_are_invisible(spark, workdir):
     assert S.complete_stamps(workdir) == []
     with pytest.raises(FileNotFoundError):
         S.read_latest_snapshot(spark, workdir)
+
+
+def test_text_after_json_is_not_json(spark):
+    from statsync.functions.jsonenv import is_json_array, parses_as_json
+
+    texts = ['[1, [2]]', ' {"a": "]"}\n', '[1] trailing', '{"a": 1}{"b": 2}', '{"a": 1}, 2', "", " ", "null", '[1, 2', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.select(parses_as_json("t").alias("json"), is_json_array("t").alias("array")).collect()
+    assert [r.json for r in found] == [True, True, False, False, False, False, False, True, False, False]
+    assert [r.array for r in found] == [True] + [False] * 9
+
+
+def test_backlog_lists_asked_years_without_a_population(spark):
+    import datetime as dt
+    import json
+
+    from statsync.operators import indicator as I
+
+    def body(*records):
+        return json.dumps([{"page": 1}, [{"date": y, "value": v, "country": {"id": "X", "value": "Xa"}} for y, v in records]])
+
+    rows = [(1, "XXX", "P", "2001:2003", 1, dt.datetime(2024, 1, 1), 200, body(("2001", 5), ("2002", None))),
+            (2, "XXX", "P", "2003:2003", 1, dt.datetime(2024, 1, 2), 500, "oops"),
+            (3, "YYY", "P", "all", 1, dt.datetime(2024, 1, 2), 200, None)]
+    schema = ("response_id bigint, country_code string, indicator string, date_range string, page int, "
+              "requested_at timestamp, status int, body string")
+    found = sorted((r.country_code, r.year, r.state, r.last_requested_at.day) for r in I.backlog(spark.createDataFrame(rows, schema)).collect())
+    assert found == [("XXX", 2002, "unpublished", 1), ("XXX", 2003, "missing", 2)]

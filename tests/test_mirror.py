@@ -100,6 +100,10 @@ def test_run_writes_deletes_commits_and_rerun_is_idempotent(spark, workdir):
                         "same.txt": md5(b"a"), "fail.txt": md5(b"a")}
     # directory e has an error page: untouched, its old manifest stays current
     assert {r.name for r in M.manifest_entries(run.states).where("directory = 'e'").collect()} == {"kept.txt"}
+    # the same inputs again: the run's own writes and deletes are known without a newer object list
+    repeat = MJ.run_mirror(spark, i, workdir, store_root=store_root)
+    assert repeat.counts == {"added": 0, "updated": 0, "unchanged": 4, "skipped": 2, "deleted": 0}
+    assert repeat.writes.count() == 0 and repeat.deletes.count() == 0
     after = MJ.MirrorInputs(i.pages, i.fetches, MJ.inventory_after(spark, run, i.objects), run.states)
     second = M.plan_sync(after.pages, after.fetches, after.objects, after.states)
     assert actions(second) == {"new.txt": "unchanged", "lost.txt": "unchanged", "edit.txt": "unchanged",

@@ -155,7 +155,7 @@ def test_upsert_keeps_newest_load_and_is_idempotent(spark):
     assert got == {2001: (1.0, 1), 2002: (4.0, 2)}
     again = O.merge_current(cur, obs)
     assert sorted(again.collect(), key=str) == sorted(cur.collect(), key=str)
-    shuffled = O.merge_current(cur, obs, max_broadcast_keys=0)
+    shuffled = O.newest_per_key(cur.unionByName(obs.select(*cur.columns)))
     assert sorted(shuffled.collect(), key=str) == sorted(cur.collect(), key=str)
     # a NULL period is still a key: it must be replaced, not duplicated
     nullkey = O.clean(spark.createDataFrame([("A", "2003", None, "1", None, 1, t1)], cols))
@@ -209,3 +209,36 @@ def test_upsert_job_merges_only_new_loads(spark, workdir):
          ("A", "2002", "Q01", "5", None, 2, dt.datetime(2023, 1, 1))], cols))
     cur = merge_into_current(spark, workdir, late)
     assert sorted((r.year, r.value, r.load_id) for r in cur.collect()) == [(2001, 1.0, 1), (2002, 5.0, 2)]
+
+
+def test_upsert_takes_a_load_that_arrives_in_parts(spark, workdir):
+    import datetime as dt
+
+    from statsync.plans.observations import merge_into_current
+
+    cols = ("series_id string, year string, period string, value string, footnote_codes string, "
+            "load_id bigint, loaded_at timestamp")
+    for series in ("A", "B"):
+        part = spark.createDataFrame([(series, "2001", "Q01", "1", None, 1, dt.datetime(2024, 1, 1))], cols)
+        current = merge_into_current(spark, workdir, O.clean(part))
+    assert {r.series_id for r in current.collect()} == {"A", "B"}
+
+
+def test_year_over_year_needs_the_year_before(spark):
+    from statsync.operators import reports as R
+
+    rows = [("A", 2001, "Q01", 4.0), ("A", 2002, "Q01", 5.0), ("A", 2004, "Q01", 9.0), ("A", 2005, "Q01", None),
+            ("A", 2002, "Q02", 1.0), ("B", 2001, "Q01", 0.0), ("B", 2002, "Q01", 3.0), (None, 2001, "Q01", 1.0)]
+    found = R.year_over_year(spark.createDataFrame(rows, "series_id string, year int, period string, value double"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("A", 2002, "Q01", 5.0, 4.0, 25.0), ("B", 2002, "Q01", 3.0, 0.0, None)]
+
+
+def test_population_correlation_is_null_without_variation(spark):
+    from statsync.operators import reports as R
+
+    rows = [("A", 1.0, 10), ("A", 2.0, 20), ("A", 4.0, 40), ("B", 1.0, 10), ("C", 1.0, 10), ("C", 1.0, 20),
+            ("D", None, 10), (None, 1.0, 10)]
+    found = R.population_correlation(spark.createDataFrame(rows, "series_id string, value double, Population bigint"))
+    got = {r.series_id: (r.n_pairs, r.correlation and round(r.correlation, 9)) for r in found.collect()}
+    assert got == {"A": (3, 1.0), "B": (1, None), "C": (2, None)}
