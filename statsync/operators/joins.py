@@ -1,7 +1,7 @@
 """Joins against a side that is usually small but has no proven bound.
 
-The right side is counted first, no further than one row past the limit
-(one cheap job over an already filtered input).  Under the row limit it is broadcast, so the large side is never
+The right side, already filtered to a few narrow rows, is counted where it is
+read, unless the caller knows its count.  Under the row limit it is broadcast, so the large side is never
 shuffled.  Over it, the join is salted: the large side gets a deterministic
 salt from a hash of its row, the small side is repeated once per salt, and
 the join runs on (key, salt), so a key holding a large share of the rows is
@@ -18,11 +18,6 @@ DEFAULT_SALT_BUCKETS = 64
 SALT = "_join_salt"
 
 
-def at_most(df: DataFrame, n: int) -> int:
-    """The row count of df, counted no further than n."""
-    return df.limit(n).count()
-
-
 def left_join_small(
     left: DataFrame,
     right: DataFrame,
@@ -36,7 +31,7 @@ def left_join_small(
 
     right_rows, when the caller already knows it, saves the counting job.
     """
-    n_right = at_most(right, max_broadcast_rows + 1) if right_rows is None else right_rows
+    n_right = right.count() if right_rows is None else right_rows
     if n_right <= max_broadcast_rows:
         cond = left[left_key] == right[right_key]
         return left.join(F.broadcast(right), cond, "left").drop(right_key)
@@ -52,21 +47,3 @@ def left_join_small(
         salted_left[SALT] == salted_right[SALT]
     )
     return salted_left.join(salted_right, cond, "left").drop(SALT, right_key)
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a large frame with a usually small one, broadcasting it when its size is proven.
-
-    The small side is counted first; under the limit it is broadcast, so the
-    rows of `big` (which may carry file contents) are joined where they are
-    stored and never shuffled.  Over it, Spark's shuffle join takes over.
-    """
-    if at_most(small, max_broadcast_rows + 1) <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

@@ -8,9 +8,8 @@ Inputs, all as tables:
 
 Adds and updates are judged against the store (content hash versus entity
 tag), deletes against the manifest, so one full outer join would be wrong.
-Planning never moves file contents: each download is reduced to its MD5 and
-length before any shuffle; contents are joined back only for the files that
-are written.
+Planning never reads file contents: it takes downloads as digests (MD5 and
+length), and contents are read again only for the files that are written.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from statsync.functions.text import (
     last_path_segment, lenient_bigint, path_segment_before_last, strip_enclosing_quotes,
 )
 from statsync.functions.timefmt import parse_listing_date
-from statsync.operators import joins
 from statsync.operators.listing import DEFAULT_SUFFIXES, current_listing
 
 ADDED, UPDATED, UNCHANGED, SKIPPED, DELETED = "added", "updated", "unchanged", "skipped", "deleted"
@@ -64,15 +62,14 @@ def target_inventory(objects: DataFrame) -> DataFrame:
 def latest_states(states: DataFrame) -> DataFrame:
     """Latest manifest version per directory (greatest written_at, a tie to the greater state_id).
 
-    The version is chosen from metadata; only the chosen bodies are read back,
-    joined by (directory, state_id) against a size-checked broadcast of the
-    choice, so ids only need to be unique within a directory.
+    The version is chosen from metadata and its body joined back by (directory,
+    state_id), so ids only need to be unique within a directory.
     """
     best = F.max(F.struct("written_at", "state_id")).alias("best")
     chosen = states.select("directory", "written_at", "state_id").groupBy("directory").agg(best).select(
         "directory", F.col("best.state_id").alias("state_id"), F.col("best.written_at").alias("written_at")
     )
-    bodies = joins.join_small(states.select("directory", "state_id", "body"), chosen, ["directory", "state_id"])
+    bodies = states.select("directory", "state_id", "body").join(chosen, ["directory", "state_id"])
     body = F.col("body")
     readable = parses_as_json(body) & is_json_object_text(body) & is_json_object_text(
         F.get_json_object(body, "$.files")
@@ -122,31 +119,28 @@ def untouched(pages: DataFrame, states: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- downloads
 
-def latest_downloads(fetches: DataFrame, usable_only: bool = False) -> DataFrame:
-    """Latest download per file URL (greatest fetched_at, a tie to the greater fetch_id).
+def download_digests(fetches: DataFrame) -> DataFrame:
+    """MD5 and length of every download, computed where its bytes are read."""
+    return fetches.select(
+        "fetch_id", "url", "fetched_at", F.md5("content").alias("md5"), F.length("content").cast("bigint").alias("n_bytes")
+    )
+
 
-    The latest download is chosen from metadata alone; only the chosen
-    downloads' contents are then hashed, joined by fetch_id against a
-    size-checked broadcast of the choice, so older downloads are never hashed
-    and contents never shuffle.  With usable_only, the latest among downloads
-    that returned at least one byte (their MD5 is not computed).
+def latest_downloads(digests: DataFrame) -> DataFrame:
+    """Latest download per file URL (greatest fetched_at, a tie to the greater fetch_id), from digests.
+
+    Columns: file_url, fetch_id, fetched_at, md5, n_bytes.  A download listed twice counts once.
     """
-    best = F.max(F.struct("fetched_at", "fetch_id")).alias("best")
-    if usable_only:
-        sized = fetches.select("url", "fetched_at", "fetch_id", F.length("content").cast("bigint").alias("n_bytes"))
-        best = F.max(F.struct("fetched_at", "fetch_id", "n_bytes")).alias("best")
-        return sized.where(F.col("n_bytes") > 0).groupBy(F.col("url").alias("file_url")).agg(best).select(
-            "file_url", F.col("best.fetch_id").alias("fetch_id"), F.col("best.fetched_at").alias("fetched_at"),
-            F.lit(None).cast("string").alias("md5"), F.col("best.n_bytes").alias("n_bytes"),
-        )
-    chosen = fetches.select("url", "fetched_at", "fetch_id").groupBy(F.col("url").alias("file_url")).agg(best).select(
-        "file_url", F.col("best.fetch_id").alias("fetch_id"), F.col("best.fetched_at").alias("fetched_at")
-    )
-    digests = joins.join_small(fetches.select("fetch_id", "content"), chosen, ["fetch_id"]).select(
-        "file_url", "fetch_id", "fetched_at",
-        F.md5("content").alias("md5"), F.length("content").cast("bigint").alias("n_bytes"),
-    )
-    return digests
+    columns = ["fetched_at", "fetch_id", "md5", "n_bytes"]
+    latest = digests.groupBy(F.col("url").alias("file_url")).agg(F.max(F.struct(*columns)).alias("d"))
+    return latest.select("file_url", *[F.col(f"d.{c}").alias(c) for c in columns])
+
+
+def latest_sizes(fetches: DataFrame) -> DataFrame:
+    """file_url and n_bytes of the latest download per file URL that returned at least one byte."""
+    sized = fetches.select("url", "fetched_at", "fetch_id", F.length("content").cast("bigint").alias("n_bytes"))
+    latest = F.max(F.struct("fetched_at", "fetch_id", "n_bytes")).alias("d")
+    return sized.where("n_bytes > 0").groupBy(F.col("url").alias("file_url")).agg(latest).select("file_url", "d.n_bytes")
 
 
 def content_fingerprints(fetches: DataFrame) -> DataFrame:
@@ -184,30 +178,34 @@ def handled_directories(listing: DataFrame, states: DataFrame, latest: DataFrame
     return listed.join(corrupt_manifests(states, latest).select("directory"), "directory", "left_anti")
 
 
+def gone_files(listing: DataFrame, states: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Names in a handled directory's manifest that its listing no longer has: (directory, name)."""
+    latest = latest if latest is not None else latest_states(states)
+    handled = handled_directories(listing, states, latest)
+    manifest = manifest_entries(states, latest).join(handled, "directory", "left_semi").select("directory", "name")
+    return manifest.join(listing.select("directory", "name"), ["directory", "name"], "left_anti")
+
+
 def plan_sync(
-    pages: DataFrame,
-    fetches: DataFrame,
+    listing: DataFrame,
+    digests: DataFrame,
     objects: DataFrame,
     states: DataFrame,
-    suffixes: Iterable[str] | None = DEFAULT_SUFFIXES,
     latest: DataFrame | None = None,
 ) -> DataFrame:
     """The change plan: one row per (directory, name) with its action and what the apply step needs.
 
-    Columns: directory, name, action, url (directory URL), fetch_id, md5, n_bytes,
-    target_hash, size, last_modified (from the listing).  `latest`, the result
-    of `latest_states(states)`, saves recomputing it.
+    `listing` is `filtered_listing(pages)`, `digests` are those of the
+    downloads.  Columns: directory, name, action, url (directory URL), fetch_id,
+    md5, n_bytes, target_hash, size, last_modified (from the listing).
+    `latest`, the result of `latest_states(states)`, saves recomputing it.
     """
-    listing = filtered_listing(pages, suffixes)
     latest = latest if latest is not None else latest_states(states)
-    handled = handled_directories(listing, states, latest)
-    downloads = latest_downloads(fetches)
     target = target_inventory(objects).select("directory", "name", F.col("hash").alias("target_hash"))
-
     listed = (
-        listing.join(handled, "directory", "left_semi")
+        listing.join(handled_directories(listing, states, latest), "directory", "left_semi")
         .withColumn("file_url", F.concat("url", "name"))
-        .join(downloads, "file_url", "left")
+        .join(latest_downloads(digests), "file_url", "left")
         .join(target, ["directory", "name"], "left")
     )
     usable = F.coalesce(F.col("n_bytes") > 0, F.lit(False))
@@ -221,16 +219,36 @@ def plan_sync(
         "directory", "name", action.alias("action"), "url", "fetch_id", "md5", "n_bytes",
         "target_hash", "size", "last_modified",
     )
-    manifest = manifest_entries(states, latest).join(handled, "directory", "left_semi")
-    gone = manifest.join(listing.select("directory", "name"), ["directory", "name"], "left_anti")
-    deleted_rows = gone.select(
-        "directory", "name", F.lit(DELETED).alias("action"),
-        F.lit(None).cast("string").alias("url"), F.lit(None).cast("bigint").alias("fetch_id"),
-        F.lit(None).cast("string").alias("md5"), F.lit(None).cast("bigint").alias("n_bytes"),
-        F.lit(None).cast("string").alias("target_hash"), F.lit(None).cast("bigint").alias("size"),
-        F.lit(None).cast("timestamp").alias("last_modified"),
+    deleted_rows = gone_files(listing, states, latest).withColumn("action", F.lit(DELETED))
+    return listed_rows.unionByName(deleted_rows, allowMissingColumns=True)
+
+
+def download_plan(listing: DataFrame, objects: DataFrame, states: DataFrame) -> DataFrame:
+    """Listed files that a mirror run must download, with the first reason that holds.
+
+    new: the manifest has no entry; changed: the listed size or date is not the
+    entry's, or one of them is unknown; damaged: the store lacks the file or
+    holds other bytes than the manifest says.  No download is looked at.
+    """
+    latest = latest_states(states)
+    entries = typed_manifest(manifest_entries(states, latest)).select(
+        "directory", "name", F.struct("hash", "size", "last_modified").alias("entry")
+    )
+    target = target_inventory(objects).select("directory", "name", F.col("hash").alias("target_hash"))
+    same = (F.col("size") == F.col("entry.size")) & (F.col("last_modified") == F.col("entry.last_modified"))
+    intact = F.col("target_hash") == F.col("entry.hash")
+    reason = (
+        F.when(F.col("entry").isNull(), "new")
+        .when(~F.coalesce(same, F.lit(False)), "changed")
+        .when(~F.coalesce(intact, F.lit(False)), "damaged")
+    )
+    return (
+        listing.join(handled_directories(listing, states, latest), "directory", "left_semi")
+        .join(entries, ["directory", "name"], "left")
+        .join(target, ["directory", "name"], "left")
+        .select("directory", "name", F.concat("url", "name").alias("url"), reason.alias("reason"))
+        .where("reason IS NOT NULL")
     )
-    return listed_rows.unionByName(deleted_rows)
 
 
 def plan_actions(plan: DataFrame) -> DataFrame:
@@ -238,11 +256,6 @@ def plan_actions(plan: DataFrame) -> DataFrame:
     return plan.select("directory", "name", "action")
 
 
-def deleted_files(plan: DataFrame) -> DataFrame:
-    """Manifest names the source no longer lists: (directory, name)."""
-    return plan.where(F.col("action") == DELETED).select("directory", "name")
-
-
 def change_summary(plan: DataFrame) -> DataFrame:
     """Per directory and action: number of files and all their names in code-point order.
 
@@ -341,7 +354,7 @@ def orphan_objects(
 def listing_size_mismatch(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """Listed files whose listed size differs from the bytes of their latest non-empty download."""
     listing = current_listing(pages, None).where(F.col("size").isNotNull())
-    downloads = latest_downloads(fetches, usable_only=True)
+    downloads = latest_sizes(fetches)
     joined = listing.withColumn("file_url", F.concat("url", "name")).join(downloads, "file_url", "inner")
     return joined.where(F.col("size") != F.col("n_bytes")).select(
         "url", "name", F.col("size").alias("listed_size"), "n_bytes"

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.functions.timefmt import format_listing_date
-from statsync.operators import joins
 from statsync.operators import mirror as M
 from statsync.plans.listing import CURRENT_LISTING_SQL as _CURRENT_LISTING_SQL
 from statsync.sources import storage, store, versioned
@@ -31,6 +30,7 @@ from statsync.sources.tables import (
 )
 
 OUTCOMES_SCHEMA = "object_key string, etag string, size bigint, modified_at timestamp"
+DIGESTS_SCHEMA = "fetch_id bigint, url string, fetched_at timestamp, md5 string, n_bytes bigint"
 STATES_SCHEMA = "state_id bigint, directory string, written_at timestamp, body string"
 
 
@@ -98,7 +98,8 @@ def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:
 def change_plan(spark: SparkSession, root: str) -> DataFrame:
     """The full change plan of every handled directory, with what the apply step needs."""
     i = load_inputs(spark, root)
-    return M.plan_sync(i.pages, i.fetches, i.objects, i.states)
+    digests = stored_digests(spark, i.fetches, new_work_dir(spark, "digests"))
+    return M.plan_sync(M.filtered_listing(i.pages), digests, i.objects, i.states)
 
 
 def sync_change_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +109,14 @@ def sync_change_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def deleted_files(spark: SparkSession, root: str) -> DataFrame:
     """Manifest names the source no longer lists."""
-    return M.deleted_files(change_plan(spark, root))
+    listing = M.filtered_listing(read_table(spark, root, INDEX_PAGES))
+    return M.gone_files(listing, read_table(spark, root, SYNC_STATES))
+
+
+def download_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Files that a mirror run must download, told from listings, manifests and the store alone."""
+    listing = M.filtered_listing(read_table(spark, root, INDEX_PAGES))
+    return M.download_plan(listing, read_table(spark, root, MIRROR_OBJECTS), read_table(spark, root, SYNC_STATES))
 
 
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -118,8 +126,7 @@ def sync_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The next manifest of every handled directory, assuming every write and delete succeeds."""
-    i = load_inputs(spark, root)
-    return M.next_manifest(M.plan_sync(i.pages, i.fetches, i.objects, i.states), i.states)
+    return M.next_manifest(change_plan(spark, root), read_table(spark, root, SYNC_STATES))
 
 
 def manifest_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -148,6 +155,23 @@ def mirror_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the mirror run
 
+def stored_digests(spark: SparkSession, fetches: DataFrame, digest_root: str) -> DataFrame:
+    """MD5 and length of every download, from a table that each call extends by the new ones.
+
+    Only downloads between the smallest and the greatest new fetch_id are read,
+    a range that Spark applies to the Parquet scan.  Known ones among them are
+    stored once more, which changes no result.
+    """
+    known = versioned.read_batches(spark, digest_root, DIGESTS_SCHEMA)
+    new = fetches.select("fetch_id").join(known.select("fetch_id"), "fetch_id", "left_anti")
+    lo, hi = new.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    if lo is None:
+        return known
+    digests = M.download_digests(fetches.where(F.col("fetch_id").between(lo, hi)))
+    versioned.commit_batch(digests, digest_root, uuid.uuid4().hex)
+    return versioned.read_batches(spark, digest_root, DIGESTS_SCHEMA)
+
+
 @dataclass
 class MirrorRun:
     plan: DataFrame
@@ -242,19 +266,21 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
 
     # 1. plan, written once; the number of files per action is observed while writing
     observed = Observation("mirror_plan")
-    latest = M.latest_states(states)
-    plan = M.plan_sync(inputs.pages, inputs.fetches, objects, states, latest=latest).observe(
+    latest = _materialise(M.latest_states(states), storage.join(run_dir, "latest-manifests"))
+    listing = _materialise(M.filtered_listing(inputs.pages), storage.join(run_dir, "listing"))
+    digests = stored_digests(spark, inputs.fetches, storage.join(work_dir, "digests"))
+    plan = M.plan_sync(listing, digests, objects, states, latest=latest).observe(
         observed, *[F.count_if(F.col("action") == a).alias(a) for a in (M.ADDED, M.UPDATED, M.UNCHANGED,
                                                                         M.SKIPPED, M.DELETED)]
     )
     plan = _materialise(plan, storage.join(run_dir, "plan"))
     counts = dict(observed.get)
 
-    # 2a. writes: contents are joined where they are stored to the (size-checked, broadcast) files to write
+    # 2a. writes: only now are contents read, those of the files to write
     to_write = plan.where(F.col("action").isin(M.ADDED, M.UPDATED)).select(
         "directory", "name", "fetch_id", M.object_key().alias("object_key")
     )
-    write_rows = joins.join_small(inputs.fetches.select("fetch_id", "content"), to_write, ["fetch_id"])
+    write_rows = inputs.fetches.select("fetch_id", "content").join(to_write, "fetch_id")
     writes = _materialise(store.write_objects(write_rows, store_root), storage.join(run_dir, "writes"))
 
     # 2b. deletes of manifest names that left the source
@@ -340,12 +366,18 @@ def mirror_write_changed(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def mirror_delete(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Delete objects of names that left the source; reports whether each object existed."""
-    work_dir = work_dir or new_work_dir(spark, "mirror")
-    inputs = load_inputs(spark, root)
-    run = run_mirror(spark, inputs, work_dir)
-    inventory = M.target_inventory(inputs.objects).select("directory", "name", F.lit(True).alias("listed"))
-    return run.deletes.join(inventory, ["directory", "name"], "left").select(
+    """Delete objects of names that left the source; reports whether each object existed.
+
+    Downloads are neither read nor written.
+    """
+    work_dir = work_dir or new_work_dir(spark, "mirror-delete")
+    gone = deleted_files(spark, root).withColumn("object_key", M.object_key())
+    gone = _materialise(gone, storage.join(work_dir, f"gone-{uuid.uuid4().hex}"))
+    deletes = _materialise(
+        store.delete_objects(gone, storage.join(work_dir, "store")), storage.join(work_dir, f"deletes-{uuid.uuid4().hex}")
+    )
+    inventory = target_inventory(spark, root).select("directory", "name", F.lit(True).alias("listed"))
+    return deletes.join(inventory, ["directory", "name"], "left").select(
         "directory", "name", "object_key", F.coalesce("listed", F.lit(False)).alias("existed")
     )
 

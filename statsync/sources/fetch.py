@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.html import is_unsafe_name
-from statsync.operators import joins
 
 DEFAULT_USER_AGENT = "statsync-mirror/0.1 (dataset mirror; contact the operator of this job)"
 DEFAULT_TIMEOUT = 60.0
@@ -113,18 +112,14 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
 def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     """Answer each request with the latest stored download of its URL.
 
-    The latest download is chosen from metadata; its content is then joined
-    by fetch_id against a size-checked broadcast of the choice, so contents
-    are read where they are stored and never shuffled.  A request without a
-    stored answer gets an error row.
+    The latest download is chosen from metadata and its content joined back by
+    fetch_id.  A request without a stored answer gets an error row.
     """
     best = F.max(F.struct("fetched_at", "fetch_id")).alias("r")
     chosen = recorded.select("url", "fetched_at", "fetch_id").groupBy("url").agg(best).select(
         "url", F.col("r.fetch_id").alias("fetch_id")
     )
-    answered = joins.join_small(
-        recorded.select("fetch_id", "fetched_at", "status", "content", "error"), chosen, ["fetch_id"]
-    )
+    answered = recorded.select("fetch_id", "fetched_at", "status", "content", "error").join(chosen, "fetch_id")
     joined = requests.join(answered, "url", "left")
     return joined.select(
         "directory", "name", "url", "status", "content",

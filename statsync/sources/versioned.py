@@ -65,7 +65,7 @@ def write_once(df: DataFrame, uri: str) -> DataFrame:
 BATCH_PREFIX = "batch="
 
 
-def commit_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+def commit_batch(df: DataFrame, root: str, batch_id: int | str) -> bool:
     """Write one micro-batch's output as `<root>/batch=<id>/` exactly once.
 
     A replayed batch whose folder is already in place is skipped, so a restart

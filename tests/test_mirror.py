@@ -69,7 +69,7 @@ def actions(plan):
 
 def test_plan_covers_every_branch(spark):
     i = inputs(spark)
-    plan = M.plan_sync(i.pages, i.fetches, i.objects, i.states)
+    plan = M.plan_sync(M.filtered_listing(i.pages), M.download_digests(i.fetches), i.objects, i.states)
     assert {r.directory for r in plan.collect()} == {"d"}
     assert actions(plan) == EXPECTED
     assert {r.name for r in M.orphan_objects(i.pages, i.objects, i.states).collect()} == {"orphan.txt"}
@@ -105,7 +105,7 @@ def test_run_writes_deletes_commits_and_rerun_is_idempotent(spark, workdir):
     assert repeat.counts == {"added": 0, "updated": 0, "unchanged": 4, "skipped": 2, "deleted": 0}
     assert repeat.writes.count() == 0 and repeat.deletes.count() == 0
     after = MJ.MirrorInputs(i.pages, i.fetches, MJ.inventory_after(spark, run, i.objects), run.states)
-    second = M.plan_sync(after.pages, after.fetches, after.objects, after.states)
+    second = M.plan_sync(M.filtered_listing(after.pages), M.download_digests(after.fetches), after.objects, after.states)
     assert actions(second) == {"new.txt": "unchanged", "lost.txt": "unchanged", "edit.txt": "unchanged",
                                "same.txt": "unchanged", "fail.txt": "skipped", "zero.txt": "skipped"}
     # the second run reads the input manifests plus the versions saved under the same state folder

@@ -41,12 +41,12 @@ def test_population_join_broadcasts_the_country_rows(spark, tables):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
-def test_mirror_plan_never_shuffles_contents(spark, tables):
+def test_mirror_plan_never_reads_contents(spark, tables, workdir):
     i = MJ.load_inputs(spark, tables)
-    plan = formatted(M.plan_sync(i.pages, i.fetches, i.objects, i.states))
-    exchanges = exchange_inputs(plan)
-    assert exchanges
-    assert not any("content" in e.split("\n", 2)[1] for e in exchanges)
+    digests = MJ.stored_digests(spark, i.fetches, f"{workdir}/digests")
+    plan = formatted(M.plan_sync(M.filtered_listing(i.pages), digests, i.objects, i.states))
+    assert exchange_inputs(plan)
+    assert "content" not in plan
 
 
 def test_hot_series_results_equal_brute_force(spark):
