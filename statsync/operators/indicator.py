@@ -112,6 +112,13 @@ def population_rows(responses: DataFrame, extra: list[str] | None = None) -> Dat
     return flat.withColumn("year", lenient_int(F.col("year"), trimmed=True))
 
 
+def further_pages(answers: DataFrame) -> DataFrame:
+    """Requests for the pages after the first, as many as each valid first page names."""
+    pages = json_bigint(F.get_json_object("body", "$[0]"), "$.pages")
+    more = with_validity(answers).where("valid").withColumn("pages", pages).where("pages > 1")
+    return more.select("country_code", "indicator", "date_range", F.explode(F.sequence(F.lit(2), "pages")).alias("page"))
+
+
 def latest_values(rows: DataFrame) -> DataFrame:
     """Newest value per (country_code, year): latest requested_at, a tie to the greater response_id.
 

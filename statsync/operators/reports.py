@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statsync.operators import joins
-from statsync.operators.observations import series_rows
+from statsync.operators.observations import QUARTERS, series_rows
+
+#: Years of values from which a trend is drawn.
+MIN_TREND_YEARS = 5
 
 
 def year_over_year(current: DataFrame) -> DataFrame:
@@ -30,6 +33,23 @@ def year_over_year(current: DataFrame) -> DataFrame:
     )
 
 
+def forecast(current: DataFrame, year: int) -> DataFrame:
+    """The value of each series and quarter expected in `year`, from earlier years alone.
+
+    A straight line through all earlier values gives the forecast.  With fewer
+    than MIN_TREND_YEARS of them, or a line beyond the range of numbers, it is
+    the latest value.
+    """
+    known = current.where(F.col("year") < year).where("series_id IS NOT NULL AND value IS NOT NULL")
+    fitted = known.where(F.col("period").isin(*QUARTERS)).groupBy("series_id", "period").agg(
+        F.count("*").alias("n"),
+        F.regr_intercept("value", F.col("year") - year).alias("level"),
+        F.max_by("value", "year").alias("latest"),
+    )
+    usable = (F.col("n") >= MIN_TREND_YEARS) & (F.abs("level") < float("inf"))
+    return fitted.select("series_id", "period", F.when(usable, F.col("level")).otherwise(F.col("latest")).alias("forecast"))
+
+
 def population_correlation(joined: DataFrame) -> DataFrame:
     """Correlation of each series' values with the population of their year; NULL without variation."""
     rows = joined.where("series_id IS NOT NULL AND value IS NOT NULL AND Population IS NOT NULL")

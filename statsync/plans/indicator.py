@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.functions.text import lenient_int
 from statsync.operators import indicator as I
 from statsync.sources import fetch
 from statsync.sources import snapshots as S
@@ -33,26 +34,45 @@ def request_urls(spark: SparkSession, root: str, base: str = I.DEFAULT_BASE) ->
 REQUEST_KEYS = ("country_code", "indicator", "date_range", "page")
 
 
-def fetch_responses(requests: DataFrame, transport=None, base: str = I.DEFAULT_BASE) -> DataFrame:
-    """Request every (country_code, indicator, date_range, page) row from the API.
+def fetch_responses(requests: DataFrame, out_uri: str, transport=None, base: str = I.DEFAULT_BASE) -> DataFrame:
+    """Request every (country_code, indicator, date_range, page) row from the API, once.
 
-    Requests run inside tasks through `fetch.fetch`; the result has the shape
-    of stored responses (response_id, request fields, requested_at, status,
-    body), so it can be stored and then flattened and ingested like them.
+    The answers are written to out_uri in the shape of stored responses, so
+    they can be flattened and ingested like them; url and error are added.
     response_id is a hash of the request and its time.
     """
     urls = requests.select(
         *[F.col(k).cast("string").alias(k) for k in REQUEST_KEYS], I.request_url(base).alias("url")
     ).where(F.col("url").isNotNull())
-    answers = fetch.fetch(urls, transport, keys=REQUEST_KEYS)
+    answers = versioned.write_once(fetch.fetch(urls, transport, keys=REQUEST_KEYS), out_uri)
     return answers.select(
         F.xxhash64(*REQUEST_KEYS, "fetched_at").alias("response_id"),
         "country_code", "indicator", "date_range", F.col("page").cast("int").alias("page"),
         F.col("fetched_at").alias("requested_at"), "status",
-        F.decode("content", "UTF-8").alias("body"),
+        F.col("content").cast("string").alias("body"), "url", "error",
     )
 
 
+def fetch_indicator(spark: SparkSession, root: str, transport=None, out_root: str | None = None) -> DataFrame:
+    """Population rows (url, country, year, value) of every range ever asked for, requested anew from the API.
+
+    All first pages are requested, then the further pages that they name.
+    Requests without a valid answer are written to `<out_root>/failed` with url
+    and reason and affect no others, but it is an error if all fail.
+    """
+    out_root = out_root or new_work_dir(spark, "indicator-fetch")
+    wanted = _responses(spark, root).select("country_code", "indicator", "date_range").distinct()
+    first = fetch_responses(wanted.withColumn("page", F.lit(1)), storage.join(out_root, "first-pages"), transport)
+    more = fetch_responses(I.further_pages(first), storage.join(out_root, "further-pages"), transport)
+    answers = I.with_validity(first.unionByName(more))
+    if answers.where("valid").isEmpty():
+        raise NoValidResponseError("no request of the indicator API succeeded")
+    failed = answers.where("NOT valid").select("url", F.coalesce("error", "reason").alias("reason"))
+    failed.write.parquet(storage.join(out_root, "failed"))
+    rows = I.flatten_records(answers.where("valid"), ["url"])
+    return rows.withColumn("year", lenient_int(F.col("year"), trimmed=True)).select("url", "country", "year", "value")
+
+
 def api_envelope_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Records of every [metadata, records] body, whatever the status."""
     return I.flatten_envelopes(_responses(spark, root))

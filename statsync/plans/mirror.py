@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from statsync.functions.timefmt import format_listing_date
 from statsync.operators import mirror as M
+from statsync.operators import rebuild
 from statsync.plans.listing import CURRENT_LISTING_SQL as _CURRENT_LISTING_SQL
 from statsync.sources import storage, store, versioned
 from statsync.sources.tables import (
@@ -204,11 +205,7 @@ def read_states(spark: SparkSession, base_states: DataFrame, state_root: str) ->
 
     `base_states` must be the input versions only, not a result of this function.
     """
-    versions = [
-        storage.join(state_root, info.base_name)
-        for info in storage.list_dir(state_root)
-        if info.base_name.startswith("run=") and storage.exists(storage.join(state_root, info.base_name, "_SUCCESS"))
-    ]
+    versions = [storage.join(state_root, n) for n in storage.complete_folders(state_root) if n.startswith("run=")]
     states = base_states.select("state_id", "directory", "written_at", "body")
     if versions:
         states = states.unionByName(spark.read.schema(STATES_SCHEMA).parquet(*versions))
@@ -313,7 +310,7 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
         F.lit(now).cast("timestamp").alias("written_at"),
         "body",
     )
-    _publish_states(new_states, state_root, run_id)
+    new_states.write.parquet(storage.join(state_root, f"run={run_id}"))
     return MirrorRun(plan, writes, deletes, manifest, read_states(spark, inputs.states, state_root),
                      store_root, state_root, counts)
 
@@ -324,14 +321,6 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _publish_states(new_states: DataFrame, state_root: str, run_id: str) -> None:
-    tmp = storage.join(state_root, f"_tmp-{run_id}")
-    new_states.write.parquet(tmp)
-    fs, tmp_path = storage.resolve(tmp)
-    _, final_path = storage.resolve(storage.join(state_root, f"run={run_id}"))
-    fs.move(tmp_path, final_path)
-
-
 def inventory_after(spark: SparkSession, run: MirrorRun, objects: DataFrame) -> DataFrame:
     """The store's object list after a run: listed objects minus deletes, overlaid by the writes.
 
@@ -391,6 +380,28 @@ def manifest_write(spark: SparkSession, root: str, work_dir: str | None = None)
     return M.typed_manifest(M.manifest_entries(run.states)).join(handled, "directory", "left_semi")
 
 
+def mirror_rebuild(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild a lost mirror from all stored pages and downloads; returns what each page's run does.
+
+    The files that remain are written to `<work_dir>/store`, the final manifest
+    of each directory to `<work_dir>/states`.
+    """
+    work_dir = work_dir or new_work_dir(spark, "mirror-rebuild")
+    fetches = read_table(spark, root, FILE_FETCHES)
+    digests = stored_digests(spark, fetches, storage.join(work_dir, "digests"))
+    files = rebuild.with_payloads(rebuild.page_runs(read_table(spark, root, INDEX_PAGES)), digests)
+    history = _materialise(rebuild.mirror_history(files), storage.join(work_dir, "history"))
+    remaining = _materialise(rebuild.remaining_files(history), storage.join(work_dir, "remaining"))
+    contents = fetches.select("fetch_id", "content").join(remaining.withColumn("object_key", M.object_key()), "fetch_id")
+    writes = _materialise(store.write_objects(contents, storage.join(work_dir, "store")), storage.join(work_dir, "writes"))
+    saved = remaining.join(writes.where("ok").select("directory", "name"), ["directory", "name"], "left_semi")
+    states = manifest_bodies(saved).select(
+        F.monotonically_increasing_id().alias("state_id"), "directory", F.current_timestamp().alias("written_at"), "body"
+    )
+    states.write.parquet(storage.join(work_dir, "states", "run=rebuild"))
+    return history.select("directory", "page_id", "name", "action")
+
+
 def mirror_rerun_idempotent(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the mirror twice on the same sources: per directory and action, n_files of the second run."""
     work_dir = work_dir or new_work_dir(spark, "mirror")

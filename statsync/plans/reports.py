@@ -15,6 +15,7 @@ from statsync.sources.tables import POP_SNAPSHOTS, read_table
 
 DEFAULT_COUNTRY = "Veltoria"
 PREVIEW_ROWS = 20
+FORECAST_YEAR = 2025
 
 
 def latest_indicator(spark: SparkSession, root: str) -> DataFrame:
@@ -86,6 +87,11 @@ def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     return R.year_over_year(newest_per_key(cleaned_observations(spark, root)))
 
 
+def series_forecast(spark: SparkSession, root: str, year: int = FORECAST_YEAR) -> DataFrame:
+    """Expected quarterly values of every series in a year, from the years before it."""
+    return R.forecast(newest_per_key(cleaned_observations(spark, root)), year)
+
+
 def series_population_correlation(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """How every series' values move with the population of their year."""
     return R.population_correlation(population_year_join(spark, root, country))
@@ -108,7 +114,7 @@ def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """All three reports in one frame: report name and each row as JSON."""
     reports = all_reports(spark, root)
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         for name, df in reports.items()
     ]
     out = parts[0]

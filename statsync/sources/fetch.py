@@ -4,7 +4,7 @@ Requests are rows (directory, name, url); downloading happens inside Spark
 tasks with `mapInPandas`, so a failure affects only its own row and the work
 spreads over the cluster.  The transport is a plain function, which keeps the
 job testable without a network: the default transport does real HTTP with an
-identifying User-Agent and a timeout (`make_http_transport`); `replay` answers from stored downloads.
+identifying User-Agent and a timeout (`make_http_transport`); `record` makes one that answers from stored rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statsync.functions.html import is_unsafe_name
+from statsync.sources import storage
 
 DEFAULT_USER_AGENT = "statsync-mirror/0.1 (dataset mirror; contact the operator of this job)"
 DEFAULT_TIMEOUT = 60.0
@@ -70,7 +71,9 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
           user_agent: str = DEFAULT_USER_AGENT, timeout: float = DEFAULT_TIMEOUT,
           partitions: int | None = None, max_batch_bytes: int = 64 << 20,
           keys: tuple[str, ...] = ("directory", "name")) -> DataFrame:
-    """Download every requested URL inside tasks; `partitions` bounds concurrency.
+    """Download every requested URL inside tasks, spread over `partitions` of them (by default one per core).
+
+    Every action on the result requests anew, so write it once before use.
 
     `keys` are string columns carried through to identify each request.
     Output batches are cut at about max_batch_bytes of content, so a task never
@@ -79,8 +82,7 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
     keys = tuple(keys)
     headers = {"User-Agent": user_agent}
     transport = transport or make_http_transport()
-    if partitions is not None:
-        requests = requests.repartition(partitions)
+    requests = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches):
         from datetime import datetime, timezone
@@ -109,20 +111,43 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
     return requests.select(*keys, "url").mapInPandas(run, schema)
 
 
-def replay(requests: DataFrame, recorded: DataFrame) -> DataFrame:
-    """Answer each request with the latest stored download of its URL.
+BUCKETS = 16
+
 
-    The latest download is chosen from metadata and its content joined back by
-    fetch_id.  A request without a stored answer gets an error row.
+def record(answers: DataFrame, folder: str) -> Transport:
+    """Store answers (url, status, content, error; one for each url) and return a transport that gives them.
+
+    It stands in for a server that cannot be reached, or repeats a past download.
     """
-    best = F.max(F.struct("fetched_at", "fetch_id")).alias("r")
-    chosen = recorded.select("url", "fetched_at", "fetch_id").groupBy("url").agg(best).select(
-        "url", F.col("r.fetch_id").alias("fetch_id")
-    )
-    answered = recorded.select("fetch_id", "fetched_at", "status", "content", "error").join(chosen, "fetch_id")
-    joined = requests.join(answered, "url", "left")
-    return joined.select(
-        "directory", "name", "url", "status", "content",
-        F.when(F.col("fetch_id").isNull(), F.lit("no stored response")).otherwise(F.col("error")).alias("error"),
-        "fetched_at",
-    )
+    bucket = F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(BUCKETS)).alias("bucket")
+    rows = answers.select("url", "status", "content", "error", bucket).repartition("bucket")
+    rows.sortWithinPartitions("bucket", "url").write.partitionBy("bucket").parquet(folder)
+    return recorded_transport(folder)
+
+
+def recorded_transport(folder: str) -> Transport:
+    """A transport that answers from a folder written by `record`; other URLs get an error."""
+    buckets = BUCKETS
+    fs, root = storage.resolve(folder)
+
+    def transport(url: str, headers: dict, timeout: float) -> tuple:
+        import zlib
+
+        import pyarrow.dataset as ds
+        import pyarrow.fs as pafs
+
+        path = f"{root}/bucket={zlib.crc32(url.encode()) % buckets}"
+        if fs.get_file_info(path).type != pafs.FileType.NotFound:
+            stored = ds.dataset(path, filesystem=fs, format="parquet")
+            for row in stored.to_table(filter=ds.field("url") == url).to_pylist():
+                return row["status"], row["content"], row["error"]
+        return None, None, "no recorded answer"
+
+    return transport
+
+
+def latest_answers(downloads: DataFrame) -> DataFrame:
+    """The latest stored download of every URL (greatest fetched_at, a tie to the greater fetch_id)."""
+    best = F.max(F.struct("fetched_at", "fetch_id")).alias("best")
+    chosen = downloads.select("url", "fetched_at", "fetch_id").groupBy("url").agg(best).select("best.fetch_id")
+    return downloads.select("fetch_id", "url", "status", "content", "error").join(chosen, "fetch_id").drop("fetch_id")

@@ -2,14 +2,12 @@
 
 Two layouts exist.  Array files hold one JSON array per snapshot and are
 chosen by modification time.  Snapshots written here are JSON Lines folders
-`<root>/snapshot_ts=<yyyyMMdd_HHmmss>/`, written to a hidden temporary folder,
-marked complete by Spark's `_SUCCESS` file and then renamed into place, so a
-reader never picks up half a snapshot.  An existing stamp is never overwritten.
+`<root>/snapshot_ts=<yyyyMMdd_HHmmss>/`, marked complete by Spark's `_SUCCESS`
+file, so a reader never picks up half a snapshot.  An existing stamp is never overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,32 +49,21 @@ def list_files(spark: SparkSession, uri: str) -> DataFrame:
 def write_snapshot(df: DataFrame, root: str, ts: datetime) -> str:
     """Write rows as a new snapshot stamped with a UTC time; returns its folder.
 
-    NULL fields are written as JSON null so readers see every field.  The
-    write goes to a hidden folder and is renamed into place after Spark has
-    committed every file, so the snapshot appears complete or not at all.
+    NULL fields are written as JSON null so readers see every field.  Readers
+    take a snapshot only with Spark's completion marker, its last file, so it
+    appears complete or not at all.
     """
     stamp = snapshot_stamp(ts)
     final = storage.join(root, f"{STAMP_PREFIX}{stamp}")
     if storage.exists(final):
         raise FileExistsError(f"snapshot {stamp} already exists under {root}")
-    tmp = storage.join(root, f"_tmp-{stamp}-{uuid.uuid4().hex}")
-    df.write.option("ignoreNullFields", False).json(tmp)
-    if storage.exists(final):
-        raise FileExistsError(f"snapshot {stamp} already exists under {root}")
-    fs, tmp_path = storage.resolve(tmp)
-    _, final_path = storage.resolve(final)
-    fs.move(tmp_path, final_path)
+    df.write.option("ignoreNullFields", False).json(final)
     return final
 
 
 def complete_stamps(root: str) -> list[str]:
-    """Stamps of snapshot folders that carry Spark's completion marker, oldest first."""
-    stamps = []
-    for info in storage.list_dir(root):
-        name = info.base_name
-        if name.startswith(STAMP_PREFIX) and storage.exists(storage.join(root, name, "_SUCCESS")):
-            stamps.append(name[len(STAMP_PREFIX):])
-    return sorted(stamps)
+    """Stamps of complete snapshot folders, oldest first."""
+    return [n[len(STAMP_PREFIX):] for n in storage.complete_folders(root) if n.startswith(STAMP_PREFIX)]
 
 
 def read_snapshot(spark: SparkSession, root: str, stamp: str, schema: T.StructType | None = None) -> DataFrame:

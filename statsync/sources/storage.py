@@ -10,7 +10,12 @@ import pyarrow.fs as pafs
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a URI; a bare path is a local path."""
+    """File system and path of a URI; a bare path is a local path.
+
+    s3a:// and s3n://, Hadoop's names of S3, are understood.
+    """
+    if uri.startswith(("s3a://", "s3n://")):
+        uri = "s3" + uri[3:]
     if "://" not in uri and not uri.startswith("file:"):
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)
@@ -56,9 +61,18 @@ def delete_file(uri: str) -> bool:
     return True
 
 
-def read_first_line(uri: str, limit: int = 1 << 20) -> str:
-    """First line of a text file, read without loading the file."""
+def complete_folders(root: str) -> list[str]:
+    """Names of the folders under root that hold Spark's completion marker, from one listing."""
+    fs, path = resolve(root)
+    found = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True, recursive=True))
+    return sorted(info.path.split("/")[-2] for info in found if info.base_name == "_SUCCESS")
+
+
+def read_first_line(uri: str, chunk: int = 1 << 16) -> str:
+    """First line of a text file, however long, read without the rest of the file."""
     fs, path = resolve(uri)
+    head = b""
     with fs.open_input_stream(path) as f:
-        head = f.read(limit)
+        while b"\n" not in head and (more := f.read(chunk)):
+            head += more
     return head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8")

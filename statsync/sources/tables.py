@@ -54,7 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
             )
         configured = tempfile.mkdtemp(prefix="statsync-checkpoints-")
         spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return _with_scheme(spark, configured.rstrip("/"))
+
+
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    """A path without a scheme lies in the cluster's default file system, which tasks must be told."""
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    if ":/" in path or default.startswith("file:"):
+        return path
+    return default.rstrip("/") + path
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,9 +1,9 @@
 """A table published in whole versions: `<root>/version=<n>/`.
 
-Each version is a complete Parquet folder written by one Spark job.  It is
-written under a hidden name and renamed into place after Spark's commit, so a
-reader sees the newest complete version or the one before it, never a
-partial one; the version being read is never overwritten.
+Each version is a complete Parquet folder written by one Spark job.  Spark's
+completion marker, its last and smallest file, makes the version current, so a
+reader sees the newest complete version or the one before it, never a partial
+one, on object stores too; the version being read is never overwritten.
 """
 
 from __future__ import annotations
@@ -19,12 +19,7 @@ PREFIX = "version="
 
 def versions(root: str) -> list[int]:
     """Complete version numbers under a table root, oldest first."""
-    out = []
-    for info in storage.list_dir(root):
-        name = info.base_name
-        if name.startswith(PREFIX) and storage.exists(storage.join(root, name, "_SUCCESS")):
-            out.append(int(name[len(PREFIX):]))
-    return sorted(out)
+    return sorted(int(n[len(PREFIX):]) for n in storage.complete_folders(root) if n.startswith(PREFIX))
 
 
 def current_version(root: str) -> int | None:
@@ -42,15 +37,13 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 
 def publish(df: DataFrame, root: str) -> int:
-    """Write df as the next version and make it current; returns the version number."""
-    v = (current_version(root) or 0) + 1
-    tmp = storage.join(root, f"_tmp-{uuid.uuid4().hex}")
-    df.write.parquet(tmp)
-    fs, tmp_path = storage.resolve(tmp)
-    _, final_path = storage.resolve(storage.join(root, f"{PREFIX}{v}"))
-    if fs.get_file_info(final_path).type != storage.pafs.FileType.NotFound:
-        raise FileExistsError(f"version {v} of {root} appeared during the write")
-    fs.move(tmp_path, final_path)
+    """Write df as the next version and make it current; returns the version number.
+
+    A number is never used twice, also not one that a failed write left incomplete.
+    """
+    names = [info.base_name for info in storage.list_dir(root)]
+    v = max([int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX)], default=0) + 1
+    df.write.parquet(storage.join(root, f"{PREFIX}{v}"))
     return v
 
 
@@ -66,30 +59,22 @@ BATCH_PREFIX = "batch="
 
 
 def commit_batch(df: DataFrame, root: str, batch_id: int | str) -> bool:
-    """Write one micro-batch's output as `<root>/batch=<id>/` exactly once.
+    """Write one micro-batch's output as `<root>/batch=<id>.<attempt>/` exactly once.
 
-    A replayed batch whose folder is already in place is skipped, so a restart
-    neither loses nor doubles its rows.  The folder appears only complete.
-    Returns whether this call wrote it.
+    A replayed batch with a complete folder is skipped, and readers see only
+    complete folders, so a restart neither loses nor doubles rows.  Returns
+    whether this call wrote it.
     """
-    final = storage.join(root, f"{BATCH_PREFIX}{batch_id}")
-    if storage.exists(final):
+    name = f"{BATCH_PREFIX}{batch_id}."
+    if any(n.startswith(name) for n in storage.complete_folders(root)):
         return False
-    tmp = storage.join(root, f"_tmp-{batch_id}-{uuid.uuid4().hex}")
-    df.write.parquet(tmp)
-    fs, tmp_path = storage.resolve(tmp)
-    _, final_path = storage.resolve(final)
-    fs.move(tmp_path, final_path)
+    df.write.parquet(storage.join(root, name + uuid.uuid4().hex))
     return True
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Rows of every committed batch (an empty frame before the first)."""
-    done = [
-        storage.join(root, i.base_name)
-        for i in storage.list_dir(root)
-        if i.base_name.startswith(BATCH_PREFIX)
-    ]
+    done = [storage.join(root, n) for n in storage.complete_folders(root) if n.startswith(BATCH_PREFIX)]
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*done)

@@ -151,10 +151,10 @@ def test_fetch_responses_feed_the_ingest(spark, workdir):
 
     requests = spark.createDataFrame([("XLD", "DEMO.POP.TOT", "2001:2002", 1), ("XLD", "DEMO.POP.TOT", "2001:2002", 2)],
                                      "country_code string, indicator string, date_range string, page int")
-    answers = PI.fetch_responses(requests, transport).persist()
+    answers = PI.fetch_responses(requests, os.path.join(workdir, "answers"), transport)
     assert sorted(r.status for r in answers.collect()) == [200, 500]
     assert answers.columns == ["response_id", "country_code", "indicator", "date_range", "page",
-                               "requested_at", "status", "body"]
+                               "requested_at", "status", "body", "url", "error"]
     rows = I.population_rows(answers).collect()
     assert sorted((r.year, r.value) for r in rows if r.value is not None) == [(2001, 10)]
     assert [r.reason for r in I.error_responses(answers).collect()] == ["http_status"]

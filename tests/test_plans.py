@@ -95,11 +95,14 @@ def test_hot_series_results_equal_brute_force(spark):
         assert got_rev == changes
 
 
-def test_merge_splits_current_table_by_broadcast_keys(spark):
+def test_merge_splits_current_table_by_broadcast_keys(spark, workdir):
     cols = ("series_id string, year string, period string, value string, footnote_codes string, "
             "load_id bigint, loaded_at timestamp")
     t = dt.datetime(2024, 1, 1)
     cur = O.newest_per_key(O.clean(spark.createDataFrame([("A", "2001", "Q01", "1", None, 1, t)], cols)))
     new = O.clean(spark.createDataFrame([("A", "2001", "Q01", "2", None, 2, t)], cols))
+    for name, rows in (("cur", cur), ("new", new)):  # Spark knows the size of tables on storage
+        rows.write.parquet(f"{workdir}/{name}")
+    cur, new = spark.read.parquet(f"{workdir}/cur"), spark.read.parquet(f"{workdir}/new")
     plan = formatted(O.merge_current(cur, new))
     assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan

@@ -106,13 +106,14 @@ def test_fetch_isolates_failures_and_sends_user_agent(spark):
     assert "../x.txt" not in got
 
 
-def test_replay_answers_from_latest_stored_download(spark):
+def test_recorded_answers_come_from_the_latest_download(spark, workdir):
     requests = spark.createDataFrame([("d", "a", "u/a"), ("d", "b", "u/b")], "directory string, name string, url string")
     recorded = spark.createDataFrame(
         [(1, "u/a", T1, 200, b"old", None), (2, "u/a", T2, 200, b"new", None)],
         "fetch_id bigint, url string, fetched_at timestamp, status int, content binary, error string")
-    got = {r.name: (r.content, r.error) for r in fetch.replay(requests, recorded).collect()}
-    assert got == {"a": (b"new", None), "b": (None, "no stored response")}
+    transport = fetch.record(fetch.latest_answers(recorded), os.path.join(workdir, "recorded"))
+    got = {r.name: (r.content, r.error) for r in fetch.fetch(requests, transport).collect()}
+    assert got == {"a": (b"new", None), "b": (None, "no recorded answer")}
 
 
 def test_listing_guard_blocks_error_pages(spark):
