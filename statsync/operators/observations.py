@@ -88,14 +88,19 @@ def passing(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(obs: DataFrame) -> DataFrame:
-    """Keys held by more than one row, with how much their values disagree."""
+    """Keys held by more than one row, with how much their values disagree.
+
+    A key's distinct values and loads are gathered in sets, far fewer than its
+    series' rows, so rows are neither repeated nor shuffled one by one.
+    """
     return (
         obs.where(F.col("year").isNotNull())
         .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("value").alias("n_values"),
-            F.count_distinct("load_id").alias("n_loads"),
+            # Adding zero makes -0.0 and 0.0 one value.
+            F.size(F.collect_set(F.col("value") + F.lit(0.0))).cast("bigint").alias("n_values"),
+            F.size(F.collect_set("load_id")).cast("bigint").alias("n_loads"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
