@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -94,12 +95,12 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
     path = tokenizer or tokenizer_path()
     names = [part.split()[0] for part in PIECES.split(", ")]
 
-    def packed(doc_ids: list, ids: list[bytes], first: int) -> tuple[pa.RecordBatch, int]:
+    def packed(doc_ids: list, ids: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
         rows = []
         top = -1
-        for item, start, length, number, offset in best_fit_decreasing([len(x) // 4 for x in ids], window):
-            body = ids[item][4 * start : 4 * (start + length)]
-            rows.append((doc_ids[item], start, length, len(ids[item]) // 4, first + number, offset, body))
+        for item, start, length, number, offset in best_fit_decreasing([len(x) for x in ids], window):
+            body = ids[item][start : start + length].tobytes()
+            rows.append((doc_ids[item], start, length, len(ids[item]), first + number, offset, body))
             top = max(top, number)
         kinds = [pa.int64()] * 6 + [pa.binary()]
         columns = [pa.array(x, type=kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -110,10 +111,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
         next_sequence = TaskContext.get().partitionId() << 33
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, own in zip(batch.column(0).to_pylist(), words.encode(batch.column(1), end_id), strict=True):
                 doc_ids.append(doc_id)
-                ids.append(words.encode(text, end_id))
-                held += len(ids[-1]) // 4
+                ids.append(own)
+                held += len(own)
                 if held >= POOL_TOKENS:
                     out, next_sequence = packed(doc_ids, ids, next_sequence)
                     yield out

@@ -33,6 +33,8 @@ END_ID = 2
 RANKS = "ranks.bin"
 #: Ids in a file, but for a longer document.
 FILE_IDS = 1 << 24
+#: Ids that a reading task hands on together, but for a longer document; bounds its memory.
+BATCH_IDS = 1 << 21
 
 #: For each control byte, the data bytes of its four ranks.
 SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + np.uint8(1)
@@ -67,17 +69,16 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndar
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, n_ids and ids (little-endian, 16 bits where all fit, else 32) of every row."""
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer)
         kind = _id_type(words.tokenizer.get_vocab_size())
+        for batch in batches:
+            ids = [own.astype(kind) for own in words.encode(batch.column(1), end_id)]
+            n_ids = pa.array([len(own) for own in ids], pa.int64())
+            body = pa.array([own.tobytes() for own in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), n_ids, body], names=["doc_id", "n_ids", "ids"])
 
-        def work(doc_ids, texts):
-            ids = [np.frombuffer(words.encode(t, end_id), "<u4").astype(kind) for t in texts]
-            return {"doc_id": doc_ids, "n_ids": [len(x) for x in ids], "ids": [x.tobytes() for x in ids]}
-
-        return work
-
-    return common.map_texts(common.text_bytes(docs), make, "doc_id long, n_ids long, ids binary")
+    return common.text_bytes(docs).mapInArrow(run, "doc_id long, n_ids long, ids binary")
 
 
 def _id_type(vocabulary: int) -> str:
@@ -210,19 +211,31 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ranks = spark.read.format("binaryFile").load(storage.join(folder, RANKS)).select("content").first()[0]
     order = np.frombuffer(bytes(ranks), "<u4")
 
+    names = ["file", "doc_id", "start", "n_ids", "ids"]
+
+    def part(file: str, docs: list[tuple], start: int) -> pa.RecordBatch:
+        n_ids = np.array([len(ids) for _, ids in docs], dtype=np.int64)
+        columns = [
+            pa.array([file] * len(docs)),
+            pa.array([doc_id for doc_id, _ in docs], pa.int64()),
+            pa.array(start + np.cumsum(n_ids) - n_ids),
+            pa.array(n_ids),
+            pa.array([ids.tobytes() for _, ids in docs], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, names=names)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                docs = list(parse_file(content.as_buffer(), order))
-                n_ids = np.array([len(ids) for _, ids in docs], dtype=np.int64)
-                columns = [
-                    pa.array([path.rsplit("/", 1)[-1]] * len(docs)),
-                    pa.array([doc_id for doc_id, _ in docs], pa.int64()),
-                    pa.array(np.cumsum(n_ids) - n_ids),
-                    pa.array(n_ids),
-                    pa.array([ids.tobytes() for _, ids in docs], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["file", "doc_id", "start", "n_ids", "ids"])
+                file, docs, start, held = path.rsplit("/", 1)[-1], [], 0, 0
+                for doc in parse_file(content.as_buffer(), order):
+                    docs.append(doc)
+                    held += len(doc[1])
+                    if held >= BATCH_IDS:
+                        yield part(file, docs, start)
+                        docs, start, held = [], start + held, 0
+                if docs:
+                    yield part(file, docs, start)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.ids").load(folder).select("path", "content")
     return files.mapInArrow(decode, "file string, doc_id long, start long, n_ids long, ids binary")

@@ -5,13 +5,19 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 600_000
 MAX_CACHED_BYTES = 64
+#: Bytes of text encoded together, but for a longer text; bounds a task's memory.
+PART_BYTES = 8 << 20
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -56,11 +62,32 @@ class WordTokenizer(dict):
             ids = [token.id for token in self.model.tokenize(letters)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: bytes, end_id: int) -> bytes:
-        """Ids of a text followed by end_id."""
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """For each of the texts (UTF-8 as binary, no nulls) its ids followed by end_id."""
+        if not len(texts):
+            return
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.unique(ends // PART_BYTES, return_index=True)[1].tolist()
+        for first, last in zip(cuts, [*cuts[1:], len(texts)], strict=True):
+            yield from self._encode_part(texts.slice(first, last - first), end_id)
+
+    def _encode_part(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """Each distinct word is looked up once; numpy lays out the ids of all occurrences."""
         if len(self) > MAX_CACHED_WORDS:
             self.clear()
-        return b"".join([self[word] for word in text.split()]) + end_id.to_bytes(4, "little")
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        table = [self[word] for word in coded.dictionary.view(pa.binary()).to_pylist()]
+        table.append(end_id.to_bytes(4, "little"))
+        known = np.frombuffer(b"".join(table), "<u4")
+        sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # The end id is one more word behind each text's own.
+        word_ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        order = np.insert(coded.indices.to_numpy(), word_ends, len(table) - 1)
+        ends = np.cumsum(sizes[order])
+        places = np.arange(ends[-1]) + np.repeat(starts[order] - ends + sizes[order], sizes[order])
+        return np.split(known[places], ends[word_ends + np.arange(len(texts))][:-1])
 
 
 _loaded: dict[str, WordTokenizer] = {}

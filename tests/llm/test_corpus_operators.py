@@ -11,6 +11,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -204,10 +205,14 @@ def whole_ids(text, end):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
-def test_word_ids_equal_whole_text_ids():
+@pytest.mark.parametrize("part_bytes", [1, 40, 1 << 20])
+def test_word_ids_equal_whole_text_ids(monkeypatch, part_bytes):
+    monkeypatch.setattr(tokens, "PART_BYTES", part_bytes)
     coder = tokens.WordTokenizer(tokens.tokenizer_path())
-    for text in ["Don't STOP!! it's <|endoftext|>x", "ÀÉ ß İst ΣΑΣ é ﬁ 3.14, a_b a\x1cb c\x85d", "日本語 '‘s' l'été!'", ""]:
-        assert np.frombuffer(coder.encode(text.encode(), 1), "<u4").tolist() == whole_ids(text, 1)
+    texts = ["", "Don't STOP!! it's <|endoftext|>x", "ÀÉ ß İst ΣΑΣ é ﬁ 3.14, a_b a\x1cb c\x85d", " \n", "日本語 '‘s' l'été!' ", ""]
+    batch = pa.array([t.encode() for t in ["left out", *texts]], pa.binary())[1:]
+    assert [ids.tolist() for ids in coder.encode(batch, 1)] == [whole_ids(t, 1) for t in texts]
+    assert list(coder.encode(batch[:0], 1)) == []
 
 
 def test_packing_places_every_token_once(odd, nothing):
@@ -234,7 +239,8 @@ def test_best_fit_takes_the_tightest_window():
     assert sum(n for item, _, n, _, _ in placed if item == 4) == 25
 
 
-def test_token_files_round_trip(spark, odd, nothing):
+def test_token_files_round_trip(spark, odd, nothing, monkeypatch):
+    monkeypatch.setattr(token_files, "BATCH_IDS", 20)
     folder = "file://" + tempfile.mkdtemp(prefix="statsync-test-") + "/ids"
     files = token_files.write_token_files(odd, folder, file_ids=5000)
     assert files.count() > 1
