@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statsync.functions.text import lenient_int
 from statsync.operators import indicator as I
-from statsync.sources import fetch
+from statsync.sources import fetch, parts
 from statsync.sources import snapshots as S
 from statsync.sources import storage, versioned
 from statsync.sources.tables import API_RESPONSES, new_work_dir, read_table
@@ -125,11 +125,9 @@ LATEST_SCHEMA = (
 
 
 def merge_responses(spark: SparkSession, table_root: str, responses: DataFrame) -> DataFrame:
-    """Merge a batch of responses into the newest-value table and publish a new version."""
-    current = versioned.read_current(spark, table_root, LATEST_SCHEMA)
-    rows = I.population_rows(responses, extra=["requested_at"])
-    v = versioned.publish(I.merge_latest_values(current, rows), table_root)
-    return spark.read.parquet(storage.join(table_root, f"{versioned.PREFIX}{v}"))
+    """Merge a batch of responses into the newest-value table; only years that they name are rewritten."""
+    rows = I.latest_values(I.population_rows(responses, extra=["requested_at"]))
+    return parts.merge(spark, table_root, LATEST_SCHEMA, rows, I.merge_latest_values)
 
 
 def indicator_latest_values(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statsync.operators import observations as O
 from statsync.operators.clean import trim_strings
-from statsync.sources import storage, versioned
+from statsync.sources import parts, storage
 from statsync.sources.tables import OBSERVATIONS, new_work_dir, read_table
 
 DEFAULT_SERIES = "QXS41207715"
@@ -113,18 +113,13 @@ CURRENT_SCHEMA = (
 def merge_into_current(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
     """Merge incoming rows into the current observations table and return it.
 
-    The table lives in `<table_root>/table/version=<n>/`.  A load may arrive in
-    parts: whether a row is merged depends on the row and the table's newest
-    row of its key, never on its load having been seen.  Rows that change
-    nothing, such as a repeated load's, publish no new version.
+    A load may arrive in pieces: whether a row is merged depends on the row and
+    the table's newest row of its key, never on its load having been seen.  Only
+    years with changes are rewritten (see `sources.parts`); rows that change
+    nothing, such as a repeated load's, write nothing.
     """
-    table = storage.join(table_root, "table")
-    current = versioned.read_current(spark, table, CURRENT_SCHEMA)
-    new = O.changed_keys(current, incoming)
-    if new.isEmpty():
-        return current
-    v = versioned.publish(O.merge_current(current, new), table)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(storage.join(table, f"{versioned.PREFIX}{v}"))
+    current = parts.read(spark, table_root, CURRENT_SCHEMA)
+    return parts.merge(spark, table_root, CURRENT_SCHEMA, O.changed_keys(current, incoming), O.merge_current)
 
 
 def observations_upsert(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ one, on object stores too; the version being read is never overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,14 +37,14 @@ def read_current(spark: SparkSession, root: str, schema: str | None = None) -> D
     return spark.read.parquet(storage.join(root, f"{PREFIX}{v}"))
 
 
-def publish(df: DataFrame, root: str) -> int:
+def publish(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> int:
     """Write df as the next version and make it current; returns the version number.
 
     A number is never used twice, also not one that a failed write left incomplete.
     """
     names = [info.base_name for info in storage.list_dir(root)]
     v = max([int(n[len(PREFIX):]) for n in names if n.startswith(PREFIX)], default=0) + 1
-    df.write.parquet(storage.join(root, f"{PREFIX}{v}"))
+    df.write.partitionBy(*partition_by).parquet(storage.join(root, f"{PREFIX}{v}"))
     return v
 
 

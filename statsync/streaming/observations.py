@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statsync.operators import observations as O
 from statsync.plans.observations import CLEANED_OBSERVATIONS_SQL as _CLEANED
-from statsync.plans.observations import CURRENT_SCHEMA, UPSERT_COLUMNS
-from statsync.sources import storage, versioned
+from statsync.plans.observations import CURRENT_SCHEMA, UPSERT_COLUMNS, merge_into_current
+from statsync.sources import parts, storage
 from statsync.sources.tables import OBSERVATIONS, new_work_dir, table_path
 from statsync.streaming.common import checkpoint, parquet_stream, run_until_caught_up
 
@@ -48,11 +48,7 @@ def start_upsert(spark: SparkSession, source_uri: str, table_root: str, checkpoi
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        current = versioned.read_current(spark, table_root, CURRENT_SCHEMA)
-        merged = O.merge_current(current, O.clean(batch))
-        versioned.publish(merged, table_root)
+        merge_into_current(spark, table_root, O.clean(batch))
 
     writer = parquet_stream(spark, source_uri, max_files_per_trigger).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint_uri
@@ -67,7 +63,7 @@ def observations_upsert_stream(spark: SparkSession, root: str, work_dir: str | N
     table_root = storage.join(work_dir, "current")
     q = start_upsert(spark, table_path(root, OBSERVATIONS), table_root, checkpoint(work_dir, "upsert"))
     run_until_caught_up(q)
-    return versioned.read_current(spark, table_root, CURRENT_SCHEMA).select(*UPSERT_COLUMNS)
+    return parts.read(spark, table_root, CURRENT_SCHEMA).select(*UPSERT_COLUMNS)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

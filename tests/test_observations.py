@@ -201,7 +201,7 @@ def test_upsert_job_merges_only_new_loads(spark, workdir):
     cur = merge_into_current(spark, workdir, first)
     assert [(r.value, r.load_id) for r in cur.collect()] == [(1.0, 1)]
     again = merge_into_current(spark, workdir, first)
-    assert sorted(os.listdir(os.path.join(workdir, "table"))) == ["version=1"]
+    assert os.listdir(workdir) == ["version=1"]
     assert again.collect() == cur.collect()
     late = O.clean(spark.createDataFrame(
         [("A", "2001", "Q01", "1", None, 1, dt.datetime(2024, 1, 1)),

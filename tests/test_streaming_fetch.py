@@ -9,7 +9,7 @@ import tempfile
 
 from statsync.operators import listing as L
 from statsync.plans.observations import CURRENT_SCHEMA
-from statsync.sources import fetch, versioned
+from statsync.sources import fetch, parts, versioned
 from statsync.streaming import arrivals, ingest
 from statsync.streaming import observations as SO
 from statsync.streaming.common import run_until_caught_up
@@ -50,7 +50,7 @@ def test_upsert_stream_late_load_never_overwrites(spark, workdir):
     drop(spark, src, "load1", [("A", "2001", "Q01", "1", None, 1, "f", T1), ("A", "2002", "Q01", "3", None, 1, "f", T1)], OBS)
     run_until_caught_up(SO.start_upsert(spark, src, table, ck))
     run_until_caught_up(SO.start_upsert(spark, src, table, ck))
-    cur = {r.year: (r.value, r.load_id) for r in versioned.read_current(spark, table, CURRENT_SCHEMA).collect()}
+    cur = {r.year: (r.value, r.load_id) for r in parts.read(spark, table, CURRENT_SCHEMA).collect()}
     assert cur == {2001: (2.0, 2), 2002: (3.0, 1)}
 
 
