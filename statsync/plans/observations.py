@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statsync.operators import observations as O
 from statsync.operators.clean import trim_strings
-from statsync.sources import parts, storage
+from statsync.sources import parts, storage, versioned
 from statsync.sources.tables import OBSERVATIONS, new_work_dir, read_table
 
 DEFAULT_SERIES = "QXS41207715"
@@ -26,6 +26,15 @@ def cleaned_observations(spark: SparkSession, root: str) -> DataFrame:
     return O.clean(raw_observations(spark, root))
 
 
+def save_cleaned(spark: SparkSession, root: str, out_uri: str) -> DataFrame:
+    """Write all cleaned rows to a new folder and read them back.
+
+    Files are sorted by series, so lookups that start from this table skip most of it.
+    """
+    rows = cleaned_observations(spark, root).select(*CLEAN_COLUMNS)
+    return versioned.write_once(rows.sortWithinPartitions("series_id", "year"), out_uri)
+
+
 def trim_string_columns(spark: SparkSession, root: str) -> DataFrame:
     """Every text column without surrounding spaces; other columns unchanged."""
     return trim_strings(raw_observations(spark, root))
@@ -42,16 +51,17 @@ def year_range_filter(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi:
     return O.year_range(obs, lo, hi).select("series_id", "year", "period", "value", "footnote_codes")
 
 
-def series_lookup(spark: SparkSession, root: str, series_id: str = DEFAULT_SERIES) -> DataFrame:
-    """All cleaned rows of one series."""
-    obs = cleaned_observations(spark, root)
+def series_lookup(spark: SparkSession, root: str, series_id: str = DEFAULT_SERIES,
+                  cleaned: DataFrame | None = None) -> DataFrame:
+    """All cleaned rows of one series, from the raw rows or a table that save_cleaned wrote."""
+    obs = cleaned_observations(spark, root) if cleaned is None else cleaned
     return O.series_rows(obs, series_id).select("series_id", "year", "period", "value", "load_id")
 
 
 def series_period_slice(spark: SparkSession, root: str, series_id: str = DEFAULT_SERIES,
-                        period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Cleaned rows of one series in one period code."""
-    obs = cleaned_observations(spark, root)
+                        period: str = DEFAULT_PERIOD, cleaned: DataFrame | None = None) -> DataFrame:
+    """Cleaned rows of one series in one period code, from the raw rows or a table that save_cleaned wrote."""
+    obs = cleaned_observations(spark, root) if cleaned is None else cleaned
     return O.series_rows(obs, series_id, period).select("series_id", "year", "period", "value")
 
 

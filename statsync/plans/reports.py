@@ -10,8 +10,10 @@ from statsync.operators import reports as R
 from statsync.operators.observations import QUARTERS, newest_per_key
 from statsync.plans.observations import (
     CLEANED_OBSERVATIONS_SQL, DEFAULT_HI, DEFAULT_LO, DEFAULT_PERIOD, DEFAULT_SERIES, cleaned_observations,
+    save_cleaned,
 )
-from statsync.sources.tables import POP_SNAPSHOTS, read_table
+from statsync.sources import storage, versioned
+from statsync.sources.tables import POP_SNAPSHOTS, new_work_dir, read_table
 
 DEFAULT_COUNTRY = "Veltoria"
 PREVIEW_ROWS = 20
@@ -100,9 +102,14 @@ def series_population_correlation(spark: SparkSession, root: str, country: str =
 def all_reports(spark: SparkSession, root: str, lo: int = DEFAULT_LO, hi: int = DEFAULT_HI,
                 series_id: str = DEFAULT_SERIES, period: str = DEFAULT_PERIOD,
                 country: str = DEFAULT_COUNTRY) -> dict[str, DataFrame]:
-    """The three reports from one load of the observations and the newest snapshot."""
-    obs = cleaned_observations(spark, root)
+    """The three reports from one load of the observations and the newest snapshot.
+
+    Both are cleaned once and written to a work folder, from which the reports start.
+    """
+    work_dir = new_work_dir(spark, "reports")
+    obs = save_cleaned(spark, root, storage.join(work_dir, "observations"))
     ind, n = country_indicator(spark, root, country)
+    ind = versioned.write_once(ind, storage.join(work_dir, "population"))
     return {
         "range_stats": R.range_stats(ind, lo, hi),
         "best_year": R.best_year(obs),

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from statsync.operators import mirror as M
 from statsync.operators import observations as O
 from statsync.operators import reports as R
 from statsync.plans import mirror as MJ
+from statsync.plans import observations as PO
 from statsync.plans import reports as PR
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -41,6 +44,37 @@ def test_population_join_broadcasts_the_country_rows(spark, tables):
     assert not any(n in plan for n in PYTHON_NODES)
 
 
+def test_reports_share_one_load_and_prune_it(spark, tables):
+    reports = PR.all_reports(spark, tables)
+    plans = {name: formatted(df) for name, df in reports.items()}
+    assert not any("series_obs" in plan or "pop_snapshots" in plan for plan in plans.values())
+    assert "EqualTo(series_id," in plans["combined_report"]
+    single = {
+        "range_stats": PR.population_range_stats(spark, tables),
+        "best_year": PR.best_year_report(spark, tables),
+        "combined_report": PR.combined_series_report(spark, tables),
+    }
+    expected = {(name, tuple(row)) for name, df in single.items() for row in rounded(df)}
+    assert {(name, tuple(row)) for name, df in reports.items() for row in rounded(df)} == expected
+    names = {name: [*df.columns] for name, df in single.items()}
+    rows = PR.run_all_reports(spark, tables).collect()
+    assert len(rows) == sum(df.count() for df in single.values())
+    assert all([*json.loads(r.row)] == names[r.report] for r in rows)
+
+
+def rounded(df):
+    """Rows with doubles rounded, since the order of a sum may differ."""
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes]).collect()
+
+
+def test_lookups_read_the_saved_clean_table(spark, tables, workdir):
+    cleaned = PO.save_cleaned(spark, tables, f"{workdir}/cleaned")
+    for job in (PO.series_lookup, PO.series_period_slice):
+        saved = job(spark, tables, cleaned=cleaned)
+        assert "EqualTo(series_id," in formatted(saved)
+        assert sorted(saved.collect(), key=str) == sorted(job(spark, tables).collect(), key=str)
+
+
 def test_mirror_plan_never_reads_contents(spark, tables, workdir):
     i = MJ.load_inputs(spark, tables)
     digests = MJ.stored_digests(spark, i.fetches, f"{workdir}/digests")
