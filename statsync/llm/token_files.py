@@ -69,16 +69,17 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndar
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """doc_id, n_ids and ids (little-endian, 16 bits where all fit, else 32) of every row."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make():
         words = word_tokenizer(tokenizer)
         kind = _id_type(words.tokenizer.get_vocab_size())
-        for batch in batches:
-            ids = [own.astype(kind) for own in words.encode(batch.column(1), end_id)]
-            n_ids = pa.array([len(own) for own in ids], pa.int64())
-            body = pa.array([own.tobytes() for own in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), n_ids, body], names=["doc_id", "n_ids", "ids"])
 
-    return common.text_bytes(docs).mapInArrow(run, "doc_id long, n_ids long, ids binary")
+        def work(doc_ids, texts):
+            ids = [np.frombuffer(words.encode(t, end_id), "<u4").astype(kind) for t in texts]
+            return {"doc_id": doc_ids, "n_ids": [len(x) for x in ids], "ids": [x.tobytes() for x in ids]}
+
+        return work
+
+    return common.map_texts(common.text_bytes(docs), make, "doc_id long, n_ids long, ids binary")
 
 
 def _id_type(vocabulary: int) -> str:
