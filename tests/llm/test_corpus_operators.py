@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -311,23 +312,18 @@ def test_toxicity_orders_severity(spark, odd, nothing):
     assert toxicity.predict(odd, None).where("toxic").count() == 0
 
 
-def test_pieces_reach_the_best_score_and_restore_the_text(odd, nothing):
+def test_pieces_are_those_of_the_model_and_restore_the_text(odd, nothing):
     coder = pieces.PieceCoder(pieces.model_path())
-    own = {word: (k, score) for word, (_, k, score) in coder.automaton.items()}
-
-    def best(text):
-        scores = [0.0]
-        for end in range(1, len(text) + 1):
-            options = [scores[s] + own[text[s:end]][1] for s in range(end) if text[s:end] in own]
-            scores.append(max([*options, *([] if text[end - 1] in own else [scores[-1] + coder.unknown])]))
-        return scores[-1]
-
-    by_id = {k: score for k, score in own.values()}
-    for text in ["The  quick brown fox.\n", "naïve déjà-vu ▁ 一\U0001f600!", " lead and trail  "]:
+    model = SentencePieceProcessor(model_file=pieces.model_path())
+    assert len(coder.encode("The quick framework")) == 3
+    draw = np.random.default_rng(7)
+    mixed = ["".join(draw.choice(list("aaeinrst  hlo.é\n一"), 60)) for _ in range(3000)]
+    known = ["".join(model.id_to_piece(int(k)).replace("▁", " ") for k in draw.integers(260, 32_000, 8)) for _ in range(3000)]
+    for text in ["The  quick brown fox.\n", "naïve déjà-vu 一\U0001f600!", " lead and trail  ", "a" * 99, " " * 77, "", *mixed, *known]:
         ids = coder.encode(text).tolist()
-        unknown = sum(c not in coder.singles for c in " " + text)
-        assert sum(by_id.get(k, 0.0) for k in ids) + unknown * coder.unknown == pytest.approx(best(" " + text))
+        assert ids == model.encode(text)
         assert coder.decode(ids) == text
+    assert coder.decode(coder.encode("no ▁ space").tolist()) == "no ▁ space"
     encoded = pieces.encode(odd)
     assert encoded.where("restored").count() == len(ODD)
     assert {r.doc_id: r.text for r in pieces.decode(encoded).collect()}[5] == LONG
