@@ -200,6 +200,18 @@ def test_personal_data_matches_plain_patterns(spark, odd, nothing):
     assert pii.mask_personal_data(nothing).count() == 0
 
 
+def test_account_numbers_end_before_the_words_behind_them(spark):
+    # Published example numbers in made-up sentences.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    behind = ["", " Please pay", " BIC COBADEFFXXX", " 12 euros", " A", ", then", " GB82WEST12345698765432"]
+    texts = [(number, f"IBAN {number}{more}") for number in numbers for more in behind]
+    docs = table(spark, [(k, text, "a") for k, (_, text) in enumerate(texts)])
+    found = {r.doc_id: r.s for r in pii.find_personal_data(docs).select("doc_id", F.filter("spans", lambda s: s["kind"] == "iban").alias("s")).collect()}
+    for k, (number, text) in enumerate(texts):
+        assert (found[k][0].start, found[k][0].end) == (5, 5 + len(number)), text
+        assert len(found[k]) == 1 + text.endswith(" GB82WEST12345698765432")
+
+
 def whole_ids(text, end):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
