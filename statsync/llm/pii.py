@@ -1,8 +1,8 @@
 """Personal data in texts, found and masked with DataFrame functions.
 
 Regular expressions propose spans of each kind, checksums (Luhn for cards,
-mod 97 for bank accounts) and value ranges confirm them, and words just
-before a span raise its score.  Spans that reach MIN_SCORE count.
+mod 97 for bank accounts) and value ranges confirm them, and words near
+a span raise its score.  Spans that reach MIN_SCORE count.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ class Kind:
     confirmed: float = 0.0
     context: str = ""
     near_context: float = 0.0
+    #: Words directly before a span that name another sort of number; context beyond the match before it, or behind it, then does not count.
+    other: str = ""
 
 
 #: Characters of an account number, by the countries that use that length.
@@ -77,6 +79,7 @@ MORE_KINDS = [
         0.3,
         context=r"ssn|social security",
         near_context=0.4,
+        other=r"\b(?:order|invoice|item|part|serial|ticket)[^a-z0-9]*$",
     ),
     Kind(
         "local_phone",
@@ -89,7 +92,7 @@ MORE_KINDS = [
 KINDS = BASE_KINDS + MORE_KINDS
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
+_SPAN = "array<struct<start:int,end:int,value:string,before:string,around:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -118,20 +121,45 @@ def _confirmed(kind: str, value: Column) -> Column:
     return F.lit(False)
 
 
-def _place(text: Column, found: Column, pattern: str) -> Column:
-    """Start, end, value and preceding text of each match, from the texts between matches."""
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+def _place(text: Column, found: Column, kind: Kind) -> Column:
+    """Start, end, value and context of each match, from the texts between matches.
+
+    before is the text since the match before, around all text near the match on
+    both sides; both have at most CONTEXT_CHARS on a side and are in lower case.
+    """
+    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
     pairs = F.zip_with(gaps, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    behind = F.transform(found, lambda _: F.lit(""))
+    if kind.context:
+        behind = F.regexp_extract_all(text, F.lit(rf"{kind.pattern}(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+    matches = F.zip_with(
+        pairs, behind, lambda p, after: F.struct(p["gap"].alias("gap"), p["value"].alias("value"), after.alias("after"))
+    )
+    last = lambda part: F.right(part, F.lit(CONTEXT_CHARS))
+
+    def step(state: Column, match: Column) -> Column:
+        start = state["at"] + F.length(match["gap"])
+        end = start + F.length(match["value"])
+        ahead = last(F.concat(state["tail"], match["gap"])) if kind.context else F.lit("")
+        span = F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            match["value"].alias("value"),
+            F.lower(last(match["gap"])).alias("before"),
+            F.lower(F.concat(ahead, F.lit("\n"), match["after"])).alias("around"),
+        )
+        tail = last(F.concat(ahead, match["value"]))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(_SPAN).alias("spans"))
+    return F.aggregate(matches, nothing, step, lambda state: state["spans"])
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        before = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(pairs, nothing, step, lambda state: state["spans"])
+def _has_context(kind: Kind, span: Column) -> Column:
+    around = span["around"].rlike(kind.context)
+    if kind.other:
+        around = around & ~span["before"].rlike(kind.other)
+    return span["before"].rlike(kind.context) | around
 
 
 def _scored(kind: Kind, span: Column) -> Column:
@@ -139,7 +167,7 @@ def _scored(kind: Kind, span: Column) -> Column:
     if kind.confirmed:
         score = score + F.when(_confirmed(kind.name, span["value"]), kind.confirmed).otherwise(0.0)
     if kind.context:
-        score = score + F.when(span["before"].rlike(kind.context), kind.near_context).otherwise(0.0)
+        score = score + F.when(_has_context(kind, span), kind.near_context).otherwise(0.0)
     return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
 
@@ -158,7 +186,7 @@ def find_personal_data(docs: DataFrame, kinds: list[Kind] = KINDS, min_score: fl
     found = {f"_{k.name}": F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in kinds}
     # Most texts hold no match of a kind; they are not split.
     placed = {
-        f"_{k.name}": F.when(F.size(f"_{k.name}") > 0, _place(text, F.col(f"_{k.name}"), k.pattern)) for k in kinds
+        f"_{k.name}": F.when(F.size(f"_{k.name}") > 0, _place(text, F.col(f"_{k.name}"), k)) for k in kinds
     }
     scored = {f"_{k.name}": _accepted(k, F.col(f"_{k.name}"), min_score) for k in kinds}
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")

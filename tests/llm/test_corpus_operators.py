@@ -212,6 +212,22 @@ def test_account_numbers_end_before_the_words_behind_them(spark):
         assert len(found[k]) == 1 + text.endswith(" GB82WEST12345698765432")
 
 
+def test_context_counts_for_every_number_of_a_list(spark):
+    # Made-up numbers.
+    texts = {
+        "SSN: 123-45-6789, 987-65-4321 and 123-45-6780": 3,
+        "123-45-6789 is my social security number": 1,
+        "call 504-555-0100, 504-555-0101": 2,
+        "504-555-0100 (mobile)": 1,
+        "123-45-6789, 987-65-4321": 0,
+        "ssn" + " far" * 12 + " 123-45-6789": 0,
+        "ssn 123-45-6789, order 123-45-6780": 1,
+    }
+    docs = table(spark, [(k, text, "a") for k, text in enumerate(texts)])
+    found = {r.doc_id: r.n for r in pii.find_personal_data(docs).select("doc_id", F.size("spans").alias("n")).collect()}
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
 def whole_ids(text, end):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
