@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from statsync.llm import common
 
 MIN_SITES = 10
+#: Long lines are no chance matches, so fewer sites tell; one site may hold many of their copies.
+PASSAGE_SITES = 6
+PASSAGE_CHARS = 150
 #: Relative standard error of the sketches; 64 small registers for each line.
 SKETCH_ERROR = 0.14
 #: Estimates within so many standard errors of the threshold are counted exactly.
@@ -25,7 +28,7 @@ def _line_hash(line):
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """doc_id, site and line hash of every line that holds a word, once for each document."""
+    """doc_id, site, line hash and whether it is a long passage, of every line that holds a word, once for each document."""
     lines = F.array_distinct(F.split(F.coalesce("text", F.lit("")), "\n"))
     return (
         docs.select(
@@ -34,37 +37,40 @@ def line_table(docs: DataFrame) -> DataFrame:
             F.explode(lines).alias("line"),
         )
         .where(F.col("line").rlike(r"[^ \t-\r]"))
-        .select("doc_id", "site", _line_hash(F.col("line")).alias("line"))
+        .select("doc_id", "site", _line_hash(F.col("line")).alias("line"), (F.length("line") >= PASSAGE_CHARS).alias("passage"))
     )
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Lines on at least min_sites distinct sites, with the smallest doc_id that holds each."""
+    """Lines on at least min_sites distinct sites, passages on PASSAGE_SITES if that is less, with the smallest doc_id that holds each."""
     spread = lines.groupBy("line").agg(
         F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"),
         F.min("doc_id").alias("keeper"),
         F.min("site").alias("low"),
         F.max("site").alias("high"),
+        F.max("passage").alias("passage"),
     )
     # A line of one site needs no count, however rough its sketch.
     spread = spread.where("low < high").drop("low", "high")
     margin = NEAR * SKETCH_ERROR
-    lowest, highest = min_sites * (1 - margin), min_sites * (1 + margin)
+    needed = F.when(F.col("passage"), min(min_sites, PASSAGE_SITES)).otherwise(min_sites)
+    spread = spread.withColumn("needed", needed)
+    lowest, highest = F.col("needed") * (1 - margin), F.col("needed") * (1 + margin)
     near = spread.where(F.col("sites").between(lowest, highest))
     # Lines are first reduced to one row for each site, so a very common line is no large group here.
     counted = (
         lines.groupBy("line", "site")
         .agg(F.min("doc_id").alias("keeper"))
-        .join(near.select("line"), "line", "left_semi")
-        .groupBy("line")
+        .join(near.select("line", "needed"), "line")
+        .groupBy("line", "needed")
         .agg(F.count("*").alias("sites"), F.min("keeper").alias("keeper"))
-        .where(F.col("sites") >= min_sites)
+        .where(F.col("sites") >= F.col("needed"))
     )
-    return spread.where(F.col("sites") > highest).unionByName(counted).select("line", "keeper")
+    return spread.where(F.col("sites") > highest).select("line", "keeper").unionByName(counted.select("line", "keeper"))
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """docs with lines of min_sites or more sites taken out of every document but one.
+    """docs with lines of min_sites or more sites, and passages of PASSAGE_SITES, taken out of every document but one.
 
     The document with the smallest doc_id keeps such a line, so no text leaves
     the corpus.  All rows and columns stay; n_chars, if present, follows the

@@ -108,6 +108,15 @@ def test_shared_lines_stay_in_one_document(spark, odd, nothing):
     assert boilerplate.remove_shared_lines(nothing).count() == 0
 
 
+def test_passages_are_found_although_one_site_holds_many_copies(spark):
+    passage = " ".join(f"term{k}" for k in range(40))
+    # A third of the copies lies on one site, the others on seven.
+    rows = [(k, f"Own line {k}\n{passage}\nWell.", "hot" if k % 3 == 0 else f"site{k % 7}") for k in range(21)]
+    found = {r.doc_id: r.text for r in boilerplate.remove_shared_lines(table(spark, rows)).collect()}
+    assert found[0] == rows[0][1]
+    assert all(found[k] == f"Own line {k}\nWell." for k in range(1, 21))
+
+
 def test_fingerprints_link_like_a_comparison_of_all_pairs():
     draw = np.random.default_rng(3)
     centres = draw.integers(0, 1 << 63, 400, dtype=np.uint64)
