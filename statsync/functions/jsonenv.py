@@ -1,8 +1,8 @@
 """JSON checks and field extraction for API envelopes and manifests.
 
-Bodies are stored as text.  Every test here runs inside the JVM's JSON parser:
-get_json_object returns NULL for text that is not JSON, which separates
-truncated or non-JSON bodies from valid ones without a Python round trip.
+Bodies are stored as text.  `parsed` reads one into a variant, inside the JVM;
+the other functions take variants and tell objects, arrays and texts apart, so a
+text that merely looks like an object or an array never passes for one.
 """
 
 from __future__ import annotations
@@ -12,45 +12,36 @@ from pyspark.sql import functions as F
 
 from statsync.functions.text import INT_TEXT, col_of
 
-STRING_ARRAY = "array<string>"
 
+def parsed(body: Column | str) -> Column:
+    """The JSON value that the whole text holds, or NULL if it is not exactly one value.
 
-def parses_as_json(body: Column | str) -> Column:
-    """True when the text is one complete JSON value and nothing else (NULL text is not JSON).
-
-    The parser stops at the end of the first value, so the text also has to
-    read as a single element inside brackets.
+    JSON null is a value.  An object that names a member twice is not readable.
+    The parser ignores what follows a value, so the text is read once inside
+    brackets and once inside braces: only a single value fits into both.
     """
     b = col_of(body)
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    return F.coalesce(
-        (F.get_json_object(b, "$").isNotNull() | (F.btrim(b, F.lit(" \t\r\n")) == F.lit("null"))) & alone,
-        F.lit(False),
-    )
-
-
-def is_json_array(text: Column | str) -> Column:
-    """True when the text is a JSON array and nothing else."""
-    t = col_of(text)
-    return F.coalesce(F.json_array_length(t).isNotNull(), F.lit(False)) & parses_as_json(t)
+    in_brackets = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    in_braces = F.try_parse_json(F.concat(F.lit('{"value":'), b, F.lit("}")))
+    return F.when(in_braces.isNotNull(), F.try_variant_get(in_brackets, "$[0]", "variant"))
 
 
-def json_elements(text: Column | str) -> Column:
-    """Elements of a JSON array as raw JSON text (JSON null as NULL)."""
-    return F.from_json(col_of(text), STRING_ARRAY)
+def elements(value: Column | str, path: str = "$") -> Column:
+    """Elements of the array at a path, or NULL if there is no array."""
+    return F.try_variant_get(col_of(value), path, "array<variant>")
 
 
-def is_json_object_text(text: Column | str) -> Column:
-    """True when raw JSON text is an object."""
-    return F.coalesce(col_of(text).rlike(r"^\s*\{"), F.lit(False))
+def members(value: Column | str, path: str = "$") -> Column:
+    """Members of the object at a path, by name, or NULL if there is no object."""
+    return F.try_variant_get(col_of(value), path, "map<string,variant>")
 
 
-def json_field(text: Column | str, path: str) -> Column:
-    """A field by JSON path: strings unquoted, numbers and nested values as text."""
-    return F.get_json_object(col_of(text), path)
+def text_at(value: Column | str, path: str) -> Column:
+    """The text at a path; numbers as text; JSON null and absence give NULL."""
+    return F.try_variant_get(col_of(value), path, "string")
 
 
-def json_bigint(text: Column | str, path: str) -> Column:
-    """A JSON integer field as a bigint; JSON null, non-integers and absence give NULL."""
-    v = F.get_json_object(col_of(text), path)
+def bigint_at(value: Column | str, path: str) -> Column:
+    """The integer at a path as a bigint; JSON null, other values and absence give NULL."""
+    v = text_at(value, path)
     return F.when(v.rlike(INT_TEXT), v.try_cast("bigint"))

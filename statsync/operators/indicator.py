@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statsync.functions.jsonenv import (
-    is_json_array,
-    is_json_object_text,
-    json_bigint,
-    json_elements,
-    json_field,
-    parses_as_json,
-)
+from statsync.functions.jsonenv import bigint_at, elements, members, parsed, text_at
 from statsync.functions.text import lenient_int
 
 DEFAULT_BASE = "https://api.example.org/v2"
 
+#: An answer that names more pages, or a range of more years, is taken for a mistake.
+MAX_PAGES = 1_000_000
+MAX_YEARS = 10_000
+
 
 def request_url(base: str = DEFAULT_BASE) -> F.Column:
     """The request URL from country_code, indicator, date_range and page, inserted as stored.
@@ -43,55 +40,38 @@ def request_urls(requests: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
 
 
 def with_envelope(responses: DataFrame) -> DataFrame:
-    """Adds envelope_ok (a two-element array whose second element is an array) and records."""
-    body = F.col("body")
-    second = F.get_json_object(body, "$[1]")
-    ok = (
-        parses_as_json(body)
-        & is_json_array(body)
-        & (F.json_array_length(body) == 2)
-        & is_json_array(second)
-    )
-    return responses.withColumns(
-        {"envelope_ok": F.coalesce(ok, F.lit(False)), "records": F.when(ok, json_elements(second))}
-    )
+    """Adds doc, the parsed body, and records, the array of a well-formed envelope or NULL."""
+    two = F.size(elements("doc")) == 2
+    return responses.withColumn("doc", parsed("body")).withColumn("records", F.when(two, elements("doc", "$[1]")))
 
 
 def with_validity(responses: DataFrame) -> DataFrame:
-    """Adds valid (status 200 and a good envelope) and the first reason a response is invalid."""
-    env = with_envelope(responses)
-    body = F.col("body")
-    first = F.get_json_object(body, "$[0]")
-    api_message = (
-        is_json_array(body)
-        & is_json_object_text(first)
-        & F.coalesce(F.array_contains(F.json_object_keys(first), "message"), F.lit(False))
-    )
+    """Adds doc, records, valid (status 200 and a good envelope) and the first reason a response is invalid."""
     status_ok = F.coalesce(F.col("status") == 200, F.lit(False))
     reason = (
         F.when(~status_ok, F.lit("http_status"))
-        .when(~parses_as_json(body), F.lit("not_json"))
-        .when(F.col("envelope_ok"), F.lit(None).cast("string"))
-        .when(api_message, F.lit("api_message"))
+        .when(F.col("doc").isNull(), F.lit("not_json"))
+        .when(F.col("records").isNotNull(), F.lit(None).cast("string"))
+        .when(F.map_contains_key(members("doc", "$[0]"), "message"), F.lit("api_message"))
         .otherwise(F.lit("bad_envelope"))
     )
-    return env.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    return with_envelope(responses).withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
 def flatten_records(responses_with_records: DataFrame, keep: list[str]) -> DataFrame:
     """One row per JSON object in the records array, with country, date text and value."""
     exploded = responses_with_records.select(*keep, F.explode("records").alias("rec"))
-    return exploded.where(is_json_object_text("rec")).select(
+    return exploded.where(members("rec").isNotNull()).select(
         *keep,
-        json_field("rec", "$.country.value").alias("country"),
-        json_field("rec", "$.date").alias("year"),
-        json_bigint("rec", "$.value").alias("value"),
+        text_at("rec", "$.country.value").alias("country"),
+        text_at("rec", "$.date").alias("year"),
+        bigint_at("rec", "$.value").alias("value"),
     )
 
 
 def flatten_envelopes(responses: DataFrame) -> DataFrame:
     """Records of every well-formed envelope, whatever the status."""
-    env = with_envelope(responses).where(F.col("envelope_ok"))
+    env = with_envelope(responses).where(F.col("records").isNotNull())
     return flatten_records(env, ["response_id"]).select("response_id", "country", "year", "value")
 
 
@@ -112,11 +92,22 @@ def population_rows(responses: DataFrame, extra: list[str] | None = None) -> Dat
     return flat.withColumn("year", lenient_int(F.col("year"), trimmed=True))
 
 
-def further_pages(answers: DataFrame) -> DataFrame:
+def checked_first_pages(answers: DataFrame) -> DataFrame:
+    """First pages with validity and pages, the number of pages they name (1 if none).
+
+    One that names more than MAX_PAGES is invalid, with the reason page_count.
+    """
+    pages = F.coalesce(bigint_at("doc", "$[0].pages"), F.lit(1))
+    checked = with_validity(answers).withColumn("pages", pages)
+    reason = F.when(F.col("valid") & (F.col("pages") > MAX_PAGES), F.lit("page_count")).otherwise(F.col("reason"))
+    return checked.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def further_pages(checked: DataFrame) -> DataFrame:
     """Requests for the pages after the first, as many as each valid first page names."""
-    pages = json_bigint(F.get_json_object("body", "$[0]"), "$.pages")
-    more = with_validity(answers).where("valid").withColumn("pages", pages).where("pages > 1")
-    return more.select("country_code", "indicator", "date_range", F.explode(F.sequence(F.lit(2), "pages")).alias("page"))
+    more = checked.where("valid AND pages > 1")
+    pages = F.explode(F.sequence(F.lit(2), F.col("pages").cast("int"))).alias("page")
+    return more.select("country_code", "indicator", "date_range", pages)
 
 
 def latest_values(rows: DataFrame) -> DataFrame:
@@ -139,13 +130,15 @@ def backlog(responses: DataFrame) -> DataFrame:
     """Years asked for in any request whose newest answer holds no population.
 
     state is missing without an answer and unpublished when the newest one has no number.
+    A range of more than MAX_YEARS years asks for none.
     """
     span = F.split("date_range", ":")
     years = F.when(F.col("date_range").rlike("^[0-9]+:[0-9]+$"), span)
     lo, hi = years[0].try_cast("int"), years[1].try_cast("int")
+    sensible = (lo <= hi) & (hi.cast("bigint") - lo < MAX_YEARS)
     ranges = responses.groupBy("country_code", "date_range").agg(F.max("requested_at").alias("at"))
     asked = (
-        ranges.select("country_code", "at", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("year"))
+        ranges.select("country_code", "at", F.explode(F.when(sensible, F.sequence(lo, hi))).alias("year"))
         .groupBy("country_code", "year")
         .agg(F.max("at").alias("last_requested_at"))
     )

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statsync.functions.jsonenv import is_json_object_text, parses_as_json
+from statsync.functions.jsonenv import members, parsed, text_at
 from statsync.functions.text import (
     last_path_segment, lenient_bigint, path_segment_before_last, strip_enclosing_quotes,
 )
@@ -28,9 +28,6 @@ from statsync.operators.listing import DEFAULT_SUFFIXES, current_listing
 
 ADDED, UPDATED, UNCHANGED, SKIPPED, DELETED = "added", "updated", "unchanged", "skipped", "deleted"
 OBJECT_PREFIX = "mirror"
-MANIFEST_SCHEMA = (
-    "struct<files: map<string, struct<hash: string, size: string, last_modified: string>>>"
-)
 
 
 def object_key(directory: str = "directory", name: str = "name") -> F.Column:
@@ -70,29 +67,26 @@ def latest_states(states: DataFrame) -> DataFrame:
         "directory", F.col("best.state_id").alias("state_id"), F.col("best.written_at").alias("written_at")
     )
     bodies = states.select("directory", "state_id", "body").join(chosen, ["directory", "state_id"])
-    body = F.col("body")
-    readable = parses_as_json(body) & is_json_object_text(body) & is_json_object_text(
-        F.get_json_object(body, "$.files")
-    )
-    return bodies.select(
-        "directory", "state_id", "written_at", "body", F.coalesce(readable, F.lit(False)).alias("readable")
-    )
+    readable = members(parsed("body"), "$.files").isNotNull()
+    return bodies.select("directory", "state_id", "written_at", "body", readable.alias("readable"))
 
 
 def manifest_entries(states: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Entries of each directory's latest readable manifest.
 
+    Every member of its files gives a row; a member that is no object, or lacks
+    a field, gives NULLs and leaves the others as they are.
     Columns: directory, name, hash, size (bigint or NULL), last_modified (text as stored).
     `latest`, the result of `latest_states(states)`, saves recomputing it.
     """
     latest = (latest if latest is not None else latest_states(states)).where("readable")
-    files = F.from_json("body", MANIFEST_SCHEMA).getField("files")
+    files = members(parsed("body"), "$.files")
     return latest.select("directory", F.explode(files).alias("name", "e")).select(
         "directory",
         "name",
-        F.col("e.hash").alias("hash"),
-        lenient_bigint(F.col("e.size")).alias("size"),
-        F.col("e.last_modified").alias("last_modified"),
+        text_at("e", "$.hash").alias("hash"),
+        lenient_bigint(text_at("e", "$.size")).alias("size"),
+        text_at("e", "$.last_modified").alias("last_modified"),
     )
 
 
@@ -102,16 +96,18 @@ def corrupt_manifests(states: DataFrame, latest: DataFrame | None = None) -> Dat
     return latest.where(~F.col("readable")).select("directory", "state_id", "written_at")
 
 
-def untouched(pages: DataFrame, states: DataFrame) -> DataFrame:
+def untouched(pages: DataFrame, states: DataFrame, listing: DataFrame | None = None,
+              latest: DataFrame | None = None) -> DataFrame:
     """(directory, reason) of the directories that a mirror run leaves alone.
 
     empty_listing: the latest page lists no file a run would mirror, or there
     is no page.  corrupt_manifest: the latest manifest cannot be read.
+    `listing` and `latest`, results of `filtered_listing` and `latest_states`, save recomputing them.
     """
+    listing = listing if listing is not None else current_listing(pages, DEFAULT_SUFFIXES)
     known = pages.select(last_path_segment("url").alias("directory")).unionByName(states.select("directory"))
-    listed = current_listing(pages, DEFAULT_SUFFIXES).select("directory")
-    empty = known.distinct().join(listed, "directory", "left_anti")
-    corrupt = corrupt_manifests(states).select("directory")
+    empty = known.distinct().join(listing.select("directory"), "directory", "left_anti")
+    corrupt = corrupt_manifests(states, latest).select("directory")
     return empty.withColumn("reason", F.lit("empty_listing")).unionByName(
         corrupt.withColumn("reason", F.lit("corrupt_manifest"))
     )

@@ -34,7 +34,8 @@ def request_urls(spark: SparkSession, root: str, base: str = I.DEFAULT_BASE) ->
 REQUEST_KEYS = ("country_code", "indicator", "date_range", "page")
 
 
-def fetch_responses(requests: DataFrame, out_uri: str, transport=None, base: str = I.DEFAULT_BASE) -> DataFrame:
+def fetch_responses(requests: DataFrame, out_uri: str, transport=None, base: str = I.DEFAULT_BASE,
+                    contact: str | None = None) -> DataFrame:
     """Request every (country_code, indicator, date_range, page) row from the API, once.
 
     The answers are written to out_uri in the shape of stored responses, so
@@ -44,7 +45,7 @@ def fetch_responses(requests: DataFrame, out_uri: str, transport=None, base: str
     urls = requests.select(
         *[F.col(k).cast("string").alias(k) for k in REQUEST_KEYS], I.request_url(base).alias("url")
     ).where(F.col("url").isNotNull())
-    answers = versioned.write_once(fetch.fetch(urls, transport, keys=REQUEST_KEYS), out_uri)
+    answers = versioned.write_once(fetch.fetch(urls, transport, contact, keys=REQUEST_KEYS), out_uri)
     return answers.select(
         F.xxhash64(*REQUEST_KEYS, "fetched_at").alias("response_id"),
         "country_code", "indicator", "date_range", F.col("page").cast("int").alias("page"),
@@ -53,7 +54,8 @@ def fetch_responses(requests: DataFrame, out_uri: str, transport=None, base: str
     )
 
 
-def fetch_indicator(spark: SparkSession, root: str, transport=None, out_root: str | None = None) -> DataFrame:
+def fetch_indicator(spark: SparkSession, root: str, transport=None, out_root: str | None = None,
+                    contact: str | None = None) -> DataFrame:
     """Population rows (url, country, year, value) of every range ever asked for, requested anew from the API.
 
     All first pages are requested, then the further pages that they name.
@@ -62,9 +64,11 @@ def fetch_indicator(spark: SparkSession, root: str, transport=None, out_root: st
     """
     out_root = out_root or new_work_dir(spark, "indicator-fetch")
     wanted = _responses(spark, root).select("country_code", "indicator", "date_range").distinct()
-    first = fetch_responses(wanted.withColumn("page", F.lit(1)), storage.join(out_root, "first-pages"), transport)
-    more = fetch_responses(I.further_pages(first), storage.join(out_root, "further-pages"), transport)
-    answers = I.with_validity(first.unionByName(more))
+    first = fetch_responses(wanted.withColumn("page", F.lit(1)), storage.join(out_root, "first-pages"), transport,
+                            contact=contact)
+    first = I.checked_first_pages(first)
+    more = fetch_responses(I.further_pages(first), storage.join(out_root, "further-pages"), transport, contact=contact)
+    answers = first.drop("pages").unionByName(I.with_validity(more))
     if answers.where("valid").isEmpty():
         raise NoValidResponseError("no request of the indicator API succeeded")
     failed = answers.where("NOT valid").select("url", F.coalesce("error", "reason").alias("reason"))
@@ -94,7 +98,7 @@ def ingest_responses(responses: DataFrame, out_root: str, ts: datetime) -> dict[
     stamp = S.snapshot_stamp(ts)
     if storage.exists(storage.join(snapshots_root, f"{S.STAMP_PREFIX}{stamp}")):
         raise FileExistsError(f"snapshot {stamp} already exists under {snapshots_root}")
-    checked = I.with_validity(responses).drop("records")
+    checked = I.with_validity(responses)
     if checked.where("valid").isEmpty():
         raise NoValidResponseError("no valid indicator response; nothing written")
     written = Observation("indicator_ingest")

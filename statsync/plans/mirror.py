@@ -180,6 +180,7 @@ class MirrorRun:
     deletes: DataFrame
     manifest: DataFrame
     states: DataFrame
+    untouched: DataFrame
     store_root: str
     state_root: str
     counts: dict
@@ -248,6 +249,8 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
 
     What a run writes and deletes is recorded under work_dir, so the next run
     there knows it even if `inputs.objects` is an older list of the store.
+    Directories that the run leaves alone are listed with the reason in its
+    folder and in the result's `untouched`.
     """
     store_root = store_root or storage.join(work_dir, "store")
     state_root = state_root or storage.join(work_dir, "states")
@@ -265,6 +268,7 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
     observed = Observation("mirror_plan")
     latest = _materialise(M.latest_states(states), storage.join(run_dir, "latest-manifests"))
     listing = _materialise(M.filtered_listing(inputs.pages), storage.join(run_dir, "listing"))
+    untouched = _materialise(M.untouched(inputs.pages, states, listing, latest), storage.join(run_dir, "untouched"))
     digests = stored_digests(spark, inputs.fetches, storage.join(work_dir, "digests"))
     plan = M.plan_sync(listing, digests, objects, states, latest=latest).observe(
         observed, *[F.count_if(F.col("action") == a).alias(a) for a in (M.ADDED, M.UPDATED, M.UNCHANGED,
@@ -311,7 +315,7 @@ def run_mirror(spark: SparkSession, inputs: MirrorInputs, work_dir: str,
         "body",
     )
     new_states.write.parquet(storage.join(state_root, f"run={run_id}"))
-    return MirrorRun(plan, writes, deletes, manifest, read_states(spark, inputs.states, state_root),
+    return MirrorRun(plan, writes, deletes, manifest, read_states(spark, inputs.states, state_root), untouched,
                      store_root, state_root, counts)
 
 

@@ -4,20 +4,20 @@ Requests are rows (directory, name, url); downloading happens inside Spark
 tasks with `mapInPandas`, so a failure affects only its own row and the work
 spreads over the cluster.  The transport is a plain function, which keeps the
 job testable without a network: the default transport does real HTTP with an
-identifying User-Agent and a timeout (`make_http_transport`); `record` makes one that answers from stored rows.
+identifying User-Agent and a timeout (`make_http_transport`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.functions.html import is_unsafe_name
-from statsync.sources import storage
 
-DEFAULT_USER_AGENT = "statsync-mirror/0.1 (dataset mirror; contact the operator of this job)"
+#: Session setting that says whom a server's operators can reach about the requests, such as a mail address.
+CONTACT_SETTING = "spark.statsync.contact"
 DEFAULT_TIMEOUT = 60.0
 RESULT_FIELDS = "url string, status int, content binary, error string, fetched_at timestamp"
 
@@ -60,6 +60,17 @@ def make_http_transport(retries: int = 2, backoff: float = 1.0) -> Transport:
     return http_transport
 
 
+def user_agent(spark: SparkSession, contact: str | None = None) -> str:
+    """The User-Agent of all requests; it holds the contact given, or else that of the session.
+
+    Statistics servers refuse requests that do not say whom to contact, so it is an error to have none.
+    """
+    contact = contact or spark.conf.get(CONTACT_SETTING, None)
+    if not contact:
+        raise ValueError(f"pass a contact, or set {CONTACT_SETTING}: servers must know whom to reach about the requests")
+    return f"statsync-mirror/0.1 ({contact})"
+
+
 def file_requests(listing: DataFrame) -> DataFrame:
     """One request per listed file: directory, name and the file URL (directory URL + name)."""
     return listing.where(~is_unsafe_name("name")).select(
@@ -68,19 +79,20 @@ def file_requests(listing: DataFrame) -> DataFrame:
 
 
 def fetch(requests: DataFrame, transport: Transport | None = None,
-          user_agent: str = DEFAULT_USER_AGENT, timeout: float = DEFAULT_TIMEOUT,
+          contact: str | None = None, timeout: float = DEFAULT_TIMEOUT,
           partitions: int | None = None, max_batch_bytes: int = 64 << 20,
           keys: tuple[str, ...] = ("directory", "name")) -> DataFrame:
     """Download every requested URL inside tasks, spread over `partitions` of them (by default one per core).
 
     Every action on the result requests anew, so write it once before use.
 
+    `contact` tells the server's operators whom to reach (see `user_agent`).
     `keys` are string columns carried through to identify each request.
     Output batches are cut at about max_batch_bytes of content, so a task never
     holds many large downloads at once.
     """
     keys = tuple(keys)
-    headers = {"User-Agent": user_agent}
+    headers = {"User-Agent": user_agent(requests.sparkSession, contact)}
     transport = transport or make_http_transport()
     requests = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
 
@@ -109,45 +121,3 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
 
     schema = ", ".join([f"{k} string" for k in keys] + [RESULT_FIELDS])
     return requests.select(*keys, "url").mapInPandas(run, schema)
-
-
-BUCKETS = 16
-
-
-def record(answers: DataFrame, folder: str) -> Transport:
-    """Store answers (url, status, content, error; one for each url) and return a transport that gives them.
-
-    It stands in for a server that cannot be reached, or repeats a past download.
-    """
-    bucket = F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(BUCKETS)).alias("bucket")
-    rows = answers.select("url", "status", "content", "error", bucket).repartition("bucket")
-    rows.sortWithinPartitions("bucket", "url").write.partitionBy("bucket").parquet(folder)
-    return recorded_transport(folder)
-
-
-def recorded_transport(folder: str) -> Transport:
-    """A transport that answers from a folder written by `record`; other URLs get an error."""
-    buckets = BUCKETS
-    fs, root = storage.resolve(folder)
-
-    def transport(url: str, headers: dict, timeout: float) -> tuple:
-        import zlib
-
-        import pyarrow.dataset as ds
-        import pyarrow.fs as pafs
-
-        path = f"{root}/bucket={zlib.crc32(url.encode()) % buckets}"
-        if fs.get_file_info(path).type != pafs.FileType.NotFound:
-            stored = ds.dataset(path, filesystem=fs, format="parquet")
-            for row in stored.to_table(filter=ds.field("url") == url).to_pylist():
-                return row["status"], row["content"], row["error"]
-        return None, None, "no recorded answer"
-
-    return transport
-
-
-def latest_answers(downloads: DataFrame) -> DataFrame:
-    """The latest stored download of every URL (greatest fetched_at, a tie to the greater fetch_id)."""
-    best = F.max(F.struct("fetched_at", "fetch_id")).alias("best")
-    chosen = downloads.select("url", "fetched_at", "fetch_id").groupBy("url").agg(best).select("best.fetch_id")
-    return downloads.select("fetch_id", "url", "status", "content", "error").join(chosen, "fetch_id").drop("fetch_id")

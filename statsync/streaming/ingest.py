@@ -18,9 +18,9 @@ def start_ingest(spark: SparkSession, source_uri: str, out_root: str, checkpoint
     """Each micro-batch writes its rows and its quarantine once, keyed by batch id."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = I.with_validity(batch).persist()
+        checked = I.with_validity(batch).drop("doc", "records").persist()
         try:
-            rows = I.population_rows(checked.drop("valid", "reason", "envelope_ok", "records"))
+            rows = I.population_rows(checked.drop("valid", "reason"))
             versioned.commit_batch(rows.select(*INGEST_COLUMNS), storage.join(out_root, "rows"), batch_id)
             bad = checked.where("not valid").select("response_id", "country_code", "status", "reason")
             versioned.commit_batch(bad, storage.join(out_root, "quarantine"), batch_id)

@@ -151,7 +151,7 @@ def test_fetch_responses_feed_the_ingest(spark, workdir):
 
     requests = spark.createDataFrame([("XLD", "DEMO.POP.TOT", "2001:2002", 1), ("XLD", "DEMO.POP.TOT", "2001:2002", 2)],
                                      "country_code string, indicator string, date_range string, page int")
-    answers = PI.fetch_responses(requests, os.path.join(workdir, "answers"), transport)
+    answers = PI.fetch_responses(requests, os.path.join(workdir, "answers"), transport, contact="team@example.org")
     assert sorted(r.status for r in answers.collect()) == [200, 500]
     assert answers.columns == ["response_id", "country_code", "indicator", "date_range", "page",
                                "requested_at", "status", "body", "url", "error"]
@@ -179,14 +179,50 @@ def test_half_written_snapshots_are_invisible(spark, workdir):
         S.read_latest_snapshot(spark, workdir)
 
 
-def test_text_after_json_is_not_json(spark):
-    from statsync.functions.jsonenv import is_json_array, parses_as_json
+def test_only_whole_strict_json_counts(spark):
+    from pyspark.sql import functions as F
+
+    from statsync.functions.jsonenv import elements, members, parsed
+
+    arrays, objects = ["[1, [2]]"], [' {"a": "]"}\n']
+    others = ["null", '"[]"', '"{}"', "7"]
+    broken = ["[1] trailing", "[1]]", '{"a": 1}{"b": 2}', '{"a": 1}, 2', '{"a": 1}}', "", " ", "[1, 2", "{'a': 1}",
+              '["\t"]', '{"a": 1, "a": 2}', None]
+    df = spark.createDataFrame([(t,) for t in arrays + objects + others + broken], "t string").withColumn("v", parsed("t"))
+    found = df.select("t", F.isnotnull("v").alias("json"), F.isnotnull(elements("v")).alias("array"),
+                      F.isnotnull(members("v")).alias("object")).collect()
+    assert {r.t for r in found if not r.json} == set(broken)
+    assert [r.t for r in found if r.array] == arrays and [r.t for r in found if r.object] == objects
+
+
+def test_texts_that_look_like_records_are_no_records(spark):
+    bodies = ['[{}, "[{\\"date\\":\\"2015\\",\\"value\\":5}]"]', '[{}, ["{\\"date\\":\\"2015\\"}", {"date": "2016", "value": 6}]]',
+              '["{\\"message\\": 1}", null]']
+    rows = spark.createDataFrame([(i, "X", "P", "2015:2016", 1, T0, 200, b) for i, b in enumerate(bodies)], SCHEMA)
+    assert [(r.response_id, r.year, r.value) for r in I.flatten_envelopes(rows).collect()] == [(1, "2016", 6)]
+    assert {r.response_id: r.reason for r in I.error_responses(rows).collect()} == {0: "bad_envelope", 2: "bad_envelope"}
+
+
+def test_absurd_page_counts_fail_and_others_are_followed(spark, workdir):
+    answers = {"AAA": b'[{"pages": 2}, [{"date": "2015", "value": 5}]]',  # made up for the test
+               "BBB": b'[{"pages": 99999999999}, [{"date": "2015", "value": 6}]]'}
+
+    def transport(url, headers, timeout):
+        assert "team@example.org" in headers["User-Agent"]
+        return 200, next(body for code, body in answers.items() if code in url), None
+
+    root = os.path.join(workdir, "tables")
+    asked = [(1, c, "P", "2015:2015", 1, T0, 200, None) for c in answers]
+    spark.createDataFrame(asked, SCHEMA).write.parquet(os.path.join(root, "api_responses.parquet"))
+    rows = PI.fetch_indicator(spark, root, transport, os.path.join(workdir, "out"), contact="team@example.org").collect()
+    assert sorted((r.url[-6:], r.value) for r in rows) == [("page=1", 5), ("page=2", 5)]
+    failed = spark.read.parquet(os.path.join(workdir, "out", "failed")).collect()
+    assert [("BBB" in r.url, r.reason) for r in failed] == [(True, "page_count")]
+
 
-    texts = ['[1, [2]]', ' {"a": "]"}\n', '[1] trailing', '{"a": 1}{"b": 2}', '{"a": 1}, 2', "", " ", "null", '[1, 2', None]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    found = df.select(parses_as_json("t").alias("json"), is_json_array("t").alias("array")).collect()
-    assert [r.json for r in found] == [True, True, False, False, False, False, False, True, False, False]
-    assert [r.array for r in found] == [True] + [False] * 9
+def test_a_range_of_absurdly_many_years_asks_for_none(spark):
+    rows = [(1, "X", "P", "0:2000000000", 1, T0, 200, None), (2, "X", "P", "2015:2015", 1, T0, 200, None)]
+    assert [r.year for r in I.backlog(spark.createDataFrame(rows, SCHEMA)).collect()] == [2015]
 
 
 def test_backlog_lists_asked_years_without_a_population(spark):

@@ -189,3 +189,23 @@ def test_listing_dates_parse_in_utc_in_any_spacing(spark):
     assert got == [dt.datetime(2021, 5, 22, 2, 10), dt.datetime(2020, 11, 3, 23, 59), None]
     back = df.select(format_listing_date(parse_listing_date("t")).alias("s")).collect()
     assert [r.s for r in back] == ["5/22/2021 2:10 AM", "11/3/2020 11:59 PM", None]
+
+
+def test_odd_manifest_members_harm_no_others(spark, workdir):
+    i = inputs(spark)
+    old = {"hash": md5(b"a"), "size": "1", "last_modified": "5/22/2021   2:10 AM"}
+    # made up for the test: a number and a text that looks like an entry stand among the entries
+    files = {"fail.txt": old, "gone.txt": old, "z.txt": 7, "y.txt": json.dumps(old), "x.txt": {"size": None}}
+    states = spark.createDataFrame(
+        [(100, "d", T0, json.dumps({"files": files})), (101, "t", T0, '{"files":"{}"}')],
+        "state_id bigint, directory string, written_at timestamp, body string")
+    entries = {r.name: (r.hash, r.size) for r in M.manifest_entries(states).collect()}
+    assert entries == {"fail.txt": (md5(b"a"), 1), "gone.txt": (md5(b"a"), 1), "z.txt": (None, None),
+                       "y.txt": (None, None), "x.txt": (None, None)}
+    assert [r.directory for r in M.corrupt_manifests(states).collect()] == ["t"]
+    run = MJ.run_mirror(spark, MJ.MirrorInputs(i.pages, i.fetches, i.objects, states), workdir)
+    assert {n for n, a in actions(run.plan).items() if a == "deleted"} == {"gone.txt", "x.txt", "y.txt", "z.txt"}
+    kept = {r.name: r.hash for r in run.manifest.collect()}
+    assert kept["fail.txt"] == md5(b"a") and "gone.txt" not in kept
+    assert sorted((r.directory, r.reason) for r in run.untouched.collect()) == [
+        ("e", "empty_listing"), ("t", "corrupt_manifest"), ("t", "empty_listing")]

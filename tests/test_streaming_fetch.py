@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from statsync.operators import listing as L
 from statsync.plans.observations import CURRENT_SCHEMA
 from statsync.sources import fetch, parts, versioned
@@ -92,7 +94,7 @@ def test_reports_refresh_per_snapshot_key(spark, workdir):
 
 def test_fetch_isolates_failures_and_sends_user_agent(spark):
     def transport(url, headers, timeout):  # made up for the test: answers without a network
-        assert headers["User-Agent"].startswith("statsync")
+        assert "team@example.org" in headers["User-Agent"]
         if url.endswith("bad.txt"):
             raise OSError("connection reset")
         return 200, url.encode(), None
@@ -100,20 +102,21 @@ def test_fetch_isolates_failures_and_sends_user_agent(spark):
     listing = spark.createDataFrame(
         [("d", "https://h/pub/series/d/", "a.txt"), ("d", "https://h/pub/series/d/", "bad.txt"),
          ("d", "https://h/pub/series/d/", "../x.txt")], "directory string, url string, name string")
-    got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing), transport).collect()}
+    got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing), transport, "team@example.org").collect()}
     assert got["a.txt"] == (200, b"https://h/pub/series/d/a.txt", None)
     assert got["bad.txt"][0] is None and "connection reset" in got["bad.txt"][2]
     assert "../x.txt" not in got
 
 
-def test_recorded_answers_come_from_the_latest_download(spark, workdir):
-    requests = spark.createDataFrame([("d", "a", "u/a"), ("d", "b", "u/b")], "directory string, name string, url string")
-    recorded = spark.createDataFrame(
-        [(1, "u/a", T1, 200, b"old", None), (2, "u/a", T2, 200, b"new", None)],
-        "fetch_id bigint, url string, fetched_at timestamp, status int, content binary, error string")
-    transport = fetch.record(fetch.latest_answers(recorded), os.path.join(workdir, "recorded"))
-    got = {r.name: (r.content, r.error) for r in fetch.fetch(requests, transport).collect()}
-    assert got == {"a": (b"new", None), "b": (None, "no recorded answer")}
+def test_requests_say_whom_to_contact(spark):
+    with pytest.raises(ValueError, match="contact"):
+        fetch.user_agent(spark)
+    spark.conf.set(fetch.CONTACT_SETTING, "data@example.org")  # made up for the test
+    try:
+        assert "data@example.org" in fetch.user_agent(spark)
+        assert "other@example.org" in fetch.user_agent(spark, "other@example.org")
+    finally:
+        spark.conf.unset(fetch.CONTACT_SETTING)
 
 
 def test_listing_guard_blocks_error_pages(spark):
@@ -167,6 +170,6 @@ def test_http_transport_reads_urls_and_reports_failures(spark, workdir):
     listing = spark.createDataFrame(
         [("d", f"file://{workdir}/", "a b.txt"), ("d", f"file://{workdir}/", "missing.txt")],
         "directory string, url string, name string")
-    got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing)).collect()}
+    got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing), contact="team@example.org").collect()}
     assert got["a b.txt"] == (200, b"payload", None)
     assert got["missing.txt"][1] is None and got["missing.txt"][2]
