@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from statsync.llm import (
     boilerplate,
     common,
+    divergence,
     language,
     packing,
     pieces,
     pii,
     quality,
+    scoring,
     simhash,
     token_files,
     toxicity,
@@ -109,3 +111,24 @@ def quality_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return boilerplate.remove_shared_lines(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets the vocabulary of each source apart from the others of its language."""
+    return divergence.divergences(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by a model that learns from nine tenths of them."""
+    docs = read_table(spark, tables_dir, DOCUMENTS)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = scoring.fit(docs.where(~held_out))
+    return scoring.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
