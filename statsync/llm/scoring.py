@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,6 +191,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return common.saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """Words by falling count, as many as fit: at most `limit`, and all or none of those with about the same count.
+
+    The driver gets the number of words at each height first, and then only the words above the cut.
+    """
+    height = F.floor(F.log2("n") * 64)
+    heights = counts.groupBy(height.alias("height")).agg(F.count("*").alias("words")).toPandas().sort_values("height", ascending=False)
+    fitting = heights["height"][heights["words"].cumsum() <= limit]
+    cut = int(fitting.min()) if len(fitting) else None
+    return counts.where(height >= F.lit(cut)).toPandas().sort_values(["n", "word"], ascending=[False, True])
+
+
 def _as_rows(held: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
 
@@ -213,14 +226,13 @@ def fit(docs: DataFrame) -> WordModel:
     """A model of all words of docs.
 
     Its tables and its training cover every document.  The driver receives the
-    KNOWN_WORDS most frequent words and one averaged network, whatever the
+    most frequent words, at most KNOWN_WORDS, and one averaged network, whatever the
     number of documents.
     """
     counts = count_words(docs)
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_end = F.length("word") == 0
-    short = counts.where(~is_end & (F.length("word") <= KNOWN_WORD_BYTES))
-    top = short.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    top = most_frequent(counts.where(~is_end & (F.length("word") <= KNOWN_WORD_BYTES)), KNOWN_WORDS)
     ends = counts.where(is_end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = [END, *map(bytes, top["word"])]
     frequent_counts = np.array([ends, *top["n"]], dtype=np.int64)
