@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statsync.plans import indicator, listing, mirror, observations, population, reports
+from statsync.plans import deltas, indicator, listing, mirror, observations, population, releases, reports
 from statsync.streaming import arrivals, ingest
 from statsync.streaming import observations as stream_observations
 
-MODULES = [observations, reports, population, indicator, listing, mirror, stream_observations, ingest, arrivals]
+MODULES = [observations, reports, population, indicator, listing, mirror, releases, deltas, stream_observations, ingest, arrivals]
 
 
 def jobs() -> dict[str, object]:

@@ -140,3 +140,20 @@ def population_join(obs: DataFrame, indicator: DataFrame,
         right_rows=indicator_rows,
     )
     return joined.select("series_id", "year", "period", "value", "Population")
+
+
+def population_as_of(obs: DataFrame, indicator: DataFrame) -> DataFrame:
+    """Every observation row with the newest population of its year or before, and that population's year.
+
+    Of a year that occurs more than once the greatest value counts; no later
+    year is ever used.  One ordered pass over the distinct years of both sides
+    finds each year's population; rows then meet it by equality.
+    """
+    known = indicator.where("year IS NOT NULL AND value IS NOT NULL").groupBy("year").agg(F.max("value").alias("Population"))
+    known = known.select("year", F.struct(F.col("year").alias("population_year"), "Population").alias("p"))
+    asked = obs.where("year IS NOT NULL").select("year").distinct().withColumn("p", F.lit(None).cast(known.schema["p"].dataType))
+    # A year that both sides have appears twice; the pass sees its population at both places.
+    so_far = F.last("p", ignorenulls=True).over(Window.orderBy("year").rangeBetween(Window.unboundedPreceding, 0))
+    found = known.unionByName(asked).select(F.col("year").alias("as_of"), so_far.alias("p")).where("p IS NOT NULL").distinct()
+    joined = joins.left_join_small(obs.select("series_id", "year", "period", "value"), found, left_key="year", right_key="as_of")
+    return joined.select("series_id", "year", "period", "value", "p.Population", "p.population_year")

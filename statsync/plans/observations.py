@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.operators import observations as O
+from statsync.operators import sketches as K
 from statsync.operators.clean import trim_strings
 from statsync.sources import parts, storage, versioned
 from statsync.sources.tables import OBSERVATIONS, new_work_dir, read_table
@@ -138,6 +141,23 @@ def observations_upsert(spark: SparkSession, root: str, table_root: str | None =
     return merge_into_current(spark, table_root, cleaned_observations(spark, root)).select(*UPSERT_COLUMNS)
 
 
+def summarise_loads(spark: SparkSession, obs: DataFrame, table_root: str) -> DataFrame:
+    """Save a summary of every load in obs that has none yet, and return all summaries.
+
+    A load has to be complete when it is summarised; a later call does not read it again.
+    """
+    known = versioned.read_batches(spark, table_root, K.SUMMARY_SCHEMA)
+    new = obs.join(known.select("load_id"), "load_id", "left_anti")
+    versioned.commit_batch(K.summaries(new), table_root, uuid.uuid4().hex)
+    return versioned.read_batches(spark, table_root, K.SUMMARY_SCHEMA)
+
+
+def load_sketches(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """At every load, the loads, rows, distinct series and median value of the year up to it."""
+    table_root = table_root or new_work_dir(spark, "load-summaries")
+    return K.trailing_windows(summarise_loads(spark, cleaned_observations(spark, root), table_root))
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 # Each statement states a job's result over views named like the input tables.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statsync.operators import population as P
+from statsync.operators import quality
 from statsync.operators import reports as R
 from statsync.operators.observations import QUARTERS, newest_per_key
 from statsync.plans.observations import (
@@ -84,6 +85,22 @@ def population_year_join(spark: SparkSession, root: str, country: str = DEFAULT_
     return R.population_join(cleaned_observations(spark, root), ind, indicator_rows=n)
 
 
+def population_as_of(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Every observation row with the newest population known for its year or before."""
+    ind, _ = country_indicator(spark, root, country)
+    return R.population_as_of(cleaned_observations(spark, root), ind)
+
+
+def suspect_values(spark: SparkSession, root: str) -> DataFrame:
+    """Current values so far from their neighbours that someone should check them."""
+    return quality.suspects(newest_per_key(cleaned_observations(spark, root)))
+
+
+def series_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Years across which a series should not be compared, and how far it jumps there."""
+    return quality.level_shifts(newest_per_key(cleaned_observations(spark, root)))
+
+
 def year_over_year_change(spark: SparkSession, root: str) -> DataFrame:
     """Percentage change of every series against the same period of the year before."""
     return R.year_over_year(newest_per_key(cleaned_observations(spark, root)))
@@ -221,3 +238,30 @@ FROM ({POPULATION_YEAR_JOIN_SQL})
 WHERE series_id IS NOT NULL AND value IS NOT NULL AND Population IS NOT NULL
 GROUP BY series_id
 """
+
+POPULATION_AS_OF_SQL = f"""
+WITH known AS (
+  SELECT year, max(value) AS value FROM ({LATEST_SNAPSHOT_ROWS_SQL})
+  WHERE country = 'Veltoria' AND year IS NOT NULL AND value IS NOT NULL GROUP BY year)
+SELECT o.series_id, o.year, o.period, o.value, k.value AS Population, k.year AS population_year
+FROM ({CLEANED_OBSERVATIONS_SQL}) o ASOF LEFT JOIN known k ON o.year >= k.year
+"""
+
+SUSPECT_VALUES_SQL = f"""
+WITH ranked AS (
+  SELECT *, rank() OVER (PARTITION BY series_id, year, period ORDER BY loaded_at DESC, load_id DESC) AS r
+  FROM ({CLEANED_OBSERVATIONS_SQL})
+  WHERE series_id IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL),
+newest AS (
+  SELECT series_id, year, period, max(value) AS value FROM ranked WHERE r = 1 GROUP BY ALL HAVING max(value) IS NOT NULL),
+near AS (
+  SELECT y.series_id, y.year, n.value
+  FROM (SELECT DISTINCT series_id, year FROM newest) y
+  JOIN newest n ON n.series_id = y.series_id AND n.year <> y.year AND n.year BETWEEN y.year - 2 AND y.year + 2),
+middle AS (SELECT series_id, year, median(value) AS expected FROM near GROUP BY ALL HAVING count(*) >= 8),
+limits AS (
+  SELECT series_id, year, expected, median(abs(value - expected)) AS spread
+  FROM near JOIN middle USING (series_id, year) GROUP BY ALL)
+SELECT series_id, year, period, value, expected, spread
+FROM newest JOIN limits USING (series_id, year) WHERE abs(value - expected) > 10 * spread
+"""
