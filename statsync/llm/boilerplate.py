@@ -80,22 +80,24 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     """
     lines = common.saved(line_table(docs), "lines")
     shared = common.saved(shared_lines(lines, min_sites), "shared-lines")
+    docs = docs.drop("n_removed_lines")
+    doc, gone, rest = common.unused_names(docs, "_doc", "_lines", "_left")
     removals = (
         lines.join(shared, "line")
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_set("line").alias("_lines"))
+        .groupBy(F.col("doc_id").alias(doc))
+        .agg(F.collect_set("line").alias(gone))
     )
-    hit = F.col("_lines").isNotNull() & F.col("text").isNotNull()
+    hit = F.col(gone).isNotNull() & F.col("text").isNotNull()
     parts = F.split("text", "\n")
-    left = F.filter(parts, lambda x: ~F.array_contains(F.col("_lines"), _line_hash(x)))
-    out = docs.drop("n_removed_lines").join(removals, F.col("doc_id") == F.col("_doc"), "left")
-    out = out.withColumn("_left", F.when(hit, left)).withColumns(
+    left = F.filter(parts, lambda x: ~F.array_contains(F.col(gone), _line_hash(x)))
+    out = docs.join(removals, F.col("doc_id") == F.col(doc), "left")
+    out = out.withColumn(rest, F.when(hit, left)).withColumns(
         {
-            "n_removed_lines": F.when(hit, F.size(parts) - F.size("_left")).otherwise(0).cast("long"),
-            "text": F.when(hit, F.array_join("_left", "\n")).otherwise(F.col("text")),
+            "n_removed_lines": F.when(hit, F.size(parts) - F.size(rest)).otherwise(0).cast("long"),
+            "text": F.when(hit, F.array_join(rest, "\n")).otherwise(F.col("text")),
         }
     )
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return out.drop("_doc", "_lines", "_left")
+    return out.drop(doc, gone, rest)

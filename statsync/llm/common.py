@@ -65,3 +65,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The given column names, each with as many underscores behind it as make it new to df."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+        taken.add(name.lower())
+    return found

@@ -106,7 +106,10 @@ def _packed(rows: DataFrame, part: Column, extra: str = "") -> DataFrame:
 
 
 def _search(anchors: DataFrame, shards: DataFrame, n_shards: int, find: Callable, schema: str, extra: str = "") -> DataFrame:
-    """find(anchor block, shard) for every block of anchors and every shard, each pair in a row of its own."""
+    """find(anchor block, shard) for every block of anchors and every shard, each pair in a row of its own.
+
+    Shards are dealt to as many tasks, however few bytes they hold.
+    """
     blocks = max(1, math.ceil(anchors.count() / ANCHOR_BLOCK))
     packed = _packed(anchors, F.pmod(F.xxhash64("id"), F.lit(blocks)), extra)
     renamed = packed.select("size", *[F.col(c).alias(f"anchor_{c}") for c in packed.columns if c not in ("size", "part")])
@@ -117,7 +120,8 @@ def _search(anchors: DataFrame, shards: DataFrame, n_shards: int, find: Callable
             for row in frame.itertuples(index=False):
                 yield from find(row)
 
-    return every_shard.join(shards, ["size", "part"]).mapInPandas(run, schema)
+    sides = [side.repartition(n_shards, "size", "part") for side in (every_shard, shards)]
+    return sides[0].join(sides[1], ["size", "part"]).mapInPandas(run, schema)
 
 
 def _scores(row) -> Iterator[tuple[int, np.ndarray]]:

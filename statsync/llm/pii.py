@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statsync.llm import common
+
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 
@@ -183,15 +185,15 @@ def find_personal_data(docs: DataFrame, kinds: list[Kind] = KINDS, min_score: fl
     named spans is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    found = {f"_{k.name}": F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in kinds}
+    docs = docs.drop("spans")
+    named = list(zip(common.unused_names(docs, *[f"_{k.name}" for k in kinds]), kinds, strict=True))
+    found = {c: F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for c, k in named}
     # Most texts hold no match of a kind; they are not split.
-    placed = {
-        f"_{k.name}": F.when(F.size(f"_{k.name}") > 0, _place(text, F.col(f"_{k.name}"), k)) for k in kinds
-    }
-    scored = {f"_{k.name}": _accepted(k, F.col(f"_{k.name}"), min_score) for k in kinds}
+    placed = {c: F.when(F.size(c) > 0, _place(text, F.col(c), k)) for c, k in named}
+    scored = {c: _accepted(k, F.col(c), min_score) for c, k in named}
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    spans = F.concat(*[F.coalesce(f"_{k.name}", none) for k in kinds])
-    out = docs.drop("spans").withColumns(found).withColumns(placed).withColumns(scored).withColumn("spans", spans)
+    spans = F.concat(*[F.coalesce(c, none) for c, _ in named])
+    out = docs.withColumns(found).withColumns(placed).withColumns(scored).withColumn("spans", spans)
     return out.drop(*found)
 
 
@@ -206,7 +208,8 @@ def mask_personal_data(docs: DataFrame, kinds: list[Kind] = KINDS, min_score: fl
     Overlapping spans become one tag.  Rows and columns stay as they are, a
     null text stays null, and n_chars, if present, follows a changed text.
     """
-    marked = find_personal_data(docs, kinds, min_score)
+    (own,) = common.unused_names(docs, "_spans")
+    marked = find_personal_data(docs.withColumnRenamed("spans", own), kinds, min_score)
     ordered = F.array_sort(
         F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
@@ -224,4 +227,4 @@ def mask_personal_data(docs: DataFrame, kinds: list[Kind] = KINDS, min_score: fl
     out = marked.withColumns(changes)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(hit, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return out.drop("spans")
+    return out.drop("spans").withColumnRenamed(own, "spans").select(docs.columns)

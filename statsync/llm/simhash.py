@@ -224,5 +224,6 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MA
     Rows that share a doc_id are one document and stay together, as do rows with a null doc_id.
     """
     found = near_duplicates(docs, shingle_words, bits)
-    removed = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(removed, F.col("doc_id") == F.col("_doc"), "left_anti")
+    (doc,) = common.unused_names(docs, "_doc")
+    removed = found.where("doc_id <> component_id").select(F.col("doc_id").alias(doc)).distinct()
+    return docs.join(removed, F.col("doc_id") == F.col(doc), "left_anti")

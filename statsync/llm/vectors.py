@@ -170,6 +170,16 @@ def index(vectors: DataFrame, top: int, shard_rows: int = SHARD_ROWS) -> DataFra
     return common.saved(dealt.groupBy("size", "shard").applyInPandas(build, schema), "vector-index")
 
 
+def meetings(shards: DataFrame, packed: DataFrame) -> DataFrame:
+    """Every block of queries beside every shard of its vector size, as rows of packed vectors.
+
+    A shard is searched in a task of its own, however few bytes the shards hold.
+    """
+    n = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    asked = packed.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))))
+    return shards.repartition(n, "size", "shard").join(asked.repartition(n, "size", "shard"), ["size", "shard"])
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = 5, beam: int = QUERY_BEAM, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The `top` nearest vectors found for each query by cosine: query_id, rank, vec_id, score.
 
@@ -199,8 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 5, beam: int = QU
             for row in frame.itertuples(index=False):
                 yield _search_shard(row, top, beam)
 
-    # Every block of queries meets every shard once, as rows of packed vectors.
-    found = shards.join(packed, "size").mapInPandas(search, "query_id long, vec_id long, score double")
+    found = meetings(shards, packed).mapInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -392,6 +392,33 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert vectors.nearest(usable.limit(0), usable.limit(0)).count() == 0
 
 
+def test_shards_are_searched_in_several_tasks(spark):
+    rows = spark.range(400).selectExpr("id as vec_id", "array(id + 1.0, id % 7 + 1.0, id % 11 + 1.0) as embedding")
+    shards = vectors.index(vectors.usable(rows), 5, shard_rows=50)
+    packed = spark.createDataFrame([(3, b"", b"")], "size int, queries binary, query_ids binary")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        met = vectors.meetings(shards, packed).select("shard", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.shard for r in met) == list(range(8)) and len({r.task for r in met}) >= 4
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["_doc", "_lines", "_left", "_email", "_ip", "_spans", "spans"]
+    text = "Write to someone@example.org about the one line that all of these sites have in common."
+    rows = [(k, f"{text}\nand line {k}", None, f"s{k}", 9, *[f"{n}{k}" for n in names]) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for found in (boilerplate.remove_shared_lines(docs), pii.mask_personal_data(docs), pii.find_personal_data(docs.drop("spans"))):
+        kept = [n for n in names if n in found.columns and n != "spans"]
+        assert kept == names[:-1]
+        assert {(r.doc_id, *[r[n] for n in kept]) for r in found.collect()} == {(k, *[f"{n}{k}" for n in kept]) for k in range(30)}
+    assert {r.spans for r in pii.mask_personal_data(docs).collect()} == {f"spans{k}" for k in range(30)}
+    assert simhash.keep_one(docs).columns == docs.columns
+    assert boilerplate.remove_shared_lines(docs).where("n_removed_lines = 1").count() == 29
+
+
 def test_pipeline_stages_take_odd_rows_and_empty_tables(spark, odd, nothing):
     for start in (odd, nothing):
         docs = start
