@@ -21,7 +21,7 @@ CONTACT_SETTING = "spark.statsync.contact"
 DEFAULT_TIMEOUT = 60.0
 RESULT_FIELDS = "url string, status int, content binary, error string, fetched_at timestamp"
 
-# A transport maps (url, headers, timeout) to (status, content, error).
+# A transport maps (url, headers, timeout) to (status, content, error), and may add the answer's entity tag.
 Transport = Callable[[str, dict, float], tuple]
 
 
@@ -45,7 +45,7 @@ def make_http_transport(retries: int = 2, backoff: float = 1.0) -> Transport:
             req = urllib.request.Request(quoted, headers=headers)
             try:
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
-                    return getattr(resp, "status", None) or 200, resp.read(), None
+                    return getattr(resp, "status", None) or 200, resp.read(), None, resp.headers.get("ETag")
             except urllib.error.HTTPError as e:
                 status, error = e.code, f"{e.code} {e.reason} for url: {url}"
                 if e.code not in (429, 500, 502, 503, 504):
@@ -107,7 +107,7 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
             for row in zip(*[pdf[k] for k in keys], pdf["url"]):
                 url = row[-1]
                 try:
-                    status, content, error = transport(url, headers, timeout)
+                    status, content, error = transport(url, headers, timeout)[:3]
                 except Exception as e:
                     status, content, error = None, None, f"{type(e).__name__}: {e}"
                 out.append((*row, status, content, error, datetime.now(timezone.utc).replace(tzinfo=None)))
@@ -121,3 +121,57 @@ def fetch(requests: DataFrame, transport: Transport | None = None,
 
     schema = ", ".join([f"{k} string" for k in keys] + [RESULT_FIELDS])
     return requests.select(*keys, "url").mapInPandas(run, schema)
+
+
+OUTCOME_SCHEMA = ("request_id bigint, url string, outcome string, n_bytes bigint, etag string, md5 string, "
+                  "content binary, error string")
+
+
+def fetch_changed(requests: DataFrame, kept: DataFrame, transport: Transport | None = None,
+                  contact: str | None = None, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Request URLs, naming the version kept of each, so that unchanged files are not transferred.
+
+    `requests` has request_id, url and requested_at; `kept` has url, etag and
+    md5 of the version held.  Requests for one URL run in order, and a version
+    that one of them brings is the one that the next names.  outcome is
+    transferred, not_modified, empty or failed; only a transferred file has
+    content and replaces the kept version.  A server that sends the same bytes
+    in spite of the tag counts as not_modified too.
+    """
+    headers = {"User-Agent": user_agent(requests.sparkSession, contact)}
+    transport = transport or make_http_transport()
+
+    def run(batches):
+        import hashlib
+
+        import pandas as pd
+
+        columns = ["request_id", "url", "outcome", "n_bytes", "etag", "md5", "content", "error"]
+        at_url, tag, digest = None, None, None
+        for pdf in batches:
+            for request_id, url, known_tag, known_digest in zip(pdf["request_id"], pdf["url"], pdf["etag"], pdf["md5"]):
+                if url != at_url:
+                    at_url, tag, digest = url, known_tag, known_digest
+                asked = {**headers, "If-None-Match": tag} if tag else headers
+                try:
+                    status, content, error, *new_tag = transport(url, asked, timeout)
+                except Exception as e:
+                    status, content, error, new_tag = None, None, f"{type(e).__name__}: {e}", []
+                found = None if content is None else hashlib.md5(content).hexdigest()
+                if status == 304:
+                    outcome, error = "not_modified", None
+                elif content is None:
+                    outcome = "failed"
+                elif not len(content):
+                    outcome = "empty"
+                elif found == digest:
+                    outcome = "not_modified"
+                else:
+                    outcome, tag, digest = "transferred", new_tag[0] if new_tag else None, found
+                new = outcome == "transferred"
+                row = (request_id, url, outcome, len(content) if new else 0, tag, digest, content if new else None, error)
+                yield pd.DataFrame([row], columns=columns)
+
+    rows = requests.select("request_id", "url", "requested_at").join(kept.select("url", "etag", "md5"), "url", "left")
+    in_order = rows.repartition("url").sortWithinPartitions("url", "requested_at", "request_id")
+    return in_order.mapInPandas(run, OUTCOME_SCHEMA)

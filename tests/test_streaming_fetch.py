@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+import zlib
 
 import pytest
 
 from statsync.operators import listing as L
+from statsync.plans import downloads
 from statsync.plans.observations import CURRENT_SCHEMA
 from statsync.sources import fetch, parts, versioned
 from statsync.streaming import arrivals, ingest
@@ -173,3 +175,31 @@ def test_http_transport_reads_urls_and_reports_failures(spark, workdir):
     got = {r.name: (r.status, r.content, r.error) for r in fetch.fetch(fetch.file_requests(listing), contact="team@example.org").collect()}
     assert got["a b.txt"] == (200, b"payload", None)
     assert got["missing.txt"][1] is None and got["missing.txt"][2]
+
+
+def test_unchanged_files_are_not_transferred_again(spark, workdir):
+    files = {"u/a": b"one", "u/b": b"two", "u/c": b"", "u/plain": b"no tags here"}  # made up for the test
+    served = os.path.join(workdir, "served")
+
+    def run(contents, loads):
+        def transport(url, headers, timeout):
+            assert "team@example.org" in headers["User-Agent"]
+            if url not in contents:
+                raise OSError("connection reset")
+            tag = None if url == "u/plain" else f'"{zlib.crc32(contents[url])}"'
+            if tag and headers.get("If-None-Match") == tag:
+                return 304, None, "304 Not Modified"
+            return 200, contents[url], None, tag
+
+        rows = [(k * 10 + n, u, T1) for n, u in enumerate(["u/a", "u/b", "u/c", "u/plain", "u/gone"]) for k in range(loads)]
+        requests = spark.createDataFrame(rows, "request_id bigint, url string, requested_at timestamp")
+        found = downloads.download_changed(spark, requests, served, transport, "team@example.org").orderBy("request_id").collect()
+        return [(r.url, r.outcome, r.n_bytes) for r in found]
+
+    gone, empty = ("u/gone", "failed", 0), ("u/c", "empty", 0)
+    assert run(files, 1) == [("u/a", "transferred", 3), ("u/b", "transferred", 3), empty, ("u/plain", "transferred", 12), gone]
+    same = [("u/a", "not_modified", 0), ("u/b", "not_modified", 0), empty, ("u/plain", "not_modified", 0), gone]
+    assert run(files, 1) == same and os.listdir(served) == ["version=1"]
+    assert run({**files, "u/b": b"three"}, 2) == [same[0], ("u/b", "transferred", 5), *same[2:], *same]
+    assert run({k: v for k, v in files.items() if k != "u/a"}, 1)[0] == ("u/a", "failed", 0)
+    assert run(files, 1)[0] == same[0]
