@@ -16,12 +16,12 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statsync.plans import deltas, indicator, listing, mirror, observations, population, releases, reports
+from statsync.plans import deltas, indicator, listing, mirror, observations, population, refresh, releases, reports
 from statsync.streaming import arrivals, completion, ingest
 from statsync.streaming import observations as stream_observations
 
-MODULES = [observations, reports, population, indicator, listing, mirror, releases, deltas, stream_observations, ingest, arrivals,
-           completion]
+MODULES = [observations, reports, population, indicator, listing, mirror, releases, deltas, refresh, stream_observations,
+           ingest, arrivals, completion]
 
 
 def jobs() -> dict[str, object]:

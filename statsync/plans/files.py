@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statsync.functions.text import path_segment_before_last
 from statsync.operators import observations as O
 from statsync.operators.listing import DEFAULT_SUFFIXES, suffix_filter
 from statsync.sources import delimited, snapshots, storage
@@ -36,18 +37,22 @@ def scan_snapshot_arrays(spark: SparkSession, files_uri: str) -> DataFrame:
     return snapshots.read_json_arrays(spark, files_uri).select("country", "value", "year")
 
 
-def mirrored_files_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def mirrored_files_load(spark: SparkSession, root: str, out_root: str | None = None,
+                        only: DataFrame | None = None) -> DataFrame:
     """Observations from the bytes of the latest usable download of every mirrored file.
 
     Each file is read by its own header.  Rows are written to
     `<out_root>/observations`; `<out_root>/incomplete` lists the data files that
-    lack a needed column.
+    lack a needed column.  `only` (directory, name) limits the files.
     """
     out_root = out_root or new_work_dir(spark, "mirrored-files")
     fetches = suffix_filter(read_table(spark, root, FILE_FETCHES).withColumn("name", F.col("url")), DEFAULT_SUFFIXES)
     latest = fetches.where(F.length("content") > 0).groupBy("url").agg(
         F.max(F.struct("fetched_at", "fetch_id")).alias("best")
     )
+    if only is not None:
+        place = path_segment_before_last("url").alias("directory"), F.regexp_extract("url", "[^/]*$", 0).alias("name")
+        latest = latest.select("best", *place).join(only, ["directory", "name"], "left_semi")
     contents = fetches.select("fetch_id", "url", "content").join(latest.select("best.fetch_id"), "fetch_id")
     rows = delimited.parse_contents(contents.drop("fetch_id"), OBSERVATION_COLUMNS[:-1], OBSERVATION_COLUMNS[-1:])
     rows = write_once(rows, storage.join(out_root, "lines"))

@@ -232,6 +232,11 @@ def known_objects(objects: DataFrame, outcomes: DataFrame) -> DataFrame:
     return listed.unionByName(later.where("etag IS NOT NULL"))
 
 
+def objects_after_runs(spark: SparkSession, objects: DataFrame, work_dir: str) -> DataFrame:
+    """The store's object list with what all runs in work_dir wrote and deleted."""
+    return known_objects(objects, versioned.read_current(spark, storage.join(work_dir, "outcomes"), OUTCOMES_SCHEMA))
+
+
 def _record_outcomes(writes: DataFrame, deletes: DataFrame, before: DataFrame, root: str) -> None:
     """Publish the latest outcome of every object that any run wrote or deleted."""
     now = F.current_timestamp().alias("modified_at")
