@@ -138,7 +138,7 @@ def test_all_result_pages_are_requested_in_several_tasks(spark, workdir):
     spark.createDataFrame([(c, "P", f"{y}:{y}", 1) for c in ("AAA", "BBB") for y in range(8)],
                           "country_code string, indicator string, date_range string, page int"
                           ).write.parquet(os.path.join(root, "api_responses.parquet"))
-    got = PI.fetch_indicator(spark, root, transport, os.path.join(workdir, "out")).collect()
+    got = PI.fetch_indicator(spark, root, transport, os.path.join(workdir, "out"), contact="team@example.org").collect()
     assert sorted(r.year for r in got) == [2001] * 8 + [2002] * 8
     assert len({r.value for r in got}) > 1
     failed = spark.read.parquet(os.path.join(workdir, "out", "failed")).collect()
