@@ -26,7 +26,7 @@ def odd(spark):
         (4, " \t\n ", "en", "c"), (5, LONG, "en", "a"), (6, "the dog and the cat", "en", "b"),
         (6, "the dog and the cat", "en", "b"), (None, "the end", "en", None), (7, "cat cat dog", "fr", "a"),
         (8, LONG, "en", "b"), (9, "and 12 the\x0bdog", "en", "c"),
-    ]
+    ]
     return spark.createDataFrame([(*t, "x", "x", 1, "x", "x") for t in texts], SCHEMA).repartition(3)
 
 
@@ -80,7 +80,7 @@ def test_base_scores_equal_plain_counts(spark, odd, monkeypatch):
     want = sorted(
         (str(r.doc_id), len(t), sum(count[w] > 0 for w in t), sum(math.log10((count[w] + 0.1) / whole) for w in t))
         for r in odd.collect() for t in [tokens(r)]
-    )
+    )
     got = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.base_score) for r in scoring.score(odd, model).collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert np.allclose([g[3] for g in got], [w[3] for w in want])
@@ -139,7 +139,7 @@ def test_hard_negatives_equal_a_full_comparison(spark):
     vectors = [(k, int(draw.integers(0, 3)), (draw.normal(size=6).round(1) + 0.5).tolist()) for k in range(160)]
     whole = {k: (label, np.floor(256 * np.array(v)).astype(int)) for k, label, v in vectors}
     odd = [(160, None, [1.0] * 6), (161, 1, None), (162, 1, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (163, 1, [math.nan] * 6),
-           (None, 1, [1.0] * 6), (164, 1, [math.inf] * 6), (165, 1, [1e300] * 6), vectors[0], vectors[7]]
+           (None, 1, [1.0] * 6), (164, 1, [math.inf] * 6), (165, 1, [1e300] * 6), vectors[0], vectors[7]]
     table = spark.createDataFrame([(*v, "x", "x") for v in vectors + odd], "vec_id long, label int, embedding array<double>, part string, size string")
     rows = negatives.usable(table)
     got = sorted(map(tuple, negatives.hard_negatives(rows, rows.where("id % 10 = 0"), shard_rows=40).collect()))
