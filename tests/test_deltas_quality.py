@@ -32,7 +32,7 @@ def test_chunks_are_whole_and_neither_short_nor_long():
     for text in texts:
         found = chunks_of(text)
         assert b"".join(found) == text and all(found) and len(found) <= 1 + len(text) / 64
-        assert all(D.MIN_CHUNK <= len(c) <= D.MAX_CHUNK for c in found[:-1]) and len(found[-1:] and found[-1]) <= D.MAX_CHUNK
+        assert all(D.MIN_CHUNK <= len(c) <= D.MAX_CHUNK for c in found[:-1]) and all(len(c) <= D.MAX_CHUNK for c in found[-1:])
 
 
 def test_chunks_do_not_depend_on_the_block_size(monkeypatch):
