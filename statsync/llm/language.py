@@ -19,6 +19,8 @@ WINDOW_BYTES = 64
 HIDDEN = 8
 #: Training texts of each language, chosen by a hash of their doc_id.
 SAMPLE_PER_LANGUAGE = 1000
+#: Bits of a doc_id's hash that tell apart the groups in which a language's texts are counted before sampling.
+SLICE_BITS = 16
 STEPS = 300
 BATCH = 256
 #: Windows read together when predicting; bounds a task's memory.
@@ -131,16 +133,16 @@ def to_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 7) -> ByteNetwork:
-    """Fit a network to labelled texts, each at most a window long, with Adam."""
+    """Fit a network to all windows of labelled texts, with Adam."""
     languages = sorted(set(labels))
     network = ByteNetwork(languages, seed=seed)
-    windows, used, _ = to_windows([t[:WINDOW_BYTES] or b" " for t in texts])
-    truth = np.array([languages.index(x) for x in labels])
+    windows, used, counts = to_windows([t or b" " for t in texts])
+    truth = np.repeat([languages.index(x) for x in labels], counts)
     draw = np.random.default_rng(seed)
     mean = {k: np.zeros_like(w) for k, w in network.weights.items()}
     spread = {k: np.zeros_like(w) for k, w in network.weights.items()}
     for step in range(1, steps + 1):
-        rows = draw.integers(0, len(texts), BATCH)
+        rows = draw.integers(0, len(truth), BATCH)
         grads = network.gradients(windows[:, rows], used[:, rows], truth[rows])
         rate = 0.02 * (1 - 0.9 * step / steps)
         for k, g in grads.items():
@@ -159,17 +161,24 @@ def held_out() -> Column:
 def training_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
     """text and lang of at most per_language labelled texts of each language, none of them held out.
 
-    A text gives one stretch as long as a window, at a place that depends on its doc_id.
+    A text gives one stretch of as many characters as a window has bytes, at a place that depends on its doc_id.
+    The texts with the smallest hashes are taken.  Counts by slices of the hash tell first up to which slice
+    that takes a language, so that only about per_language rows of each are sent on, however many there are.
     """
     key = F.xxhash64("doc_id")
-    best = Window.partitionBy("lang").orderBy(key, "doc_id")
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out())
     place = F.pmod(key, F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))).cast("int") + 1
     stretch = F.substr("text", place, F.lit(WINDOW_BYTES))
-    # Each task keeps its own first rows of a language before the shuffle.
-    ranked = usable.select(stretch.alias("text"), "lang", "doc_id").withColumn("_rank", F.row_number().over(best))
-    picked = ranked.where(F.col("_rank") <= per_language)
-    return picked.select("text", "lang", "doc_id").orderBy("lang", "doc_id").toPandas()
+    rows = usable.select(stretch.alias("text"), "lang", "doc_id", F.shiftright(key, 64 - SLICE_BITS).alias("slice"))
+    counts = rows.groupBy("lang", "slice").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("slice")) - F.col("n")
+    needed = counts.withColumn("before", before).where(F.col("before") < per_language)
+    last = needed.groupBy("lang").agg(F.max("slice").alias("last"))
+    # One row for each language, as many as the network has outputs.
+    near = rows.join(F.broadcast(last), "lang").where("slice <= last")
+    best = Window.partitionBy("lang").orderBy(key, "doc_id", "text")
+    picked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
+    return picked.select("text", "lang", "doc_id").orderBy("lang", "doc_id", "text").toPandas()
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, steps: int = STEPS) -> ByteNetwork | None:

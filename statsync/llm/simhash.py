@@ -26,9 +26,11 @@ from statsync.llm.components import connected_components
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
-#: Distinct fingerprints that a shard should hold, and how many are sampled to balance the shards.
+#: Distinct fingerprints that a shard should hold.
 SHARD_ROWS = 40_000
+#: Fingerprints sampled to balance the shards: these, and some more for each shard, so that every shard can be cut.
 SAMPLE_ROWS = 20_000
+SAMPLE_PER_SHARD = 64
 LEAF_ROWS = 256
 
 
@@ -174,6 +176,13 @@ def _deal(codes: np.ndarray, cuts: dict[int, tuple], bits: int) -> Iterator[tupl
                 work.append((2 * node + k, rows[side], home_there[side]))
 
 
+def _sample(codes: DataFrame, n: int, rows: int) -> np.ndarray:
+    """About `rows` of n distinct codes, chosen by a hash in the tasks that read them."""
+    below = min((1 << 63) - 1, int((rows / n - 0.5) * (1 << 64)))
+    found = codes.where(F.xxhash64("code") <= below).orderBy("code").toPandas()["code"]
+    return found.to_numpy(np.int64).view(np.uint64)
+
+
 def near_links(codes: DataFrame, bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (a, b) that join all of the distinct codes lying at most `bits` apart into their groups.
 
@@ -181,8 +190,7 @@ def near_links(codes: DataFrame, bits: int = MAX_BITS, shard_rows: int = SHARD_R
     """
     n = codes.count()
     levels = max(0, math.ceil(math.log2(max(1, n / shard_rows))))
-    sample = codes.orderBy(F.xxhash64("code")).limit(SAMPLE_ROWS if levels else 0).toPandas()["code"]
-    cuts = _shard_cuts(sample.to_numpy(np.int64).view(np.uint64), levels)
+    cuts = _shard_cuts(_sample(codes, n, SAMPLE_ROWS + (SAMPLE_PER_SHARD << levels)), levels) if levels else {}
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -123,45 +123,25 @@ def write_token_files(
     _put(storage.join(folder, RANKS), [order.tobytes()])
     rank = np.zeros(vocabulary, dtype=np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    bounds = _range_bounds(tokens, file_ids)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
-            coded = [encode_ranks(rank[np.frombuffer(x, kind)]) for x in batch.column(2).to_pylist()]
-            control, data = [c for c, _ in coded], [d for _, d in coded]
-            columns = [pa.array(np.searchsorted(bounds, keys)), *batch.columns[:2], control, data]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, list) else c for c in columns], names=names)
+    total = tokens.agg(F.sum("n_ids")).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, at, number, size = [], None, 0, 0
+        held, number, size = [], 0, 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and (row[0] != at or size >= file_ids):
+            for at, doc_id, n_ids, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.append((doc_id, n_ids, *encode_ranks(rank[np.frombuffer(ids, kind)])))
+                size += n_ids
+                if size >= file_ids:
                     yield _write_file(folder, at, number, held)
-                    number = number + 1 if row[0] == at else 0
-                    held, size = [], 0
-                at = row[0]
-                held.append(row)
-                size += row[2]
+                    held, number, size = [], number + 1, 0
         if held:
             yield _write_file(folder, at, number, held)
 
-    names = ["range", "doc_id", "n_ids", "control", "data"]
-    coded = tokens.mapInArrow(encode, "range long, doc_id long, n_ids long, control binary, data binary")
-    placed = coded.repartition("range").sortWithinPartitions("range", "doc_id", "control", "data")
-    return common.saved(placed.mapInArrow(write, "file string, n_ids long"), "token-files")
-
-
-def _range_bounds(tokens: DataFrame, file_ids: int) -> np.ndarray:
-    """doc_ids that cut the documents into ranges of about a file's ids each."""
-    total = tokens.agg(F.sum("n_ids")).first()[0] or 0
-    ranges = -(-total // file_ids)
-    if ranges < 2:
-        return np.zeros(0, dtype=np.int64)
-    shares = [k / ranges for k in range(1, ranges)]
-    found = tokens.agg(F.percentile_approx("doc_id", shares, 100 * ranges)).first()[0]
-    return np.unique(np.array(found or [], dtype=np.int64))
+    # Every range of doc_ids is a task of its own, and ranges ascend with the number of their partition.
+    placed = tokens.repartitionByRange(max(1, -(-total // file_ids)), "doc_id")
+    ordered = placed.sortWithinPartitions("doc_id", "ids")
+    numbered = ordered.select(F.spark_partition_id().cast("long").alias("range"), "doc_id", "n_ids", "ids")
+    return common.saved(numbered.mapInArrow(write, "file string, n_ids long"), "token-files")
 
 
 def _put(uri: str, parts: list[bytes]) -> None:
@@ -176,7 +156,7 @@ def _put(uri: str, parts: list[bytes]) -> None:
 
 def _write_file(folder: str, at: int, number: int, rows: list[tuple]) -> pa.RecordBatch:
     name = f"{at:08d}-{number:06d}.ids"
-    _, doc_ids, n_ids, control, data = zip(*rows, strict=True)
+    doc_ids, n_ids, control, data = zip(*rows, strict=True)
     parts = [
         HEADER.pack(MAGIC, len(rows), sum(map(len, control))),
         np.array([d or 0 for d in doc_ids], dtype="<i8").tobytes(),

@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -133,6 +134,26 @@ def test_fingerprints_link_like_a_comparison_of_all_pairs():
     assert (groups == expected).all()
 
 
+@pytest.mark.parametrize("text", ["One two THREE four two one two three", "just two", "ÄB\u00a0c d\x0be f", "a a a a", " "])
+def test_fingerprint_bits_are_majorities_of_shingle_hashes(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text))
+    shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    assert simhash.fingerprint(text.encode()) == expected
+
+
+def test_every_shard_can_be_cut_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SAMPLE_ROWS", 0)
+    codes = spark.range(40_000).select(F.xxhash64("id").alias("code"))
+    sample = simhash._sample(codes, 40_000, simhash.SAMPLE_PER_SHARD << 6)
+    assert len(sample) == pytest.approx(64 * 64, rel=0.1)
+    cuts = simhash._shard_cuts(sample, 6)
+    own = codes.toPandas()["code"].to_numpy().view(np.uint64)
+    at_home = [home.sum() for _, _, home in simhash._deal(own, cuts, 3)]
+    assert len(cuts) == 63 and sum(at_home) == 40_000 and max(at_home) < 6 * 40_000 / 64
+
+
 def test_near_duplicates_over_several_shards(spark, odd, nothing):
     base = [f"w{k * 7 % 1000}" for k in range(400)]
     rows = [(300 + k, " ".join([*base[: 399 - k % 2], f"end{k % 3}"]), "a") for k in range(30)]
@@ -307,6 +328,37 @@ def test_language_is_learned_and_labels_every_row(spark, odd, nothing):
     assert language.fit(nothing) is None and language.predict(odd, None).where("lang_pred = 'und'").count() == len(ODD)
 
 
+def test_language_samples_are_the_texts_with_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language, "SLICE_BITS", 5)
+    docs = table(spark, [(k, f"text {k}", None) for k in range(900)] + [(5, "text 5", None)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 9 > 0, "aa").when(F.col("doc_id") < 90, "bb"))
+    found = language.training_sample(docs, 40)
+    usable = docs.where(~language.held_out() & F.col("lang").isNotNull())
+    ordered = usable.select("lang", "text", F.xxhash64("doc_id").alias("key")).toPandas().sort_values("key")
+    for name, rows in ordered.groupby("lang"):
+        assert sorted(found[found["lang"] == name]["text"]) == sorted(rows["text"][:40])
+
+
+def test_language_scores_are_means_over_all_positions(spark):
+    network = language.ByteNetwork(["aa", "bb"], hidden=3)
+    texts = ["short", "long text " * 30, "größer als ein Fenster " * 5]
+    found = language.predict(table(spark, [(k, t, None) for k, t in enumerate(texts)]), network).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        raw, total = text.encode(), np.zeros(2)
+        for k in range(0, len(raw), 64):
+            codes = np.frombuffer(raw[k : k + 64].ljust(64, b"\0"), np.uint8)
+            states = {}
+            for side, order in (("ahead", range(64)), ("back", range(63, -1, -1))):
+                state = np.zeros((3, 1), dtype=np.float32)
+                for t in order:
+                    state = states[side, t] = network._step(side, codes[t : t + 1], state)[0]
+            for t in range(min(64, len(raw) - k)):
+                logits = sum(network.weights[f"{s}_out"] @ states[s, t] for s in ("ahead", "back")) + network.weights["bias"]
+                total += np.exp(logits[:, 0]) / np.exp(logits).sum()
+        assert row.score == pytest.approx(total.max() / len(raw), rel=1e-4)
+        assert row.lang_pred == ["aa", "bb"][total.argmax()]
+
+
 def test_recurrent_gradients_match_differences():
     network = language.ByteNetwork(["a", "b", "c"], hidden=3)
     network.weights = {k: w.astype(np.float64) for k, w in network.weights.items()}
@@ -335,6 +387,30 @@ def test_recurrent_gradients_match_differences():
         assert grads[name][place] == pytest.approx((more - less) / 2e-4, abs=1e-4)
 
 
+def test_ordinal_fit_has_no_slope_left():
+    draw = np.random.default_rng(4)
+    grades = draw.integers(0, 3, 600)
+    texts = [np.flatnonzero(draw.random(6) < 0.2 + 0.2 * g * (np.arange(6) < 3)) for g in grades]
+    model = toxicity.fit_ordinal(texts, grades, steps=2000)
+    used = np.flatnonzero(model.weights)
+
+    def loss(weights, thresholds):
+        above = [1 / (1 + np.exp(thresholds - weights[t].sum())) for t in texts]
+        chance = [-np.diff([1.0, *a, 0.0])[g] for a, g in zip(above, grades, strict=True)]
+        return -np.mean(np.log(chance)) + toxicity.PENALTY / 2 * (weights**2).sum()
+
+    weights, thresholds = model.weights.astype(np.float64)[:6], model.thresholds
+    least = loss(weights, thresholds)
+    assert len(used) == 3
+    for place in used:
+        for step in (-0.05, 0.05):
+            assert loss(weights + step * (np.arange(6) == place), thresholds) > least
+    for place in (0, 1):
+        for step in (-0.05, 0.05):
+            assert loss(weights, thresholds + step * (np.arange(2) == place)) > least
+    assert model.severity(texts[0]) == pytest.approx(sum(1 / (1 + np.exp(thresholds - weights[texts[0]].sum()))))
+
+
 def test_toxicity_orders_severity(spark, odd, nothing):
     draw = np.random.default_rng(2)
     plain, bad = [f"calm{k}" for k in range(200)], ["grumble", "snarl", "sneer"]
