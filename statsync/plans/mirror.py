@@ -96,10 +96,13 @@ def fetch_failure_report(spark: SparkSession, root: str) -> DataFrame:
     return M.fetch_failures(read_table(spark, root, FILE_FETCHES))
 
 
-def change_plan(spark: SparkSession, root: str) -> DataFrame:
-    """The full change plan of every handled directory, with what the apply step needs."""
+def change_plan(spark: SparkSession, root: str, digest_root: str | None = None) -> DataFrame:
+    """The full change plan of every handled directory, with what the apply step needs.
+
+    With the same digest_root, a later plan reads only downloads that came since.
+    """
     i = load_inputs(spark, root)
-    digests = stored_digests(spark, i.fetches, new_work_dir(spark, "digests"))
+    digests = stored_digests(spark, i.fetches, digest_root or new_work_dir(spark, "digests"))
     return M.plan_sync(M.filtered_listing(i.pages), digests, i.objects, i.states)
 
 

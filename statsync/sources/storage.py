@@ -62,10 +62,11 @@ def delete_file(uri: str) -> bool:
 
 
 def complete_folders(root: str) -> list[str]:
-    """Names of the folders under root that hold Spark's completion marker, from one listing."""
-    fs, path = resolve(root)
-    found = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True, recursive=True))
-    return sorted(info.path.split("/")[-2] for info in found if info.base_name == "_SUCCESS")
+    """Names of the folders directly under root that hold Spark's completion marker; their data files are not listed."""
+    fs, _ = resolve(root)
+    folders = [info for info in list_dir(root) if info.type == pafs.FileType.Directory]
+    markers = fs.get_file_info([f"{info.path}/_SUCCESS" for info in folders])
+    return sorted(f.base_name for f, m in zip(folders, markers, strict=True) if m.type == pafs.FileType.File)
 
 
 def read_first_line(uri: str, chunk: int = 1 << 16) -> str:

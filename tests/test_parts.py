@@ -7,7 +7,7 @@ import datetime as dt
 from statsync.operators import observations as O
 from statsync.plans import indicator
 from statsync.plans.observations import merge_into_current
-from statsync.sources import parts, versioned
+from statsync.sources import parts, storage, versioned
 
 OBS = ("series_id string, year string, period string, value string, footnote_codes string, "
        "load_id bigint, loaded_at timestamp")
@@ -57,3 +57,13 @@ def test_later_responses_replace_values_of_their_years(spark, workdir):
     merge((3, "X", T2, 200, answer(2001, 7)), (4, "X", T2, 500, answer(2002, 8)))
     table = merge((5, "X", T1, 200, answer(2001, 1)))
     assert {r.year: (r.value, r.response_id) for r in table.collect()} == {2001: (7, 3), 2002: (6, 2)}
+
+
+def test_only_marked_folders_right_below_the_root_are_complete(workdir):
+    for name in ("whole", "open/inner", "whole/part=1"):
+        storage.make_dirs(f"{workdir}/{name}")
+    for name in ("whole", "open/inner"):
+        with open(f"{workdir}/{name}/_SUCCESS", "w"):
+            pass
+    assert storage.complete_folders(workdir) == ["whole"]
+    assert storage.complete_folders(f"{workdir}/missing") == []
