@@ -203,3 +203,15 @@ def test_unchanged_files_are_not_transferred_again(spark, workdir):
     assert run({**files, "u/b": b"three"}, 2) == [same[0], ("u/b", "transferred", 5), *same[2:], *same]
     assert run({k: v for k, v in files.items() if k != "u/a"}, 1)[0] == ("u/a", "failed", 0)
     assert run(files, 1)[0] == same[0]
+
+
+def test_conditional_requests_are_spread_over_tasks(spark):
+    def transport(url, headers, timeout):  # made up for the test: names the task that asks
+        from pyspark import TaskContext
+
+        return 200, str(TaskContext.get().partitionId()).encode(), None
+
+    requests = spark.range(200).selectExpr("id AS request_id", "concat('u/', id) AS url", "timestamp'2025-01-01' AS requested_at")
+    kept = spark.createDataFrame([], "url string, etag string, md5 string")
+    answers = fetch.fetch_changed(requests, kept, transport, "team@example.org").collect()
+    assert len(answers) == 200 and len({row.content for row in answers}) >= spark.sparkContext.defaultParallelism
