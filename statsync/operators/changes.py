@@ -1,12 +1,11 @@
-"""Changes between consecutive versions of a keyed value, without one window per hot key.
+"""Changes between consecutive versions of a keyed value.
 
 Given one value per (key, version) and a version order (a time, then a tie
 breaker), `value_changes` returns each version whose value differs from the
-previous version of the same key.  A key present in every version would put
-all its versions into one window partition, so the order is cut into time
-buckets: neighbours inside a bucket come from a window over (key, bucket), and
-the first version of a bucket is compared with the last version of the
-previous non-empty bucket, taken from a one-row-per-bucket summary.
+previous version of the same key.  Where a key may have very many versions
+that mostly repeat its value, the repeats are dropped within time buckets
+first, each bucket in a window of its own, so that the key's window holds
+little more than its changes.
 """
 
 from __future__ import annotations
@@ -25,43 +24,26 @@ def value_changes(
     time_col: str,
     tie_col: str,
     value_col: str = "value",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Rows (keys, tie_col, old_value, new_value) for every version that changes its key's value.
 
     The input must hold one row per (keys, tie_col).  A change between NULL and
     a number counts; NULL to NULL does not; the first version of a key gives no row.
+    Without bucket_seconds the rows are shuffled once less.
     """
     keys = list(keys)
-    value_type = df.schema[value_col].dataType.simpleString()
-    ordered = df.select(*keys, time_col, tie_col, value_col).withColumn(
-        "_bucket", F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000))
+    rows = df.select(*keys, time_col, tie_col, value_col)
+    changed = ~F.col("_prev.v").eqNullSafe(F.col(value_col))
+
+    def with_previous(found: DataFrame, *by: str) -> DataFrame:
+        window = Window.partitionBy(*keys, *by).orderBy(time_col, tie_col)
+        return found.withColumn("_prev", F.lag(F.struct(F.col(value_col).alias("v"))).over(window))
+
+    if bucket_seconds:
+        bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000))
+        # A dropped row equals the one before it, so the last row kept has the value of the last version.
+        rows = with_previous(rows.withColumn("_bucket", bucket), "_bucket").where(F.col("_prev").isNull() | changed)
+    return with_previous(rows.drop("_prev", "_bucket")).where(F.col("_prev").isNotNull() & changed).select(
+        *keys, tie_col, F.col("_prev.v").alias("old_value"), F.col(value_col).alias("new_value")
     )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(time_col, tie_col)
-    within = ordered.withColumns(
-        {"_prev_in_bucket": F.lag(F.struct(F.col(value_col).alias("v"))).over(in_bucket),
-         "_n": F.row_number().over(in_bucket)}
-    )
-    summary = ordered.groupBy(*keys, "_bucket").agg(
-        F.max(F.struct(time_col, tie_col, F.col(value_col).alias("v"))).alias("_last")
-    )
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    bridges = summary.select(
-        *keys, "_bucket", F.lag(F.struct(F.col("_last.v").alias("v"))).over(across).alias("_prev_bucket")
-    )
-    # Key parts may be NULL (a NULL period is still a key), so match them null-safely.
-    first = within.where(F.col("_n") == 1).alias("f")
-    cond = None
-    for k in [*keys, "_bucket"]:
-        c = F.col(f"f.{k}").eqNullSafe(F.col(f"b.{k}"))
-        cond = c if cond is None else cond & c
-    firsts = first.join(bridges.alias("b"), cond, "inner").select("f.*", "b._prev_bucket")
-    rest = within.where(F.col("_n") > 1).withColumn(
-        "_prev_bucket", F.lit(None).cast(f"struct<v:{value_type}>")
-    )
-    compared = firsts.unionByName(rest).withColumn(
-        "_prev", F.when(F.col("_n") > 1, F.col("_prev_in_bucket")).otherwise(F.col("_prev_bucket"))
-    )
-    return compared.where(
-        F.col("_prev").isNotNull() & ~F.col("_prev.v").eqNullSafe(F.col(value_col))
-    ).select(*keys, tie_col, F.col("_prev.v").alias("old_value"), F.col(value_col).alias("new_value"))

@@ -15,6 +15,7 @@ from statsync.functions.text import normalized_names
 from statsync.operators import observations as O
 from statsync.operators import reports as R
 from statsync.operators.clean import normalize_headers, trim_strings
+from statsync.plans import observations as PO
 
 RAW = "series_id string, year string, period string, value string, footnote_codes string, load_id bigint"
 
@@ -242,3 +243,11 @@ def test_population_correlation_is_null_without_variation(spark):
     found = R.population_correlation(spark.createDataFrame(rows, "series_id string, value double, Population bigint"))
     got = {r.series_id: (r.n_pairs, r.correlation and round(r.correlation, 9)) for r in found.collect()}
     assert got == {"A": (3, 1.0), "B": (1, None), "C": (2, None)}
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_revisions_shuffle_the_rows_twice_at_most(spark, tables):
+    assert physical_plan(PO.observation_revisions(spark, tables)).count("Exchange hashpartitioning") <= 2
