@@ -251,3 +251,8 @@ def physical_plan(df):
 
 def test_revisions_shuffle_the_rows_twice_at_most(spark, tables):
     assert physical_plan(PO.observation_revisions(spark, tables)).count("Exchange hashpartitioning") <= 2
+
+
+def test_load_profile_sorts_no_rows_before_they_are_counted(spark, tables):
+    final, found, rows = physical_plan(PO.load_profile(spark, tables)).partition("Union")
+    assert found and "Sort" in final and "Sort" not in rows
