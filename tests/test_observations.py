@@ -256,3 +256,17 @@ def test_revisions_shuffle_the_rows_twice_at_most(spark, tables):
 def test_load_profile_sorts_no_rows_before_they_are_counted(spark, tables):
     final, found, rows = physical_plan(PO.load_profile(spark, tables)).partition("Union")
     assert found and "Sort" in final and "Sort" not in rows
+
+
+def test_saved_rows_are_sorted_in_parts_of_bounded_size(spark, tables, workdir):
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for setting in sizes:
+        spark.conf.set(setting, "50k")
+    try:
+        saved = PO.save_cleaned(spark, tables, os.path.join(workdir, "saved"))
+    finally:
+        for setting in sizes:
+            spark.conf.unset(setting)
+    per_file = [row["count"] for row in saved.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == PO.raw_observations(spark, tables).count()
+    assert max(per_file) < sum(per_file) / 2
