@@ -8,7 +8,7 @@ the sums of the years that it names.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,7 +18,8 @@ from statsync.operators.observations import KEY
 
 RELEASE = ["loaded_at", "load_id"]
 EVENT = [*KEY, *RELEASE, "value"]
-#: A series' releases are replayed in blocks of so many days, each in a task of its own.
+#: The releases of a series with more events than this are replayed in blocks of so many days, each in a task of its own.
+BLOCK_EVENTS = 1_000_000
 BLOCK_DAYS = 365
 
 _REPLAYED = ["series_id", "block", "at", "load_id", "known", "year", "period", "value"]
@@ -54,38 +55,55 @@ def _with_starts(new: DataFrame, known: DataFrame, days: int) -> DataFrame:
     return dated.unionByName(starts.select(*EVENT, F.col("later").alias("block"), F.lit(True).alias("known")))
 
 
-def _best(sums: dict) -> tuple:
+def _best(sums: Iterable[tuple]) -> tuple:
     """(year, sum) of the greatest sum; a NULL sum ranks lowest, then the later year wins."""
     rank = lambda item: (item[1] is not None, item[1] != item[1], item[1] or 0.0, item[0])
-    return max(sums.items(), key=rank)
+    return max(sums, key=rank)
+
+
+def _values(column: pa.Array) -> list:
+    """A column's values as a list; through numpy, which is much faster than one Arrow value after the other."""
+    found = column.drop_null().to_numpy(zero_copy_only=False).tolist()
+    if not column.null_count:
+        return found
+    rest = iter(found)
+    return [next(rest) if there else None for there in column.is_valid().to_numpy(zero_copy_only=False).tolist()]
 
 
 def _replayed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The report's row after each release, from events in order of series, block and release."""
-    at_work, release, values, sums, touched = None, None, {}, {}, set()
+    at_work, release, values, sums, touched, best = None, None, {}, {}, set(), None
     for batch in batches:
         out = []
-        for series, block, at, load_id, known, year, period, value in zip(*[batch.column(c).to_pylist() for c in _REPLAYED], strict=True):
+        for series, block, at, load_id, known, year, period, value in zip(*[_values(batch.column(c)) for c in _REPLAYED], strict=True):
             now = None if known else (at, load_id, series)
             if release and now != release:
-                out.append((*release, *_settled(values, sums, touched)))
+                best = _settled(values, sums, touched, best)
+                out.append((*release, *best))
             if (series, block) != at_work:
-                at_work, values, sums, touched = (series, block), {}, {}, set()
+                at_work, values, sums, touched, best = (series, block), {}, {}, set(), None
             release = now
             values.setdefault(year, {})[period] = value
             touched.add(year)
         yield _report_rows(out)
     if release:
-        yield _report_rows([(*release, *_settled(values, sums, touched))])
+        yield _report_rows([(*release, *_settled(values, sums, touched, best))])
+
 
+def _settled(values: dict, sums: dict, touched: set, best: tuple | None) -> tuple:
+    """The best year once the sums of the touched years are brought up to date.
 
-def _settled(values: dict, sums: dict, touched: set) -> tuple:
-    """The best year once the sums of the touched years are brought up to date."""
+    `best` is the one before.  Unless its own year was touched, only the touched years can beat it.
+    """
     for year in touched:
         numbers = [v for v in values[year].values() if v is not None]
         sums[year] = sum(numbers) if numbers else None
+    if best is None or best[0] in touched:
+        best = _best(sums.items())
+    else:
+        best = _best([best, *[(year, sums[year]) for year in touched]])
     touched.clear()
-    return _best(sums)
+    return best
 
 
 def _report_rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -94,12 +112,25 @@ def _report_rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
 
 
-def replay(new: DataFrame, known: DataFrame, days: int = BLOCK_DAYS) -> DataFrame:
+def _in_blocks(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Events with their blocks: one for each series, but blocks of time for those with very many events."""
+    # At most one series for every BLOCK_EVENTS events, so the list is small enough to broadcast.
+    large = F.broadcast(new.groupBy("series_id").count().where(F.col("count") > BLOCK_EVENTS).select("series_id"))
+    parts = [
+        rows.join(large, "series_id", "left_anti").select(*EVENT, F.lit(0).cast("bigint").alias("block"), F.lit(is_known).alias("known"))
+        for rows, is_known in ((new, False), (known, True))
+    ]
+    cut = _with_starts(new.join(large, "series_id", "left_semi"), known.join(large, "series_id", "left_semi"), BLOCK_DAYS)
+    return parts[0].unionByName(parts[1]).unionByName(cut)
+
+
+def replay(new: DataFrame, known: DataFrame, days: int | None = None) -> DataFrame:
     """loaded_at, load_id, series_id, best_year and max_value after each release of `new`.
 
     Both tables hold events; `known` are the values current before the first of `new`.
+    With `days`, every series is replayed in blocks of so many days.
     """
-    rows = _with_starts(new, known, days).withColumn("at", F.unix_micros("loaded_at")).select(*_REPLAYED)
+    rows = (_with_starts(new, known, days) if days else _in_blocks(new, known)).withColumn("at", F.unix_micros("loaded_at")).select(*_REPLAYED)
     in_order = rows.repartition("series_id", "block").sortWithinPartitions("series_id", "block", "at", "load_id")
     found = in_order.mapInArrow(_replayed, "at long, load_id long, series_id string, best_year int, max_value double")
     return found.select(F.timestamp_micros("at").alias("loaded_at"), "load_id", "series_id", "best_year", "max_value")

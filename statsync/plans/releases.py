@@ -48,25 +48,15 @@ def _read(spark: SparkSession, table_root: str, table: str, keys: list[str]) ->
     return newest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in others]).select(*[c for c in rows.columns if c != "run"])
 
 
-def apply_releases(spark: SparkSession, table_root: str, obs: DataFrame) -> DataFrame:
-    """Bring the report up to date with cleaned observation rows of any releases, and return it.
-
-    Only series with new values are read and computed.  Rows that were applied
-    before change nothing, so nothing is written for them.  A release that comes
-    after a later one, or in pieces, has its series replayed from their first
-    release, and the rows of the later releases are replaced.
-    """
-    work_dir = new_work_dir(spark, "releases")
+def _changes(spark: SparkSession, table_root: str, offered: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What offered events change: the new events, the current values of their series, those of them known before, and the events to replay."""
     release_key = [*R.KEY, *R.RELEASE]
-    offered = versioned.write_once(R.events(obs), storage.join(work_dir, "offered"))
     stored = _read(spark, table_root, "events", release_key).join(offered.select("series_id").distinct(), "series_id", "left_semi")
     stored = versioned.write_once(stored.select(*R.EVENT), storage.join(work_dir, "stored"))
     before = stored.withColumnRenamed("value", "before").withColumn("there", F.lit(True))
     changes = F.col("there").isNull() | (F.col("value").isNotNull() & (F.col("before").isNull() | (F.col("value") > F.col("before"))))
     new = offered.join(before, release_key, "left").where(changes).select(*R.EVENT)
     new = versioned.write_once(new, storage.join(work_dir, "new"))
-    if new.isEmpty():
-        return report(spark, table_root)
 
     newest = stored.groupBy("series_id").agg(F.max(F.struct(*R.RELEASE)).alias("newest"))
     oldest = new.groupBy("series_id").agg(F.min(F.struct(*R.RELEASE)).alias("oldest"))
@@ -80,6 +70,26 @@ def apply_releases(spark: SparkSession, table_root: str, obs: DataFrame) -> Data
     values = _read(spark, table_root, "values", R.KEY).select(*R.EVENT).join(touched.select("series_id"), "series_id", "left_semi")
     known = values.join(in_time, "series_id", "left_semi")
     to_replay = new.join(in_time, "series_id", "left_semi").unionByName(again.select(*R.EVENT))
+    return new, values, known, to_replay
+
+
+def apply_releases(spark: SparkSession, table_root: str, obs: DataFrame) -> DataFrame:
+    """Bring the report up to date with cleaned observation rows of any releases, and return it.
+
+    Only series with new values are read and computed.  Rows that were applied
+    before change nothing, so nothing is written for them.  A release that comes
+    after a later one, or in pieces, has its series replayed from their first
+    release, and the rows of the later releases are replaced.
+    """
+    work_dir = new_work_dir(spark, "releases")
+    offered = versioned.write_once(R.events(obs), storage.join(work_dir, "offered"))
+    if _runs(table_root):
+        new, values, known, to_replay = _changes(spark, table_root, offered, work_dir)
+    else:
+        new, to_replay = offered, offered
+        values = known = offered.limit(0)
+    if new.isEmpty():
+        return report(spark, table_root)
 
     run = storage.join(table_root, f"run={1 + max([int(i.base_name[4:]) for i in storage.list_dir(table_root)], default=0)}")
     new.write.parquet(storage.join(run, "events"))

@@ -89,3 +89,13 @@ def test_stored_releases_equal_a_full_recomputation(spark, odd_tables):
     assert got.keys() == want.keys()
     for key, (year, total) in want.items():
         assert got[key] == (year, total if total is None else pytest.approx(total, rel=1e-9))
+
+
+def test_only_series_with_very_many_events_are_cut_into_blocks(spark, monkeypatch):
+    rows = made_up()
+    events = R.events(spark.createDataFrame(rows, SCHEMA)).cache()
+    assert R._in_blocks(events, events.limit(0)).count() == events.count()
+    per_series = sorted(row["count"] for row in events.groupBy("series_id").count().collect())
+    monkeypatch.setattr(R, "BLOCK_EVENTS", per_series[0])
+    assert R._in_blocks(events, events.limit(0)).count() > events.count()
+    assert found(R.replay(events, events.limit(0))) == recomputed(rows)
