@@ -110,9 +110,10 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW, en
         next_sequence = TaskContext.get().partitionId() << 33
         doc_ids, ids, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, encoded in zip(found, words.encode_all(texts, end_id), strict=True):
                 doc_ids.append(doc_id)
-                ids.append(words.encode(text, end_id))
+                ids.append(encoded)
                 held += len(ids[-1]) // 4
                 if held >= POOL_TOKENS:
                     out, next_sequence = packed(doc_ids, ids, next_sequence)

@@ -43,13 +43,16 @@ SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of an array of ranks."""
     wide = ranks.astype("<u4")
-    codes = (wide > 0xFF).astype(np.uint8) + (wide > 0xFFFF) + (wide > 0xFFFFFF)
-    padded = np.zeros(-(-len(codes) // 4) * 4, dtype=np.uint8)
-    padded[: len(codes)] = codes
-    control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], dtype=np.uint8)
-    widest = int(codes.max(initial=0)) + 1
-    used = np.arange(widest, dtype=np.uint8) <= codes[:, None]
-    return control.tobytes(), wide.view(np.uint8).reshape(-1, 4)[:, :widest][used].tobytes()
+    largest = int(wide.max(initial=0))
+    width = 1 if largest <= 0xFF else 2 if largest <= 0xFFFF else 4
+    padded = np.zeros(-(-len(wide) // 4) * 4, dtype=np.uint8)
+    codes = padded[: len(wide)]
+    for k in range(1, width):
+        codes += wide >= 1 << 8 * k
+    four = padded.view("<u4")
+    control = (four | four >> 6 | four >> 12 | four >> 18).astype(np.uint8)
+    used = np.arange(width, dtype=np.uint8) <= codes[:, None]
+    return control.tobytes(), wide.astype(f"<u{width}").view(np.uint8)[used.reshape(-1)].tobytes()
 
 
 def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndarray, int]:
@@ -58,11 +61,9 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, n: int) -> tuple[np.ndar
     ends = np.cumsum(sizes, dtype=np.int64)
     starts = ends - sizes
     ranks = data[starts].astype(np.uint32)
-    for k in range(1, 4):
-        longer = np.flatnonzero(sizes > k)
-        if not len(longer):
-            break
-        ranks[longer] |= data[starts[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+    for k in range(1, int(sizes.max(initial=1))):
+        more = data.take(starts + k, mode="clip") * (sizes > k)
+        ranks |= more.astype(np.uint32) << np.uint32(8 * k)
     return ranks, int(ends[-1]) if n else 0
 
 
@@ -74,7 +75,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame
         kind = _id_type(words.tokenizer.get_vocab_size())
 
         def work(doc_ids, texts):
-            ids = [np.frombuffer(words.encode(t, end_id), "<u4").astype(kind) for t in texts]
+            ids = [np.frombuffer(x, "<u4").astype(kind) for x in words.encode_all(texts, end_id)]
             return {"doc_id": doc_ids, "n_ids": [len(x) for x in ids], "ids": [x.tobytes() for x in ids]}
 
         return work

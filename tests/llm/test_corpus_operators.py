@@ -269,6 +269,34 @@ def test_word_ids_equal_whole_text_ids():
         assert np.frombuffer(coder.encode(text.encode(), 1), "<u4").tolist() == whole_ids(text, 1)
 
 
+def test_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_CACHED_WORDS", 3)
+    coder = tokens.WordTokenizer(tokens.tokenizer_path())
+    encoded = []
+    monkeypatch.setattr(coder, "_ids", lambda word, ids=coder._ids: encoded.append(word) or ids(word))
+    # Made-up sentences; the cache starts anew before the second.
+    for text in ["red, blue? green! gold;", "red; blue, green? gold! <|endoftext|>,é. été|", ""]:
+        assert np.frombuffer(coder.encode(text.encode(), 1), "<u4").tolist() == whole_ids(text, 1)
+    assert sorted(encoded) == sorted(set(encoded)) and not {"red,", "red;"} & set(encoded)
+
+
+def test_slices_keep_texts_apart(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 8)
+    coder = tokens.WordTokenizer(tokens.tokenizer_path())
+    texts = ["", " ", "one two", "three, four five six", "", "seven"]
+    found = coder.encode_all([text.encode() for text in texts], 1)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole_ids(text, 1) for text in texts]
+
+
+def test_ranks_of_every_width_round_trip():
+    for top in (1, 1 << 8, 1 << 16, 1 << 24, 1 << 32):
+        ranks = np.array([top - 1, 0, top // 2, top // 300, top - 1], dtype=np.uint32)
+        for n in range(6):
+            control, data = token_files.encode_ranks(ranks[:n])
+            back, used = token_files.decode_ranks(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8), n)
+            assert back.tolist() == ranks[:n].tolist() and used == len(data)
+
+
 def test_packing_places_every_token_once(odd, nothing):
     rows = packing.pack(odd, window=64).collect()
     texts, held = {}, {}
